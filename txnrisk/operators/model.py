@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk import config, schemas
+from txnrisk.functions.materialize import materialize
 
 
 # ---------------------------------------------------------------- encoding
@@ -257,9 +258,9 @@ def train_fraud_model(labelled: DataFrame, label: str = "is_fraud",
     spark = labelled.sparkSession
     enc = usable(encode_features(labelled, label), "label")
     split = stratified_split(enc, label="label", test=test, seed=seed)
-    train = split.where(F.col("split") == "train").drop("split")
+    train = materialize(split.where(F.col("split") == "train").drop("split"))
     scaler = scaler_values(fit_scaler(train))
-    train = balanced_weights(apply_scaler(train, scaler))
+    train = materialize(balanced_weights(apply_scaler(train, scaler)))
     intercept, coefs = train_logistic(train, c=c, max_iter=max_iter)
     rows = []
     for f, coef in zip(config.MODEL_INPUTS, coefs):

@@ -21,13 +21,18 @@ def scoring_input(features: DataFrame, iocs: DataFrame) -> DataFrame:
     A NULL numeric or boolean feature makes a row unscorable; such rows get
     no decision anywhere. A NULL or unknown type is scorable (all zeros).
     """
-    flags = iocs.select("transaction_id", *[
-        F.coalesce(F.col(f), F.lit(False)).alias(f) for f in config.IOC_FLAGS])
-    j = features.join(flags, "transaction_id")
+    return mark_scorable(features.join(iocs, "transaction_id"))
+
+
+def mark_scorable(rows: DataFrame) -> DataFrame:
+    """Rows holding feature columns and flags: flags NULL-free, plus ``scorable``."""
     ok = F.lit(True)
     for c in SCORABLE_INPUTS:
         ok = ok & F.col(c).isNotNull()
-    return j.withColumn("scorable", ok)
+    out = rows.withColumn("scorable", ok)
+    for f in config.IOC_FLAGS:
+        out = out.withColumn(f, F.coalesce(F.col(f), F.lit(False)))
+    return out
 
 
 def ioc_probability_col(weights=config.IOC_WEIGHTS) -> Column:

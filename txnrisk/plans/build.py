@@ -57,12 +57,13 @@ def full_base(d: DataFrame, users: DataFrame, otp_logs: DataFrame, audit_logs: D
     return with_flags(base, url_patterns, ip_prefixes, domains, previous)
 
 
-def features_of(base: DataFrame) -> DataFrame:
-    """The 17-column feature table; overflowing rows keep only their ids.
+def tables_of(base: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Feature columns and the five flags in one projection of the base.
 
     ``email_domain_verified`` is always true and ``is_fraud`` starts false.
     A row whose amount ratio does not fit ``decimal(12,2)`` is a skeleton:
-    ``transaction_id``, ``user_id`` and ``is_fraud = false``, all else NULL.
+    ``transaction_id``, ``user_id`` and ``is_fraud = false``, every other
+    feature and all five flags NULL. ``extra`` base columns are carried along.
     """
     ok = ~F.col("_overflow")
     cols = []
@@ -75,16 +76,18 @@ def features_of(base: DataFrame) -> DataFrame:
             cols.append(F.when(ok, F.lit(True)).alias(f.name))
         else:
             cols.append(F.when(ok, F.col(f.name)).cast(f.dataType).alias(f.name))
-    return base.select(*cols)
+    cols += [F.when(ok, F.col(c)).cast("boolean").alias(c) for c in IOC_COLUMNS[1:]]
+    return base.select(*cols, *extra)
+
+
+def features_of(base: DataFrame) -> DataFrame:
+    """The 17-column feature table (see ``tables_of``)."""
+    return tables_of(base).select(*FEATURE_COLUMNS)
 
 
 def iocs_of(base: DataFrame) -> DataFrame:
     """The indicator table; all five flags are NULL on skeleton rows."""
-    ok = ~F.col("_overflow")
-    return base.select(
-        "transaction_id",
-        *[F.when(ok, F.col(c)).cast("boolean").alias(c) for c in IOC_COLUMNS[1:]],
-    )
+    return tables_of(base).select(*IOC_COLUMNS)
 
 
 def skeletons_of(base: DataFrame) -> DataFrame:

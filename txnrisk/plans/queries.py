@@ -18,6 +18,7 @@ from txnrisk.operators import model as mdl
 from txnrisk.operators import scoring as sc
 from txnrisk.operators import state as st
 from txnrisk.operators import validate as val
+from txnrisk.functions.materialize import materialize
 from txnrisk.plans import build, reports
 from txnrisk.sources.ingest import ingest_transactions as ingest
 from txnrisk.sources.tables import Tables
@@ -26,8 +27,12 @@ from txnrisk.sources.tables import Tables
 # ---------------------------------------------------------------- shared
 
 def stored_transactions(t: Tables, now=config.DEFAULT_NOW) -> DataFrame:
-    """The validated, de-duplicated fact rows."""
-    return ingest(t.transactions_raw, t.users, t.cards, t.devices, now=now)
+    """The validated, de-duplicated fact rows, written once to the checkpoint folder.
+
+    Every later step of a job reads this copy, so the validation joins and
+    the de-duplication run once per job, not once per branch of its plan.
+    """
+    return materialize(ingest(t.transactions_raw, t.users, t.cards, t.devices, now=now))
 
 
 def decision_state(t: Tables) -> DataFrame:
@@ -41,8 +46,8 @@ def base_with_labels(t: Tables, d: DataFrame) -> DataFrame:
 
 
 def feature_and_ioc_tables(t: Tables, d: DataFrame) -> tuple[DataFrame, DataFrame]:
-    base = base_with_labels(t, d)
-    return build.features_of(base), build.iocs_of(base)
+    both = materialize(build.tables_of(base_with_labels(t, d)))
+    return both.select(*build.FEATURE_COLUMNS), both.select(*build.IOC_COLUMNS)
 
 
 def ioc_table(t: Tables, d: DataFrame) -> DataFrame:
@@ -220,8 +225,7 @@ def build_transaction_iocs(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 def _scoring_inputs(t: Tables, d: DataFrame) -> DataFrame:
-    f, i = feature_and_ioc_tables(t, d)
-    return sc.scoring_input(f, i)
+    return sc.mark_scorable(build.tables_of(base_with_labels(t, d)))
 
 
 def scoring_input(spark: SparkSession, root: str) -> DataFrame:
@@ -474,9 +478,7 @@ def train_fraud_model(spark: SparkSession, root: str) -> DataFrame:
 def retrain_from_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Retrain on stored features labelled by the synced decision labels."""
     t, d = _tables(spark, root)
-    base = base_with_labels(t, d)
-    f = build.features_of(base)
-    inputs = sc.scoring_input(f, build.iocs_of(base)).where(F.col("scorable"))
+    inputs = _scoring_inputs(t, d).where(F.col("scorable"))
     labels = st.sync_fraud_labels(d, decision_state(t)).where(F.col("is_fraud").isNotNull())
     rows = inputs.drop("is_fraud").join(labels, "transaction_id")
     return mdl.train_fraud_model(rows)
