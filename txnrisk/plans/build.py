@@ -57,15 +57,7 @@ def full_base(d: DataFrame, users: DataFrame, otp_logs: DataFrame, audit_logs: D
     return with_flags(base, url_patterns, ip_prefixes, domains, previous)
 
 
-def tables_of(base: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Feature columns and the five flags in one projection of the base.
-
-    ``email_domain_verified`` is always true and ``is_fraud`` starts false.
-    A row whose amount ratio does not fit ``decimal(12,2)`` is a skeleton:
-    ``transaction_id``, ``user_id`` and ``is_fraud = false``, every other
-    feature and all five flags NULL. ``extra`` base columns are carried along.
-    """
-    ok = ~F.col("_overflow")
+def _feature_columns(ok) -> list:
     cols = []
     for f in schemas.TRANSACTION_FEATURES.fields:
         if f.name in ("transaction_id", "user_id"):
@@ -76,18 +68,33 @@ def tables_of(base: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
             cols.append(F.when(ok, F.lit(True)).alias(f.name))
         else:
             cols.append(F.when(ok, F.col(f.name)).cast(f.dataType).alias(f.name))
-    cols += [F.when(ok, F.col(c)).cast("boolean").alias(c) for c in IOC_COLUMNS[1:]]
-    return base.select(*cols, *extra)
+    return cols
+
+
+def _flag_columns(ok) -> list:
+    return [F.when(ok, F.col(c)).cast("boolean").alias(c) for c in IOC_COLUMNS[1:]]
+
+
+def tables_of(base: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Feature columns and the five flags in one projection of the base.
+
+    ``email_domain_verified`` is always true and ``is_fraud`` starts false.
+    A row whose amount ratio does not fit ``decimal(12,2)`` is a skeleton:
+    ``transaction_id``, ``user_id`` and ``is_fraud = false``, every other
+    feature and all five flags NULL. ``extra`` base columns are carried along.
+    """
+    ok = ~F.col("_overflow")
+    return base.select(*_feature_columns(ok), *_flag_columns(ok), *extra)
 
 
 def features_of(base: DataFrame) -> DataFrame:
     """The 17-column feature table (see ``tables_of``)."""
-    return tables_of(base).select(*FEATURE_COLUMNS)
+    return base.select(*_feature_columns(~F.col("_overflow")))
 
 
 def iocs_of(base: DataFrame) -> DataFrame:
     """The indicator table; all five flags are NULL on skeleton rows."""
-    return tables_of(base).select(*IOC_COLUMNS)
+    return base.select("transaction_id", *_flag_columns(~F.col("_overflow")))
 
 
 def skeletons_of(base: DataFrame) -> DataFrame:
