@@ -482,3 +482,95 @@ def retrain_from_decisions(spark: SparkSession, root: str) -> DataFrame:
     labels = st.sync_fraud_labels(d, decision_state(t)).where(F.col("is_fraud").isNotNull())
     rows = inputs.drop("is_fraud").join(labels, "transaction_id")
     return mdl.train_fraud_model(rows)
+
+
+# ---------------------------------------------------------------- sinks
+
+def export_score_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write the scorer's records as JSON lines and return them as read back."""
+    from txnrisk.sources import sinks
+    path = sinks.scratch_path(spark, "score_records")
+    return sinks.export_score_records(Tables(spark, root).system_decisions, path)
+
+
+def write_decision_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """Write the audit trail as a text log and return its lines."""
+    from txnrisk.sources import sinks
+    lines = materialize(sinks.audit_lines(Tables(spark, root).system_decisions))
+    sinks.write_audit_log(lines, sinks.scratch_path(spark, "audit_log"))
+    return lines.select("seq", "kind", "line")
+
+
+# ---------------------------------------------------------------- streams
+
+def _lookups(t: Tables) -> dict:
+    return {
+        "users": t.users, "cards": t.cards, "devices": t.devices, "otp_logs": t.otp_logs,
+        "audit_logs": t.audit_logs, "ref_malicious_urls": t.ref_malicious_urls,
+        "ref_high_risk_ips": t.ref_high_risk_ips,
+        "ref_disposable_domains": t.ref_disposable_domains,
+        "system_decisions": t.system_decisions, "analyst_actions": t.analyst_actions,
+        "now": config.DEFAULT_NOW,
+    }
+
+
+def stream_transaction_features(spark: SparkSession, root: str) -> DataFrame:
+    """Run the feature stream over the delivered transactions; return the current table."""
+    import os
+
+    from txnrisk.sources import sinks
+    from txnrisk.sources.tables import stream_table
+    from txnrisk.streaming.features import FeatureStore, start_feature_stream
+    t = Tables(spark, root)
+    work = sinks.scratch_path(spark, "feature_stream")
+    fs = FeatureStore(os.path.join(work, "store"))
+    start_feature_stream(stream_table(spark, root, "transactions_raw"), fs, _lookups(t),
+                         os.path.join(work, "checkpoint")).awaitTermination()
+    return fs.current(spark)
+
+
+def stream_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feature-and-flag rows through the scorer; return the decision table."""
+    import os
+
+    from txnrisk.sources import sinks
+    from txnrisk.streaming.scores import DecisionStore, feature_rows_stream, start_score_stream
+    t, d = _tables(spark, root)
+    work = sinks.scratch_path(spark, "score_stream")
+    features_in = os.path.join(work, "features_in")
+    build.tables_of(base_with_labels(t, d)).write.parquet(features_in)
+    ds = DecisionStore(os.path.join(work, "store"))
+    start_score_stream(feature_rows_stream(spark, features_in), ds, mdl.LogisticModel.default(),
+                       os.path.join(work, "checkpoint")).awaitTermination()
+    return ds.current(spark).select("transaction_id", "risk_level", "system_action", "ml_prob",
+                                    "ioc_prob", "final_score")
+
+
+def stream_decision_feedback(spark: SparkSession, root: str) -> DataFrame:
+    """Stream both decision logs into labels and debits; return the final balances."""
+    import os
+
+    from txnrisk.sources import sinks
+    from txnrisk.sources.tables import stream_table
+    from txnrisk.streaming.feedback import FeedbackStore, balances, start_feedback_stream
+    t, d = _tables(spark, root)
+    work = sinks.scratch_path(spark, "feedback_stream")
+    fb = FeedbackStore(os.path.join(work, "store"))
+    start_feedback_stream(stream_table(spark, root, "system_decisions"),
+                          stream_table(spark, root, "analyst_actions"), fb, d,
+                          os.path.join(work, "checkpoint")).awaitTermination()
+    return balances(t.users, fb)
+
+
+def stream_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the scorer's decisions into daily band counts; return the current counts."""
+    import os
+
+    from txnrisk.sources import sinks
+    from txnrisk.sources.tables import stream_table
+    from txnrisk.streaming.dashboard import current_counts, start_dashboard
+    work = sinks.scratch_path(spark, "dashboard_stream")
+    out = os.path.join(work, "counts")
+    start_dashboard(stream_table(spark, root, "system_decisions"), out,
+                    os.path.join(work, "checkpoint")).awaitTermination()
+    return current_counts(spark, out)

@@ -41,3 +41,19 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None):
+    """Read table ``name`` under ``root`` as a stream under its declared schema.
+
+    A table stored as one ``name.parquet`` file is streamed from its folder
+    with a file-name filter; a table stored as a folder of files streams the
+    folder, picking up new files as they land.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    single = os.path.join(root, f"{name}.parquet")
+    if "://" not in root and os.path.isfile(single):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(table_path(root, name))
