@@ -29,8 +29,11 @@ def with_event_micros(d: DataFrame) -> DataFrame:
 
 
 def enrich_user(d: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the owner's ``email`` and ``account_creation_date`` (NULL without an owner row)."""
-    owners = users.select("user_id", "email", "account_creation_date").dropDuplicates(["user_id"])
+    """Add the owner's ``email`` and ``account_creation_date`` (NULL without an owner row).
+
+    ``users`` has one row per ``user_id``, so the join never multiplies rows.
+    """
+    owners = users.select("user_id", "email", "account_creation_date")
     return d.join(owners, "user_id", "left")
 
 
@@ -151,7 +154,11 @@ def device_history(d: DataFrame, span_us: int = config.DEVICE_SPAN_US,
 
 def with_history(d: DataFrame, otp_logs: DataFrame, audit_logs: DataFrame,
                  **spans) -> DataFrame:
-    """``d`` plus the user and device look-back aggregates (NULL keys get none)."""
+    """``d`` plus the user and device look-back aggregates (NULL keys get none).
+
+    Both aggregates are narrow frames keyed by ``transaction_id``, so the
+    wide rows of ``d`` are shuffled at most once for both joins.
+    """
     d = with_event_micros(d)
     user_kw = {k: v for k, v in spans.items() if k != "device_span_us"}
     dev_kw = {"span_us": spans["device_span_us"]} if "device_span_us" in spans else {}
@@ -161,6 +168,12 @@ def with_history(d: DataFrame, otp_logs: DataFrame, audit_logs: DataFrame,
     )
 
 
+def first_occurrence_flag(d: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Narrow ``transaction_id, name``: true unless an earlier row has the same non-NULL keys."""
+    slim = with_event_micros(d).select("transaction_id", *keys, US, "ingest_seq")
+    return first_occurrence(slim, keys, name).select("transaction_id", name)
+
+
 def first_occurrence(d: DataFrame, keys: list[str], name: str) -> DataFrame:
     """``d`` plus ``name``: true unless an earlier row has the same non-NULL ``keys``.
 

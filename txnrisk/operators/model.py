@@ -256,7 +256,7 @@ def train_fraud_model(labelled: DataFrame, label: str = "is_fraud",
     fit the weighted logistic regression. The held-out rows are not scored.
     """
     spark = labelled.sparkSession
-    enc = usable(encode_features(labelled, label), "label")
+    enc = materialize(usable(encode_features(labelled, label), "label"))
     split = stratified_split(enc, label="label", test=test, seed=seed)
     train = materialize(split.where(F.col("split") == "train").drop("split"))
     scaler = scaler_values(fit_scaler(train))

@@ -305,8 +305,12 @@ def previous_fraud(d: DataFrame, versions: DataFrame, bucket_us: int = config.HI
     )
     res = seen.join(own, "transaction_id", "left")
     flag = (F.coalesce(F.col("fraud_n"), F.lit(0)) - F.coalesce(F.col("own_n"), F.lit(0))) > 0
-    return d.select("transaction_id").join(res.select("transaction_id", flag.alias("previous_fraud_flag")),
-                                           "transaction_id", "left") \
+    return res.select("transaction_id", flag.alias("previous_fraud_flag"))
+
+
+def previous_fraud_all(d: DataFrame, versions: DataFrame) -> DataFrame:
+    """``previous_fraud`` for every row of ``d`` (false for NULL users)."""
+    return d.select("transaction_id").join(previous_fraud(d, versions), "transaction_id", "left") \
         .withColumn("previous_fraud_flag", F.coalesce(F.col("previous_fraud_flag"), F.lit(False)))
 
 

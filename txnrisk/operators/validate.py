@@ -91,7 +91,8 @@ def check_adult(users: DataFrame, as_of) -> DataFrame:
 
 
 def _key_flags(dim: DataFrame, key: str, flag: str) -> DataFrame:
-    return dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    # Dimension keys are unique, so the flag side cannot fan rows out.
+    return dim.select(key).where(F.col(key).isNotNull()).withColumn(flag, F.lit(True))
 
 
 def with_missing_references(raw: DataFrame, users: DataFrame, cards: DataFrame,

@@ -20,29 +20,45 @@ FEATURE_COLUMNS = [f.name for f in schemas.TRANSACTION_FEATURES.fields]
 IOC_COLUMNS = [f.name for f in schemas.TRANSACTION_IOC.fields]
 
 
-def feature_base(d: DataFrame, users: DataFrame, otp_logs: DataFrame,
-                 audit_logs: DataFrame) -> DataFrame:
-    """``d`` plus every history-derived column (see ``features.apply_history_columns``)."""
-    base = feat.with_event_micros(d)
-    base = feat.enrich_user(base, users)
-    base = feat.with_history(base, otp_logs, audit_logs)
-    base = feat.new_beneficiary(base)
-    base = feat.new_ip_device(base)
+def feature_base(d: DataFrame, users: DataFrame, otp_logs: DataFrame | None,
+                 audit_logs: DataFrame | None, domains: DataFrame | None = None,
+                 previous: DataFrame | None = None, first_seen: bool = True) -> DataFrame:
+    """``d`` plus every history-derived column (see ``features.apply_history_columns``).
+
+    Every derived piece -- owner lookup, user and device look-backs, first
+    occurrences, fraud history -- is a narrow frame keyed by
+    ``transaction_id``. They are joined onto the wide fact rows in one chain
+    on that same key, so the fact rows are shuffled once, not once per
+    feature; row-local features are projections after the joins.
+    """
+    d = feat.with_event_micros(d)
+    owner = feat.enrich_user(d.select("transaction_id", "user_id"), users).drop("user_id")
+    if domains is not None:
+        owner = ind.disposable_identity(owner, domains)
+    parts = [owner, feat.user_history(d, otp_logs, audit_logs), feat.device_history(d)]
+    if first_seen:
+        parts += [feat.first_occurrence_flag(d, ["user_id", "beneficiary"], "is_new_beneficiary"),
+                  feat.first_occurrence_flag(d, ["user_id", "ip_address", "device_id"],
+                                             "new_ip_device_combo")]
+    if previous is not None:
+        parts.append(previous)
+    base = d
+    for part in parts:
+        base = base.join(part, "transaction_id", "left")
     base = feat.time_of_day(base)
     base = feat.account_age(base)
     return feat.apply_history_columns(base)
 
 
 def with_flags(base: DataFrame, url_patterns: DataFrame, ip_prefixes: DataFrame,
-               domains: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Add the blocklist flags and ``previous_fraud_flag`` (false when ``previous`` is None)."""
+               with_previous: bool) -> DataFrame:
+    """Add the blocklist flags (row-local) and settle ``previous_fraud_flag``."""
     out = feat.phishing_referrer(base, url_patterns)
     out = ind.high_risk_network(out, ip_prefixes)
-    out = ind.disposable_identity(out, domains)
-    if previous is None:
+    if not with_previous:
         return out.withColumn("previous_fraud_flag", F.lit(False))
-    return out.join(previous, "transaction_id", "left").withColumn(
-        "previous_fraud_flag", F.coalesce(F.col("previous_fraud_flag"), F.lit(False)))
+    return out.withColumn("previous_fraud_flag",
+                          F.coalesce(F.col("previous_fraud_flag"), F.lit(False)))
 
 
 def full_base(d: DataFrame, users: DataFrame, otp_logs: DataFrame, audit_logs: DataFrame,
@@ -53,8 +69,8 @@ def full_base(d: DataFrame, users: DataFrame, otp_logs: DataFrame, audit_logs: D
     if system_decisions is not None:
         versions = st.change_versions(system_decisions, analyst_actions)
         previous = st.previous_fraud(d, versions)
-    base = feature_base(d, users, otp_logs, audit_logs)
-    return with_flags(base, url_patterns, ip_prefixes, domains, previous)
+    base = feature_base(d, users, otp_logs, audit_logs, domains, previous)
+    return with_flags(base, url_patterns, ip_prefixes, previous is not None)
 
 
 def _feature_columns(ok) -> list:

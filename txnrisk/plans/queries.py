@@ -51,14 +51,10 @@ def feature_and_ioc_tables(t: Tables, d: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def ioc_table(t: Tables, d: DataFrame) -> DataFrame:
-    """Indicator table alone (no OTP log, URL list or labels needed)."""
-    base = feat.with_event_micros(d)
-    base = feat.enrich_user(base, t.users)
-    base = feat.with_history(base, None, t.audit_logs)
-    base = feat.apply_history_columns(base)
-    base = ind.high_risk_network(base, t.ref_high_risk_ips)
-    base = ind.disposable_identity(base, t.ref_disposable_domains)
-    return build.iocs_of(base)
+    """Indicator table alone (no OTP log, URL list, labels or first occurrences needed)."""
+    base = build.feature_base(d, t.users, None, t.audit_logs, t.ref_disposable_domains,
+                              first_seen=False)
+    return build.iocs_of(ind.high_risk_network(base, t.ref_high_risk_ips))
 
 
 def _user_hist(d: DataFrame, otp=None, audit=None) -> DataFrame:
@@ -161,7 +157,7 @@ def time_of_day(spark: SparkSession, root: str) -> DataFrame:
 def previous_fraud(spark: SparkSession, root: str) -> DataFrame:
     t, d = _tables(spark, root)
     versions = st.change_versions(t.system_decisions, t.analyst_actions)
-    return st.previous_fraud(d, versions)
+    return st.previous_fraud_all(d, versions)
 
 
 def account_age(spark: SparkSession, root: str) -> DataFrame:
