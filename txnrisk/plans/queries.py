@@ -570,3 +570,10 @@ def stream_dashboard(spark: SparkSession, root: str) -> DataFrame:
     start_dashboard(stream_table(spark, root, "system_decisions"), out,
                     os.path.join(work, "checkpoint")).awaitTermination()
     return current_counts(spark, out)
+
+
+def arrival_order_history(spark: SparkSession, root: str) -> DataFrame:
+    """History features as the live system gives them to late rows (arrival order)."""
+    from txnrisk.operators.arrival import arrival_order_history as arrival
+    _, d = _tables(spark, root)
+    return arrival(d)
