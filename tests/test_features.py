@@ -39,7 +39,7 @@ def test_zero_mean_gives_null_ratio_and_overflow_makes_a_skeleton(spark):
     r = hist(spark, d)
     assert r["z2"].amount_ratio is None and not r["z2"]._overflow
     assert r["b"]._overflow and r["b"].amount_ratio is None
-    base = build.feature_base(d, users(spark, [{"user_id": "U1"}]), None, None, first_seen=False)
+    base = build.feature_base(d, users(spark, [{"user_id": "U1"}]), None, None)
     f = {x.transaction_id: x for x in build.features_of(base.withColumn(
         "phishing_referrer_flag", F.lit(False)).withColumn("previous_fraud_flag", F.lit(False))).collect()}
     assert f["b"].user_id == "U1" and f["b"].is_fraud is False and f["b"].amount is None
