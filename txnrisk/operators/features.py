@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk import config
-from txnrisk.functions.history import LONG_MAX, Agg, prefix_aggregate
+from txnrisk.functions.history import LONG_MAX, LONG_MIN, Agg, prefix_aggregate
 from txnrisk.functions.patterns import like_any
 from txnrisk.functions.timefn import micros
 
@@ -69,8 +69,10 @@ def user_history(d: DataFrame, otp_logs: DataFrame | None = None,
     null_last = F.lit(None).cast(txn_events.schema["last"].dataType)
 
     def side_events(log: DataFrame, time_col: str, flag: str) -> DataFrame:
+        # Side-log events order before any transaction at the same instant, so
+        # the "strictly before me" probe also counts requests made at time t.
         return log.where(F.col("user_id").isNotNull()).select(
-            "user_id", micros(time_col).alias("o0"), F.lit(0).cast("long").alias("o1"),
+            "user_id", micros(time_col).alias("o0"), F.lit(LONG_MIN).alias("o1"),
             F.lit(None).cast("decimal(12,2)").alias("amt"), F.lit(None).cast("int").alias("is_txn"),
             (F.lit(1) if flag == "is_otp" else F.lit(None)).cast("int").alias("is_otp"),
             (F.lit(1) if flag == "is_audit" else F.lit(None)).cast("int").alias("is_audit"),
@@ -78,7 +80,7 @@ def user_history(d: DataFrame, otp_logs: DataFrame | None = None,
         )
 
     events = txn_events
-    offsets = {"now": 0, "freq": frequency_span_us}
+    offsets = {"freq": frequency_span_us}
     if otp_logs is not None:
         events = events.unionByName(side_events(otp_logs, "requested_at", "is_otp"))
         offsets["otp"] = otp_span_us
@@ -86,7 +88,8 @@ def user_history(d: DataFrame, otp_logs: DataFrame | None = None,
         events = events.unionByName(side_events(audit_logs, "changed_at", "is_audit"))
         offsets["pii"] = pii_span_us
 
-    # Probe points: "strictly before me" and "at or before t - span" for each span.
+    # Probe points: "strictly before me" (which, for side-log events, is "at or
+    # before t") and "at or before t - span" for each distinct span.
     upto = {}
     for off in offsets.values():
         upto.setdefault(off, f"le{len(upto)}")
@@ -116,7 +119,7 @@ def user_history(d: DataFrame, otp_logs: DataFrame | None = None,
     def recent(name: str, col: str) -> Column:
         if name not in offsets:
             return F.lit(None).cast("long")
-        return pick(upto[0], col) - pick(upto[offsets[name]], col)
+        return pick("own", col) - pick(upto[offsets[name]], col)
 
     return res.groupBy("transaction_id").agg(
         pick("own", "amt_sum").cast("decimal(22,2)").alias("hist_sum"),
