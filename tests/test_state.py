@@ -1,6 +1,7 @@
 """Decision state, reviews, labels and the ledger on hand-built logs (made up for the tests)."""
 
 import datetime as dt
+from decimal import Decimal
 
 from tests.helpers import T0, stored, table, txn, users
 from txnrisk.operators import state as st
@@ -61,8 +62,8 @@ def test_ledger_debits_on_each_change_to_approved(spark):
     once = st.ledger_debits(v, d, once=True).collect()
     assert sorted((r.transaction_id, r.source) for r in once) == [
         ("a", "system"), ("b", "system"), ("c", "system")]
-    u = users(spark, [{"user_id": "U1", "balance": __import__("decimal").Decimal("100.00")},
-                      {"user_id": "U2", "balance": __import__("decimal").Decimal("5.00")}])
+    u = users(spark, [{"user_id": "U1", "balance": Decimal("100.00")},
+                      {"user_id": "U2", "balance": Decimal("5.00")}])
     bal = {r.user_id: r.balance for r in st.apply_ledger(u, st.ledger_debits(v, d)).collect()}
     assert bal["U1"] is None   # the NULL amount of "c" blanks the balance
     assert str(bal["U2"]) == "5.00"

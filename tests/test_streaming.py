@@ -3,8 +3,8 @@
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from txnrisk.functions.materialize import materialize
 from txnrisk.operators import state as st
 from txnrisk.plans import build, queries as q
 from txnrisk.sources.tables import Tables, read_table
@@ -14,8 +14,8 @@ from txnrisk.streaming.features import FeatureStore
 
 def split_files(df, order, folder, parts):
     """Write ``df`` as ``parts`` files in ``order``, one folder per part (stream arrivals)."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(order)))
+    # A single ordered window is fine here: the test tables are tiny.
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
     for i in range(1, parts + 1):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(
             os.path.join(folder, f"part{i}"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +32,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet under the checkpoint folder and continue from the copy.
 
     Used where a result feeds several later steps (or an iterative solver),
     so its plan runs once and a lost executor costs a re-read, not a rerun
-    of the whole lineage.
+    of the whole lineage. Writing a table computes the plan once (an RDD
+    checkpoint of an unpersisted plan would compute it twice) and keeps the
+    copy columnar, so later steps read only the columns they use.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

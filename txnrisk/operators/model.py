@@ -247,6 +247,21 @@ def train_logistic(train: DataFrame, weight: str = "weight", c: float = config.L
     return float(fitted.intercept), [float(x) for x in fitted.coefficients]
 
 
+def _fit_split(enc: DataFrame, test: float, seed: int, c: float,
+               max_iter: int) -> tuple[LogisticModel, DataFrame]:
+    """Split encoded rows, fit on the train part; return the model and the test rows."""
+    split = materialize(stratified_split(enc, label="label", test=test, seed=seed))
+    train = split.where(F.col("split") == "train").drop("split")
+    scaler = scaler_values(fit_scaler(train))
+    train = materialize(balanced_weights(apply_scaler(train, scaler)))
+    intercept, coefs = train_logistic(train, c=c, max_iter=max_iter)
+    rows = []
+    for f, coef in zip(config.MODEL_INPUTS, coefs):
+        mean, scale = scaler.get(f, (0.0, 1.0))
+        rows.append((f, float(mean), float(scale), coef))
+    return LogisticModel(intercept, tuple(rows)), split.where(F.col("split") == "test").drop("split")
+
+
 def train_fraud_model(labelled: DataFrame, label: str = "is_fraud",
                       test: float = config.TEST_SHARE, seed: int = config.SPLIT_SEED,
                       c: float = config.L2_C, max_iter: int = config.MAX_ITER) -> DataFrame:
@@ -255,15 +270,39 @@ def train_fraud_model(labelled: DataFrame, label: str = "is_fraud",
     Split 80/20 by class, fit the scaler on train rows, weight the classes,
     fit the weighted logistic regression. The held-out rows are not scored.
     """
+    enc = materialize(usable(encode_features(labelled, label), "label"))
+    model, _ = _fit_split(enc, test, seed, c, max_iter)
+    return model.to_frame(labelled.sparkSession)
+
+
+def holdout_report(labelled: DataFrame, label: str = "is_fraud", threshold: float = 0.5,
+                   test: float = config.TEST_SHARE, seed: int = config.SPLIT_SEED,
+                   c: float = config.L2_C, max_iter: int = config.MAX_ITER) -> DataFrame:
+    """Quality of the trained model on its held-out rows: ``metric, value``.
+
+    Area under the ROC curve (MLlib's distributed binary metrics) and the
+    confusion counts, precision and recall at ``threshold``.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
     spark = labelled.sparkSession
     enc = materialize(usable(encode_features(labelled, label), "label"))
-    split = stratified_split(enc, label="label", test=test, seed=seed)
-    train = materialize(split.where(F.col("split") == "train").drop("split"))
-    scaler = scaler_values(fit_scaler(train))
-    train = materialize(balanced_weights(apply_scaler(train, scaler)))
-    intercept, coefs = train_logistic(train, c=c, max_iter=max_iter)
-    rows = []
-    for f, coef in zip(config.MODEL_INPUTS, coefs):
-        mean, scale = scaler.get(f, (0.0, 1.0))
-        rows.append((f, float(mean), float(scale), coef))
-    return LogisticModel(intercept, tuple(rows)).to_frame(spark)
+    model, held_out = _fit_split(enc, test, seed, c, max_iter)
+    scored = materialize(held_out.withColumn("ml_prob", fraud_probability(model)))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="ml_prob", labelCol="label",
+                                        metricName="areaUnderROC").evaluate(scored)
+    flagged = F.col("ml_prob") >= F.lit(threshold)
+    fraud = F.col("label") == 1.0
+    counts = scored.agg(
+        F.count_if(flagged & fraud).alias("tp"), F.count_if(flagged & ~fraud).alias("fp"),
+        F.count_if(~flagged & ~fraud).alias("tn"), F.count_if(~flagged & fraud).alias("fn"),
+    ).first()
+    tp, fp, tn, fn = (counts[k] for k in ("tp", "fp", "tn", "fn"))
+    rows = [
+        ("test_rows", float(tp + fp + tn + fn)), ("auc", float(auc)),
+        ("true_positives", float(tp)), ("false_positives", float(fp)),
+        ("true_negatives", float(tn)), ("false_negatives", float(fn)),
+        ("precision", float(tp) / (tp + fp) if tp + fp else None),
+        ("recall", float(tp) / (tp + fn) if tp + fn else None),
+    ]
+    return spark.createDataFrame(rows, "metric string, value double")

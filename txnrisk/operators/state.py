@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk import config
 from txnrisk.functions.history import Agg, prefix_aggregate
+from txnrisk.functions.materialize import materialize
 from txnrisk.functions.timefn import micros
 
 WRITE_COLUMNS = ["risk_level", "system_action", "ioc_prob", "ml_prob", "final_score", "decided_at"]
@@ -288,7 +289,8 @@ def previous_fraud(d: DataFrame, versions: DataFrame, bucket_us: int = config.HI
     label deltas over the user's changes, in that order, counts the user's
     fraud-labelled transactions as of ``y``; ``y``'s own label is removed.
     """
-    deltas = fraud_label_changes(versions, d)
+    # The label deltas feed both the running count and the own-label term.
+    deltas = materialize(fraud_label_changes(versions, d))
     events = deltas.select("user_id", micros("changed_at").alias("o0"),
                            F.col("ingest_seq").alias("o1"), "delta")
     dd = d.where(F.col("user_id").isNotNull())

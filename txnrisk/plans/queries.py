@@ -210,7 +210,7 @@ def skeleton_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 def build_transaction_features(spark: SparkSession, root: str) -> DataFrame:
     t, d = _tables(spark, root)
-    return feature_and_ioc_tables(t, d)[0]
+    return build.features_of(base_with_labels(t, d))
 
 
 def build_transaction_iocs(spark: SparkSession, root: str) -> DataFrame:
@@ -577,3 +577,14 @@ def arrival_order_history(spark: SparkSession, root: str) -> DataFrame:
     from txnrisk.operators.arrival import arrival_order_history as arrival
     _, d = _tables(spark, root)
     return arrival(d)
+
+
+def model_holdout_report(spark: SparkSession, root: str) -> DataFrame:
+    """Train on the labelled file's train split and report quality on the held-out split."""
+    return mdl.holdout_report(Tables(spark, root).labelled_history)
+
+
+def decision_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Time from event to first decision, per day and band."""
+    t, d = _tables(spark, root)
+    return reports.decision_latency(d, t.system_decisions, decision_state(t))

@@ -268,3 +268,31 @@ def risk_band_counts(scores: DataFrame) -> DataFrame:
         scores.groupBy("risk_level").agg(F.count(F.lit(1)).alias("count"))
         .orderBy(_band_rank(), "risk_level")
     )
+
+
+def decision_latency(d: DataFrame, system_decisions: DataFrame, state: DataFrame) -> DataFrame:
+    """How fast transactions are decided, per day of first decision and current band.
+
+    Latency is the time from a transaction's event time to the scorer's first
+    write for it, in seconds. Percentiles are approximate (one distributed
+    sketch per group); counts and the maximum are exact.
+    """
+    from txnrisk.functions.timefn import micros
+
+    first = system_decisions.dropDuplicates(["decision_seq"]).groupBy("transaction_id").agg(
+        F.min("decided_at").alias("first_decided_at"))
+    rows = (
+        d.select("transaction_id", "timestamp").join(first, "transaction_id")
+        .join(state.select("transaction_id", "risk_level"), "transaction_id")
+        .withColumn("latency_s", (micros("first_decided_at") - micros("timestamp")) / F.lit(1e6))
+    )
+    return (
+        rows.groupBy(F.to_date("first_decided_at").alias("decision_date"), "risk_level")
+        .agg(
+            F.count(F.lit(1)).alias("decided"),
+            F.percentile_approx("latency_s", 0.5).alias("median_latency_s"),
+            F.percentile_approx("latency_s", 0.95).alias("p95_latency_s"),
+            F.max("latency_s").alias("max_latency_s"),
+        )
+        .orderBy("decision_date", _band_rank(), "risk_level")
+    )

@@ -113,7 +113,7 @@ def snapshot_tables(spark: SparkSession, url: str, properties: dict, out_root: s
             bounds = spark.read.jdbc(
                 url, f"(SELECT min({column}) AS lo, max({column}) AS hi FROM {name}) b",
                 properties=properties).first()
-            lo, hi = bounds["LO"] if "LO" in bounds else bounds[0], bounds[1]
+            lo, hi = bounds[0], bounds[1]
             if lo is None:
                 df = spark.read.jdbc(url, name, properties=properties)
             else:
