@@ -68,18 +68,17 @@ def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def append_transactions(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def append_transactions(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append ``rows`` to the fact table at ``path``, partitioned by ``event_date``.
 
     Ids already stored are left out first, so rerunning a load or restarting
-    after a failure appends no transaction twice. Returns the appended rows.
+    after a failure appends no transaction twice.
     """
     existing = read_existing(spark, path, schemas.TRANSACTIONS)
     new_rows = rows.select(*FACT_COLUMNS)
     if existing is not None:
         new_rows = new_rows.join(existing.select("transaction_id"), "transaction_id", "left_anti")
     new_rows.write.mode("append").partitionBy("event_date").parquet(path)
-    return new_rows
 
 
 def quarantine(rejects: DataFrame, path: str) -> None:
@@ -88,10 +87,10 @@ def quarantine(rejects: DataFrame, path: str) -> None:
 
 
 def load_transactions(raw: DataFrame, users: DataFrame, cards: DataFrame, devices: DataFrame,
-                      fact_path: str, quarantine_path: str, now=config.DEFAULT_NOW) -> DataFrame:
+                      fact_path: str, quarantine_path: str, now=config.DEFAULT_NOW) -> None:
     """The whole ingest: validate, quarantine rejects, de-duplicate, stamp, append."""
     spark = raw.sparkSession
     valid, bad = split_deliveries(raw, users, cards, devices)
     quarantine(bad.dropDuplicates(["ingest_seq"]), quarantine_path)
     kept = stamp_times(first_arrivals(valid), now).select(*FACT_COLUMNS)
-    return append_transactions(spark, kept, fact_path)
+    append_transactions(spark, kept, fact_path)

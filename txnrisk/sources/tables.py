@@ -17,6 +17,13 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read domain table ``name`` from Parquet under ``root`` with its fixed schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
