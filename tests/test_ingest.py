@@ -27,6 +27,7 @@ def test_load_is_idempotent_and_jobs_read_the_fact_table(spark, data_dir, scratc
     cols = derived.columns
     assert sorted(tuple(r) for r in stored.select(*cols).collect()) == sorted(
         tuple(r) for r in derived.collect())
-    rejected = spark.read.json(quarantine)
-    assert rejected.count() > 0 and "violations" in rejected.columns
+    rejected = spark.read.schema(ingest.QUARANTINE_SCHEMA).json(quarantine)
+    assert rejected.count() > 0
+    assert rejected.count() == rejected.select("ingest_seq").distinct().count()
     assert stored.where(F.col("event_date") == F.to_date("timestamp")).count() == n

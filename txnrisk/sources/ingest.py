@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from txnrisk import config, schemas
 from txnrisk.functions.timefn import ntz_literal
 from txnrisk.operators import validate
+from txnrisk.sources.tables import path_exists
 
 FACT_COLUMNS = [f.name for f in schemas.TRANSACTIONS.fields]
 
@@ -81,9 +83,23 @@ def append_transactions(spark: SparkSession, rows: DataFrame, path: str) -> None
     new_rows.write.mode("append").partitionBy("event_date").parquet(path)
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    list(schemas.TRANSACTIONS_RAW.fields) + [T.StructField("violations", T.ArrayType(T.StringType()))]
+)
+
+
 def quarantine(rejects: DataFrame, path: str) -> None:
-    """Write rejected rows with their ``violations`` to a quarantine folder."""
-    rejects.write.mode("append").json(path, ignoreNullFields=False)
+    """Append rejected rows with their ``violations`` to a quarantine folder (JSON lines).
+
+    Deliveries already quarantined (same ``ingest_seq``) are left out, so a
+    rerun does not repeat them.
+    """
+    spark = rejects.sparkSession
+    rows = rejects.select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+    if path_exists(spark, path):
+        done = spark.read.schema(QUARANTINE_SCHEMA).json(path).select("ingest_seq")
+        rows = rows.join(done, "ingest_seq", "left_anti").select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+    rows.write.mode("append").json(path, ignoreNullFields=False)
 
 
 def load_transactions(raw: DataFrame, users: DataFrame, cards: DataFrame, devices: DataFrame,
