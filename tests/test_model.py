@@ -60,3 +60,22 @@ def test_trained_model_satisfies_the_optimality_condition(spark, data_dir):
     grad_b = np.sum(w * (p - y))
     limit = 1e-4 * len(y)
     assert np.all(np.abs(grad_beta) < limit) and abs(grad_b) < limit
+
+
+def test_training_csv_and_model_table_round_trip(spark, data_dir, scratch):
+    from txnrisk.sources.tables import read_training_csv
+
+    lh = read_table(spark, os.path.join(data_dir, "sf0.001"), "labelled_history")
+    csv_path = os.path.join(scratch, "training_csv")
+    lh.write.option("header", True).csv(csv_path)
+    back = read_training_csv(spark, csv_path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, lh.collect()), key=str)
+    table = mdl.LogisticModel.default().to_frame(spark)
+    path = os.path.join(scratch, "model")
+    mdl.save_model(table, path)
+    loaded = mdl.load_model(spark, path)
+    assert loaded == mdl.LogisticModel.default()
+    enc = mdl.encode_features(lh)
+    a = [r.ml_prob for r in mdl.predict_fraud(enc, loaded).orderBy("transaction_id", "amount").collect()]
+    b = [r.ml_prob for r in mdl.predict_fraud(enc, mdl.LogisticModel.default()).orderBy("transaction_id", "amount").collect()]
+    assert a == b

@@ -64,3 +64,13 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if "://" not in root and os.path.isfile(single):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(table_path(root, name))
+
+
+def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled feature rows from CSV files with a header, under the declared schema.
+
+    Types are declared, not inferred, so a retyped or missing column fails at
+    the scan instead of silently changing the model's inputs.
+    """
+    return (spark.read.schema(schemas.LABELLED_HISTORY).option("header", True)
+            .option("mode", "FAILFAST").csv(path))
