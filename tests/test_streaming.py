@@ -100,3 +100,36 @@ def test_notification_payloads(spark):
     got = {r.ingest_seq: (r.type, r.data) for r in notifications.notification_events(df).collect()}
     assert got == {1: ("txn", "T1"), 2: ("new_transaction", '{"type": T2'),
                    3: ("new_transaction", "T3"), 4: ("new_transaction", "T4")}
+
+
+def test_late_row_updates_rows_it_precedes(spark, scratch):
+    import datetime as dt
+
+    from tests.helpers import table, users as user_rows
+    from txnrisk import schemas
+
+    # Rows made up for the test: a late delivery lands before two stored rows.
+    t0 = dt.datetime(2026, 4, 22, 12, 0, 0)
+
+    def raw(tid, ts, city, seq):
+        return (tid, "U1", None, "PAYMENT", "B1", ts, None, "Italy", city, 7, "10.0.0.1",
+                "https://shop.example/", seq)
+
+    first = spark.createDataFrame([raw("a", t0, "Rome", 1), raw("b", t0 + dt.timedelta(minutes=30), "Rome", 2)],
+                                  schemas.TRANSACTIONS_RAW)
+    late = spark.createDataFrame([raw("c", t0 - dt.timedelta(minutes=15), "Oslo", 3)], schemas.TRANSACTIONS_RAW)
+    empty = lambda name: table(spark, name, [])
+    lookups = {"users": user_rows(spark, [{"user_id": "U1"}]), "cards": empty("cards"),
+               "devices": table(spark, "devices", [(7, "phone", "U1")]), "otp_logs": empty("otp_logs"),
+               "audit_logs": empty("audit_logs"), "ref_malicious_urls": empty("ref_malicious_urls"),
+               "ref_high_risk_ips": empty("ref_high_risk_ips"),
+               "ref_disposable_domains": empty("ref_disposable_domains"), "now": t0}
+    fs = FeatureStore(os.path.join(scratch, "store"))
+    features.process_batch(first, 0, fs, lookups)
+    features.process_batch(late, 1, fs, lookups)
+    features.process_batch(late, 1, fs, lookups)   # a replayed batch changes nothing
+    got = {r.transaction_id: r for r in fs.current(spark).collect()}
+    assert got["a"].impossible_travel is True and got["a"].txn_frequency_last_24h == 1
+    assert got["b"].txn_frequency_last_24h == 2 and got["b"].impossible_travel is False
+    assert got["c"].is_new_beneficiary is True and got["a"].is_new_beneficiary is False
+    assert len(got) == 3

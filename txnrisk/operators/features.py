@@ -42,9 +42,14 @@ def user_history(d: DataFrame, otp_logs: DataFrame | None = None,
                  frequency_span_us: int = config.FREQUENCY_SPAN_US,
                  otp_span_us: int = config.OTP_SPAN_US,
                  pii_span_us: int = config.PII_SPAN_US,
-                 bucket_us: int = config.HISTORY_BUCKET_US) -> DataFrame:
+                 bucket_us: int = config.HISTORY_BUCKET_US,
+                 rows: DataFrame | None = None) -> DataFrame:
     """Per transaction, the raw look-back aggregates of its user.
 
+    History comes from ``d``; the aggregates are computed for ``rows`` (by
+    default every row of ``d``), which lets an incremental job recompute only
+    the rows a new arrival can change.
+
     Columns: ``hist_sum`` / ``hist_cnt`` (non-NULL amounts of earlier rows),
     ``n_earlier`` (earlier rows), ``n_old`` (rows at or before t - frequency
     span), ``otp_recent`` (requests in (t - otp span, t]), ``audit_recent``
@@ -93,7 +98,9 @@ def user_history(d: DataFrame, otp_logs: DataFrame | None = None,
     upto = {}
     for off in offsets.values():
         upto.setdefault(off, f"le{len(upto)}")
-    base = d.where(F.col("user_id").isNotNull()).select("transaction_id", "user_id", US, "ingest_seq")
+    targets = d if rows is None else with_event_micros(rows)
+    base = targets.where(F.col("user_id").isNotNull()).select(
+        "transaction_id", "user_id", US, "ingest_seq")
     probes = base.select(
         "transaction_id", "user_id", F.col(US).alias("o0"), F.col("ingest_seq").alias("o1"),
         F.lit("own").alias("kind"),
@@ -133,12 +140,14 @@ def user_history(d: DataFrame, otp_logs: DataFrame | None = None,
 
 
 def device_history(d: DataFrame, span_us: int = config.DEVICE_SPAN_US,
-                   bucket_us: int = config.HISTORY_BUCKET_US) -> DataFrame:
-    """Per transaction, ``device_recent``: earlier rows on its device within the span."""
+                   bucket_us: int = config.HISTORY_BUCKET_US,
+                   rows: DataFrame | None = None) -> DataFrame:
+    """Per transaction of ``rows`` (default ``d``), ``device_recent``: earlier rows of
+    ``d`` on its device within the span."""
     d = with_event_micros(d)
-    base = d.where(F.col("device_id").isNotNull())
-    events = base.select("device_id", F.col(US).alias("o0"), F.col("ingest_seq").alias("o1"),
-                         F.lit(1).alias("one"))
+    events = d.where(F.col("device_id").isNotNull()).select(
+        "device_id", F.col(US).alias("o0"), F.col("ingest_seq").alias("o1"), F.lit(1).alias("one"))
+    base = (d if rows is None else with_event_micros(rows)).where(F.col("device_id").isNotNull())
     probes = base.select(
         "transaction_id", "device_id", F.col(US).alias("o0"), F.col("ingest_seq").alias("o1"),
         F.lit("own").alias("kind"),
@@ -171,19 +180,25 @@ def with_history(d: DataFrame, otp_logs: DataFrame, audit_logs: DataFrame,
     )
 
 
-def first_occurrence_flag(d: DataFrame, keys: list[str], name: str) -> DataFrame:
+def first_occurrence_flag(d: DataFrame, keys: list[str], name: str,
+                          rows: DataFrame | None = None) -> DataFrame:
     """Narrow ``transaction_id, name``: true unless an earlier row has the same non-NULL keys."""
     slim = with_event_micros(d).select("transaction_id", *keys, US, "ingest_seq")
-    return first_occurrence(slim, keys, name).select("transaction_id", name)
+    targets = None if rows is None else with_event_micros(rows).select(
+        "transaction_id", *keys, US, "ingest_seq")
+    return first_occurrence(slim, keys, name, targets).select("transaction_id", name)
 
 
-def first_occurrence(d: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """``d`` plus ``name``: true unless an earlier row has the same non-NULL ``keys``.
+def first_occurrence(d: DataFrame, keys: list[str], name: str,
+                     rows: DataFrame | None = None) -> DataFrame:
+    """``rows`` (default ``d``) plus ``name``: true unless an earlier row of ``d`` has
+    the same non-NULL ``keys``.
 
     The earliest (time, seq) per key comes from one aggregate; comparing a
     row with it needs no window over the whole key.
     """
     d = with_event_micros(d)
+    targets = d if rows is None else with_event_micros(rows)
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
@@ -194,7 +209,7 @@ def first_occurrence(d: DataFrame, keys: list[str], name: str) -> DataFrame:
     own = F.struct(F.col(US), F.col("ingest_seq"))
     fc = F.col(f"_first_{name}")
     return (
-        d.join(first, keys, "left")
+        targets.join(first, keys, "left")
         .withColumn(name, fc.isNull() | (fc == own))
         .drop(f"_first_{name}")
     )

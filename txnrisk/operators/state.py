@@ -280,9 +280,10 @@ def fraud_label_changes(versions: DataFrame, d: DataFrame) -> DataFrame:
         .where(F.col("delta") != 0).join(x, "transaction_id")
 
 
-def previous_fraud(d: DataFrame, versions: DataFrame, bucket_us: int = config.HISTORY_BUCKET_US) -> DataFrame:
-    """Per transaction, ``previous_fraud_flag``: another transaction of the user is
-    labelled fraud at the moment this one arrives.
+def previous_fraud(d: DataFrame, versions: DataFrame, bucket_us: int = config.HISTORY_BUCKET_US,
+                   rows: DataFrame | None = None) -> DataFrame:
+    """Per transaction of ``rows`` (default ``d``), ``previous_fraud_flag``: another
+    transaction of the user in ``d`` is labelled fraud at the moment this one arrives.
 
     A change at time ``c`` of transaction ``x`` is visible to ``y`` at ``t``
     when ``c < t``, or ``c = t`` and ``x`` arrived first. The running sum of
@@ -293,7 +294,7 @@ def previous_fraud(d: DataFrame, versions: DataFrame, bucket_us: int = config.HI
     deltas = materialize(fraud_label_changes(versions, d))
     events = deltas.select("user_id", micros("changed_at").alias("o0"),
                            F.col("ingest_seq").alias("o1"), "delta")
-    dd = d.where(F.col("user_id").isNotNull())
+    dd = (d if rows is None else rows).where(F.col("user_id").isNotNull())
     probes = dd.select("transaction_id", "user_id", micros("timestamp").alias("o0"),
                        F.col("ingest_seq").alias("o1"))
     seen = prefix_aggregate(events, probes, keys=["user_id"], order=["o0", "o1"],

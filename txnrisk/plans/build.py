@@ -22,27 +22,32 @@ IOC_COLUMNS = [f.name for f in schemas.TRANSACTION_IOC.fields]
 
 def feature_base(d: DataFrame, users: DataFrame, otp_logs: DataFrame | None,
                  audit_logs: DataFrame | None, domains: DataFrame | None = None,
-                 previous: DataFrame | None = None, first_seen: bool = True) -> DataFrame:
+                 previous: DataFrame | None = None, first_seen: bool = True,
+                 rows: DataFrame | None = None) -> DataFrame:
     """``d`` plus every history-derived column (see ``features.apply_history_columns``).
 
     Every derived piece -- owner lookup, user and device look-backs, first
     occurrences, fraud history -- is a narrow frame keyed by
     ``transaction_id``. They are joined onto the wide fact rows in one chain
     on that same key, so the fact rows are shuffled once, not once per
-    feature; row-local features are projections after the joins.
+    feature; row-local features are projections after the joins. History
+    comes from ``d``; features are computed for ``rows`` (default: all of ``d``).
     """
     d = feat.with_event_micros(d)
-    owner = feat.enrich_user(d.select("transaction_id", "user_id"), users).drop("user_id")
+    targets = d if rows is None else feat.with_event_micros(rows)
+    owner = feat.enrich_user(targets.select("transaction_id", "user_id"), users).drop("user_id")
     if domains is not None:
         owner = ind.disposable_identity(owner, domains)
-    parts = [owner, feat.user_history(d, otp_logs, audit_logs), feat.device_history(d)]
+    parts = [owner, feat.user_history(d, otp_logs, audit_logs, rows=rows),
+             feat.device_history(d, rows=rows)]
     if first_seen:
-        parts += [feat.first_occurrence_flag(d, ["user_id", "beneficiary"], "is_new_beneficiary"),
+        parts += [feat.first_occurrence_flag(d, ["user_id", "beneficiary"], "is_new_beneficiary",
+                                             rows=rows),
                   feat.first_occurrence_flag(d, ["user_id", "ip_address", "device_id"],
-                                             "new_ip_device_combo")]
+                                             "new_ip_device_combo", rows=rows)]
     if previous is not None:
         parts.append(previous)
-    base = d
+    base = targets
     for part in parts:
         base = base.join(part, "transaction_id", "left")
     base = feat.time_of_day(base)
@@ -63,13 +68,18 @@ def with_flags(base: DataFrame, url_patterns: DataFrame, ip_prefixes: DataFrame,
 
 def full_base(d: DataFrame, users: DataFrame, otp_logs: DataFrame, audit_logs: DataFrame,
               url_patterns: DataFrame, ip_prefixes: DataFrame, domains: DataFrame,
-              system_decisions: DataFrame | None, analyst_actions: DataFrame | None) -> DataFrame:
-    """Everything needed for both tables; labels come from the decision logs when given."""
+              system_decisions: DataFrame | None, analyst_actions: DataFrame | None,
+              rows: DataFrame | None = None) -> DataFrame:
+    """Everything needed for both tables; labels come from the decision logs when given.
+
+    History comes from ``d``; the result has one row per row of ``rows``
+    (default: every row of ``d``).
+    """
     previous = None
     if system_decisions is not None:
         versions = st.change_versions(system_decisions, analyst_actions)
-        previous = st.previous_fraud(d, versions)
-    base = feature_base(d, users, otp_logs, audit_logs, domains, previous)
+        previous = st.previous_fraud(d, versions, rows=rows)
+    base = feature_base(d, users, otp_logs, audit_logs, domains, previous, rows=rows)
     return with_flags(base, url_patterns, ip_prefixes, previous is not None)
 
 
