@@ -1,4 +1,7 @@
-"""Boundary cases of the behavioural features and indicators."""
+"""Boundary cases of the behavioural features and indicators.
+
+All rows, e-mails, addresses and referrers are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""JSON score records and the audit trail."""
+"""JSON score records and the audit trail (decision rows are made up for the tests)."""
 
 import datetime as dt
 import os
