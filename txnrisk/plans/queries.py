@@ -600,3 +600,8 @@ def decision_latency(spark: SparkSession, root: str) -> DataFrame:
     """Time from event to first decision, per day and band."""
     t, d = _tables(spark, root)
     return reports.decision_latency(d, t.system_decisions, decision_state(t))
+
+
+def analyst_override_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of reviewed decisions where the analyst overturned the system, per day and band."""
+    return reports.analyst_override_rate(decision_state(Tables(spark, root)))

@@ -296,3 +296,22 @@ def decision_latency(d: DataFrame, system_decisions: DataFrame, state: DataFrame
         )
         .orderBy("decision_date", _band_rank(), "risk_level")
     )
+
+
+def analyst_override_rate(state: DataFrame) -> DataFrame:
+    """How often analysts overturn the system, per day of last update and band.
+
+    Over reviewed decisions: ``reviewed`` counts them, ``overridden`` those
+    whose analyst action differs from the system action (a held transaction
+    approved or rejected counts as a decision, not an override), and
+    ``override_rate`` is their share.
+    """
+    reviewed = state.where(F.col("analyst_action").isNotNull())
+    overridden = (F.col("system_action").isin("APPROVED", "REJECTED")
+                  & (F.col("analyst_action") != F.col("system_action")))
+    return (
+        reviewed.groupBy(F.to_date("last_updated").alias("review_date"), "risk_level")
+        .agg(F.count(F.lit(1)).alias("reviewed"), F.count_if(overridden).alias("overridden"))
+        .withColumn("override_rate", F.col("overridden") / F.col("reviewed"))
+        .orderBy("review_date", _band_rank(), "risk_level")
+    )
