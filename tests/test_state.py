@@ -78,3 +78,19 @@ def test_previous_fraud_follows_reviews(spark):
     flags = {r.transaction_id: r.previous_fraud_flag
              for r in st.previous_fraud_all(d, st.change_versions(sd, aa)).collect()}
     assert flags == {"held": False, "mid": True, "after": False, "self": False}
+
+
+def test_upsert_keeps_reviews_and_stamps_time(spark):
+    now = T0 + 10 * H
+    state = spark.createDataFrame(
+        [("a", "MEDIUM", "QUARANTINED", "REJECTED", T0, 0.0, 0.5, 0.5),
+         ("b", "LOW", "APPROVED", None, T0, 0.0, 0.1, 0.1)],
+        "transaction_id string, risk_level string, system_action string, analyst_action string, "
+        "last_updated timestamp_ntz, ioc_prob double, ml_prob double, final_score double")
+    scores = spark.createDataFrame([("a", "LOW", "APPROVED", 0.0, 0.2, 0.2),
+                                    ("c", "HIGH", "REJECTED", 0.8, 0.1, 0.8)],
+                                   "transaction_id string, risk_level string, system_action string, "
+                                   "ioc_prob double, ml_prob double, final_score double")
+    got = {r.transaction_id: r for r in st.upsert_into(state, scores, now).collect()}
+    assert (got["a"].risk_level, got["a"].analyst_action, got["a"].last_updated) == ("LOW", "REJECTED", now)
+    assert got["b"].last_updated == T0 and got["c"].analyst_action is None and got["c"].final_score == 0.8
