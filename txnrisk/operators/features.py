@@ -287,22 +287,23 @@ def apply_history_columns(df: DataFrame,
         .when(F.col("city").isNull(), F.lit(None).cast("boolean"))
         .otherwise(F.col("city") != last_city)
     )
-    return (
-        df.withColumn("avg_daily_txn_amount", historical_mean_col())
-        .withColumn("amount_ratio", amount_ratio_col())
-        .withColumn("_overflow", ratio_overflows_col())
-        .withColumn(
-            "txn_frequency_last_24h",
-            F.when(no_user, F.lit(0))
-            .otherwise(F.coalesce(F.col("n_earlier") - F.col("n_old"), F.lit(0))).cast("int"),
-        )
-        .withColumn("otp_burst_flag",
-                    F.coalesce(F.col("otp_recent") > F.lit(otp_above), F.lit(False)))
-        .withColumn("pii_change_velocity",
-                    F.coalesce(F.col("audit_recent") > F.lit(pii_above), F.lit(False)))
-        .withColumn("device_velocity",
-                    F.coalesce(F.col("device_recent") > F.lit(device_above), F.lit(False)))
-        .withColumn("last_city", last_city)
-        .withColumn("last_time", last["timestamp"])
-        .withColumn("impossible_travel", travel)
+    mean = historical_mean_col()
+    # One projection (not a chain of withColumn) keeps plan analysis cheap on a
+    # plan this size; the ratio needs the mean, so it is a second, small one.
+    out = df.select(
+        "*",
+        mean.alias("avg_daily_txn_amount"),
+        F.when(no_user, F.lit(0))
+        .otherwise(F.coalesce(F.col("n_earlier") - F.col("n_old"), F.lit(0))).cast("int")
+        .alias("txn_frequency_last_24h"),
+        F.coalesce(F.col("otp_recent") > F.lit(otp_above), F.lit(False)).alias("otp_burst_flag"),
+        F.coalesce(F.col("audit_recent") > F.lit(pii_above), F.lit(False))
+        .alias("pii_change_velocity"),
+        F.coalesce(F.col("device_recent") > F.lit(device_above), F.lit(False))
+        .alias("device_velocity"),
+        last_city.alias("last_city"),
+        last["timestamp"].alias("last_time"),
+        travel.alias("impossible_travel"),
     )
+    return out.select("*", amount_ratio_col().alias("amount_ratio"),
+                      ratio_overflows_col().alias("_overflow"))

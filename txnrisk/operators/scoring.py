@@ -29,10 +29,12 @@ def mark_scorable(rows: DataFrame) -> DataFrame:
     ok = F.lit(True)
     for c in SCORABLE_INPUTS:
         ok = ok & F.col(c).isNotNull()
-    out = rows.withColumn("scorable", ok)
-    for f in config.IOC_FLAGS:
-        out = out.withColumn(f, F.coalesce(F.col(f), F.lit(False)))
-    return out
+    flags = set(config.IOC_FLAGS)
+    return rows.select(
+        *[F.coalesce(F.col(c), F.lit(False)).alias(c) if c in flags else F.col(c)
+          for c in rows.columns],
+        ok.alias("scorable"),
+    )
 
 
 def ioc_probability_col(weights=config.IOC_WEIGHTS) -> Column:
@@ -72,10 +74,10 @@ def with_scores(scorable: DataFrame, model: LogisticModel | None) -> DataFrame:
     """
     keep = [c for c in scorable.columns if c not in config.MODEL_INPUTS]
     df = scorable.select(*keep, *_encoded_columns())
-    df = df.withColumn("ml_prob", fraud_probability(model))
-    df = df.withColumn("ioc_prob", ioc_probability_col())
-    df = df.withColumn("final_score", F.greatest(F.col("ml_prob"), F.col("ioc_prob")))
-    return df.withColumn("risk_level", risk_level_col(F.col("final_score")))
+    df = df.select("*", fraud_probability(model).alias("ml_prob"),
+                   ioc_probability_col().alias("ioc_prob"))
+    final = F.greatest(F.col("ml_prob"), F.col("ioc_prob"))
+    return df.select("*", final.alias("final_score"), risk_level_col(final).alias("risk_level"))
 
 
 def _encoded_columns() -> list[Column]:
