@@ -605,3 +605,9 @@ def decision_latency(spark: SparkSession, root: str) -> DataFrame:
 def analyst_override_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of reviewed decisions where the analyst overturned the system, per day and band."""
     return reports.analyst_override_rate(decision_state(Tables(spark, root)))
+
+
+def review_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Held transactions awaiting review, by age in days at the default ingest time."""
+    t, d = _tables(spark, root)
+    return reports.review_backlog(d, decision_state(t))

@@ -315,3 +315,24 @@ def analyst_override_rate(state: DataFrame) -> DataFrame:
         .withColumn("override_rate", F.col("overridden") / F.col("reviewed"))
         .orderBy("review_date", _band_rank(), "risk_level")
     )
+
+
+def review_backlog(d: DataFrame, state: DataFrame, as_of=config.DEFAULT_NOW) -> DataFrame:
+    """Held transactions still awaiting a review, by whole days of age at ``as_of``.
+
+    Held means the system quarantined it and no valid analyst review exists.
+    Age is measured from the transaction's event time in whole 24-hour days
+    (truncated toward zero). ``held_amount`` is the exact sum of their amounts.
+    """
+    from txnrisk.functions.timefn import micros
+
+    held = state.where((F.col("system_action") == "QUARANTINED") & F.col("analyst_action").isNull())
+    rows = d.select("transaction_id", "timestamp", "amount").join(
+        held.select("transaction_id"), "transaction_id")
+    rows = rows.withColumn("_age_us", micros(ntz_literal(as_of)) - micros("timestamp"))
+    return (
+        rows.groupBy(F.expr(f"_age_us div {config.MICROS_PER_DAY}L").cast("int").alias("age_days"))
+        .agg(F.count(F.lit(1)).alias("held"),
+             F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("held_amount"))
+        .orderBy("age_days")
+    )
