@@ -165,38 +165,37 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     texts = checkpoint(drawn.where("not empty").groupBy("text_key").agg(
         F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("samples").alias("samples")))
 
+    # texts that share a bucket, and the texts themselves
     member = texts.select("text_key", F.explode("bands").alias("bucket"))
     leader = member.groupBy("bucket").agg(F.min("text_key").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    first = member.join(leader, "bucket").where("text_key <> leader").select(
-        F.col("text_key").alias("a"), F.col("leader").alias("b")).distinct()
-    links = checkpoint(similar_pairs(rows, texts, first, rarity))
+    met = checkpoint(member.join(leader, "bucket").select("text_key", "bucket", "leader"))
+    chosen = texts.select("text_key", F.col("id").alias("chosen")).join(met.select("text_key").distinct(), "text_key")
+    found = checkpoint(rows.join(chosen, "text_key").where(F.col("id").eqNullSafe(F.col("chosen"))).select("text_key", "text"))
+
+    first = met.where("text_key <> leader").select(F.col("text_key").alias("a"), F.col("leader").alias("b")).distinct()
+    links = checkpoint(similar_pairs(found, first, rarity))
     groups = connected_components(links)
 
     # buckets in which unconnected texts are left
-    placed = texts.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-        "text_key", "samples", "bands", F.coalesce("component", "text_key").alias("component"))
-    spread = placed.select("text_key", "component", F.explode("bands").alias("bucket"))
-    mixed = spread.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("bucket")
-    open_texts = placed.select("text_key", "component", "samples", F.explode("bands").alias("bucket")).join(mixed, "bucket")
+    placed = met.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+        "text_key", "bucket", F.coalesce("component", "text_key").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("bucket")
+    left = checkpoint(placed.join(mixed, "bucket").join(texts.select("text_key", "samples"), "text_key"))
     agreeing = F.size(F.filter(F.zip_with("l.samples", "r.samples", lambda x, y: x == y), lambda same: same))
-    further = open_texts.alias("l").join(
-        open_texts.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") < F.col("r.component"))
+    further = left.alias("l").join(
+        left.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") < F.col("r.component"))
         & (agreeing >= LEAST_AGREEING)).select(F.col("l.text_key").alias("a"), F.col("r.text_key").alias("b")).distinct()
     tried = first.select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y"))
-    further = further.join(tried, (F.greatest("a", "b") == F.col("x")) & (F.least("a", "b") == F.col("y")), "left_anti")
-    further = checkpoint(further)
+    further = checkpoint(further.join(tried, (F.greatest("a", "b") == F.col("x")) & (F.least("a", "b") == F.col("y")), "left_anti"))
     if not further.isEmpty():
-        groups = connected_components(links.unionByName(similar_pairs(rows, texts, further, rarity)))
+        groups = connected_components(links.unionByName(similar_pairs(found, further, rarity)))
     ids = drawn.select("id", "text_key")
     return ids.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
         "id", "text_key", F.coalesce("component", "text_key").alias("group"))
 
 
-def similar_pairs(rows: DataFrame, texts: DataFrame, pairs: DataFrame, rarity) -> DataFrame:
+def similar_pairs(texts: DataFrame, pairs: DataFrame, rarity) -> DataFrame:
     """Those of the text pairs ``a``, ``b`` whose weighted Jaccard similarity reaches ``SIMILARITY``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    chosen = texts.select("text_key", F.col("id").alias("chosen")).join(wanted, "text_key")
-    found = rows.join(chosen, "text_key").where(F.col("id").eqNullSafe(F.col("chosen"))).select("text_key", "text")
 
     def compare(batches):
         for batch in batches:
@@ -210,8 +209,8 @@ def similar_pairs(rows: DataFrame, texts: DataFrame, pairs: DataFrame, rarity) -
                 keep[i] = shared >= SIMILARITY * (wa.sum() + wb.sum() - shared)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    left = pairs.join(found.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
-    full = left.join(found.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b")
+    left = pairs.join(texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
+    full = left.join(texts.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b")
     return full.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary").distinct()
 
 
