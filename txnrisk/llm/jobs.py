@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.llm import decontaminate, fingerprint, language, line_dedup, near_dedup, packing, pii, toxicity, urls
+from txnrisk.llm import decontaminate, fingerprint, language, language_model, line_dedup, near_dedup, packing, pii, toxicity, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learnt outside the held-out fold."""
     return language.identify_languages(_table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of the others."""
+    return language_model.language_model_scores(_table(spark, root, "documents"))

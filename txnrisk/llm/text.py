@@ -53,10 +53,17 @@ def fold_ascii(data: np.ndarray) -> np.ndarray:
 @lru_cache(1)
 def _word_bytes() -> np.ndarray:
     """Folded value of each byte that belongs to a word, else 0."""
-    table = fold_ascii(np.arange(256, dtype=np.uint8))
     word = np.zeros(256, dtype=bool)
     word[48:58] = word[65:91] = word[97:123] = word[128:] = True
-    return np.where(word, table, 0).astype(np.uint8)
+    return np.where(word, fold_ascii(np.arange(256, dtype=np.uint8)), 0).astype(np.uint16)
+
+
+@lru_cache(1)
+def token_bytes() -> np.ndarray:
+    """As for words, where only white space parts tokens; one more than the folded value, since zero occurs."""
+    table = fold_ascii(np.arange(256, dtype=np.uint8)).astype(np.uint16) + 1
+    table[[9, 10, 11, 12, 13, 32]] = 0
+    return table
 
 
 _powers: dict[int, np.ndarray] = {}
@@ -103,12 +110,12 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, in
         start = stop
 
 
-def word_hashes(column: pa.Array) -> Words:
-    """64-bit hashes of all words of a text column."""
+def word_hashes(column: pa.Array, table: np.ndarray | None = None) -> Words:
+    """64-bit hashes of all words of a text column, as ``table`` delimits and folds them."""
     data, offsets = flat(column)
     if not len(data):
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    folded = _word_bytes()[data]
+    folded = (_word_bytes() if table is None else table)[data]
     inside = folded != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
