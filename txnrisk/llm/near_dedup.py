@@ -12,9 +12,9 @@ similarity of their sets (sum of smaller weights over sum of larger ones) is at
    in a sample with a probability equal to their similarity. Bands of four samples are
    the buckets in which texts meet.
 3. In every bucket compare each text with one leader, and connect those that pass.
-   Where a bucket still holds several components, also compare texts of different
-   components whose samples do not rule the similarity out. So a group of n copies
-   costs n comparisons, and no link between unconnected texts is skipped.
+   Where a bucket still holds several components, compare all its unconnected texts if
+   they are few. In a large bucket compare them with another leader, and again as long as that
+   connects any. So a group of n copies costs a multiple of n comparisons, not n squared.
 
 Texts that are equal are one text throughout; null and empty texts, and texts without
 words, are each equal to their like only. Documents without an id form groups as others do.
@@ -48,6 +48,8 @@ _DRAWS = 1 << 16
 #: Samples that must agree before two texts of different components are compared; at
 #: similarity 0.8 fewer agree less than once in ten million pairs.
 LEAST_AGREEING = SAMPLES // 2
+#: Texts in a bucket up to which all its unconnected pairs are compared.
+ALL_PAIRS = 32
 _SUMS = 4096
 
 
@@ -176,19 +178,34 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     links = checkpoint(similar_pairs(found, first, rarity))
     groups = connected_components(links)
 
-    # buckets in which unconnected texts are left
-    placed = met.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-        "text_key", "bucket", F.coalesce("component", "text_key").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("bucket")
-    left = checkpoint(placed.join(mixed, "bucket").join(texts.select("text_key", "samples"), "text_key"))
-    agreeing = F.size(F.filter(F.zip_with("l.samples", "r.samples", lambda x, y: x == y), lambda same: same))
-    further = left.alias("l").join(
-        left.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") < F.col("r.component"))
-        & (agreeing >= LEAST_AGREEING)).select(F.col("l.text_key").alias("a"), F.col("r.text_key").alias("b")).distinct()
-    tried = first.select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y"))
-    further = checkpoint(further.join(tried, (F.greatest("a", "b") == F.col("x")) & (F.least("a", "b") == F.col("y")), "left_anti"))
-    if not further.isEmpty():
-        groups = connected_components(links.unionByName(similar_pairs(found, further, rarity)))
+    # Buckets in which unconnected texts are left: all pairs of a small one, and in each turn one
+    # more leader of a large one, until a turn connects nothing.
+    turn, new = 0, True
+    while new:
+        turn += 1
+        placed = met.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+            "text_key", "bucket", F.coalesce("component", "text_key").alias("component"))
+        mixed = placed.groupBy("bucket").agg(
+            F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"),
+            F.min(F.struct(F.xxhash64("text_key", F.lit(turn)).alias("order"), "text_key", "component")).alias("leader")).where("lo <> hi")
+        left = checkpoint(placed.join(mixed, "bucket").select("text_key", "component", "bucket", "n", "leader"))
+        if left.isEmpty():
+            break
+        led = left.where((F.col("n") > ALL_PAIRS) & (F.col("component") != F.col("leader.component"))).select(
+            F.greatest("text_key", "leader.text_key").alias("a"), F.least("text_key", "leader.text_key").alias("b"))
+        if turn == 1:
+            small = left.where(F.col("n") <= ALL_PAIRS)
+            led = led.unionByName(small.alias("l").join(small.alias("r"), "bucket").where("l.component < r.component").select(
+                F.greatest("l.text_key", "r.text_key").alias("a"), F.least("l.text_key", "r.text_key").alias("b")))
+        samples = texts.select("text_key", "samples")
+        known = led.distinct().join(samples.select(F.col("text_key").alias("a"), F.col("samples").alias("x")), "a").join(
+            samples.select(F.col("text_key").alias("b"), F.col("samples").alias("y")), "b")
+        agreeing = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
+        more = checkpoint(similar_pairs(found, known.where(agreeing >= LEAST_AGREEING).select("a", "b"), rarity))
+        new = not more.isEmpty()
+        if new:
+            links = links.unionByName(more)
+            groups = connected_components(links)
     ids = drawn.select("id", "text_key")
     return ids.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
         "id", "text_key", F.coalesce("component", "text_key").alias("group"))
