@@ -107,8 +107,8 @@ def learn_vocabulary(counted: DataFrame, documents: int) -> Vocabulary:
     return Vocabulary(words[order], order.astype(np.int64), count, kinds)
 
 
-def _answer(vocabulary):
-    """Counts and scores what one shard was sent: ``doc`` with its sums."""
+def _answer(vocabulary, groups: int):
+    """Counts and scores what one shard was sent: sums per document, one row for each group of documents."""
 
     def answer(table: pa.Table) -> pa.Table:
         words = table.column("kind")[0].as_py() == 0
@@ -129,12 +129,24 @@ def _answer(vocabulary):
         doc, place, copies = np.unique(docs, return_inverse=True, return_counts=True)  # repeated rows send alike
         place = np.repeat(place, sizes)
         total = np.bincount(place, values, len(doc)) / copies
-        return pa.table({"uid": doc, "rare": total * words, "pairs": total * (not words),
-                         "seen": np.bincount(place, seen, len(doc)).astype(np.int64) // copies})
+        seen = np.bincount(place, seen, len(doc)).astype(np.int64) // copies
+        order = np.argsort(doc % groups, kind="stable")
+        of, first = np.unique((doc % groups)[order], return_index=True)
+        split = lambda values, kind: pa.array(np.split(np.asarray(values)[order], first[1:]) if len(of) else [], pa.list_(kind))
+        return pa.table({"part": pa.array(of), "uid": split(doc, pa.int64()), "rare": split(total * words, pa.float64()),
+                         "pairs": split(total * (not words), pa.float64()), "seen": split(seen, pa.int64())})
 
     return answer
 
 
+def _merge(table: pa.Table) -> pa.Table:
+    """Adds up what all shards returned for one group of documents."""
+    flat = lambda name: table.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    uid, place = np.unique(flat("uid"), return_inverse=True)
+    total = lambda name: np.bincount(place, flat(name), len(uid))
+    return pa.table({"uid": uid, "rare": total("rare"), "pairs": total("pairs"), "seen": total("seen").astype(np.int64)})
+
+
 def score_documents(docs: DataFrame, in_training, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -212,8 +224,8 @@ def score_documents(docs: DataFrame, in_training, *, id_col: str = "doc_id", tex
     own = f"id {rows.schema['id'].dataType.simpleString()}, uid bigint, n_tokens bigint, n_known bigint, single double, model double"
     here = rows.select("id", "uid", "text").mapInArrow(score_here, own)
     sums = rows.select("uid", "train", "text").mapInArrow(send, _ROUTED).groupBy("kind", "shard").applyInArrow(
-        _answer(vocabulary), "uid bigint, rare double, pairs double, seen bigint")
-    sums = sums.groupBy("uid").agg(*[F.sum(c).alias(c) for c in ("rare", "pairs", "seen")])
+        _answer(vocabulary, shards), "part bigint, uid array<bigint>, rare array<double>, pairs array<double>, seen array<bigint>")
+    sums = sums.groupBy("part").applyInArrow(_merge, "uid bigint, rare double, pairs double, seen bigint")
     rare = F.coalesce("rare", F.lit(0.0))
     each = float(np.log10(train_tokens + 0.5 * (distinct + 1)))
     return here.join(sums, "uid", "left").select(
