@@ -36,7 +36,7 @@ END_TOKEN = 0
 #: Pieces of one length that are ranked in one task.
 RANKED_TOGETHER = 100_000
 #: Token ids kept for words seen before, in each worker process.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_200_000
 _SPLIT_ONLY_HERE = re.compile("[\x1c-\x1f]")
 
 
