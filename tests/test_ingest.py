@@ -1,16 +1,17 @@
-"""The fact-table ingest: quarantine, append, idempotent reruns, and reuse by the jobs."""
+"""The fact-table ingest: quarantine, append, idempotent reruns, and later deliveries."""
 
 import os
 import shutil
 
 from pyspark.sql import functions as F
 
+from txnrisk import schemas
 from txnrisk.plans import queries as q
 from txnrisk.sources import ingest
 from txnrisk.sources.tables import Tables
 
 
-def test_load_is_idempotent_and_jobs_read_the_fact_table(spark, data_dir, scratch):
+def test_load_is_idempotent(spark, data_dir, scratch):
     root = os.path.join(scratch, "lake")
     os.makedirs(root)
     for name in ("transactions_raw", "users", "cards", "devices", "system_decisions", "analyst_actions"):
@@ -22,7 +23,7 @@ def test_load_is_idempotent_and_jobs_read_the_fact_table(spark, data_dir, scratc
     ingest.load_transactions(t.transactions_raw, t.users, t.cards, t.devices, fact, quarantine)
     # A rerun (or a restart after a failure) appends nothing.
     ingest.load_transactions(t.transactions_raw, t.users, t.cards, t.devices, fact, quarantine)
-    stored = q.stored_transactions(Tables(spark, root))
+    stored = spark.read.schema(schemas.TRANSACTIONS).parquet(fact)
     assert stored.count() == n
     cols = derived.columns
     assert sorted(tuple(r) for r in stored.select(*cols).collect()) == sorted(
@@ -31,3 +32,11 @@ def test_load_is_idempotent_and_jobs_read_the_fact_table(spark, data_dir, scratc
     assert rejected.count() > 0
     assert rejected.count() == rejected.select("ingest_seq").distinct().count()
     assert stored.where(F.col("event_date") == F.to_date("timestamp")).count() == n
+    # What is delivered after the first load reaches the jobs too.
+    feed = t.transactions_raw.join(stored.select("transaction_id").limit(1), "transaction_id").limit(1)
+    later = feed.select(*[F.lit("T-later").alias(c) if c == "transaction_id" else F.lit(10**9).cast("long").alias(c) if c == "ingest_seq" else c
+                          for c in t.transactions_raw.columns])
+    t.transactions_raw.unionByName(later).write.parquet(os.path.join(scratch, "feed"))
+    os.replace(os.path.join(root, "transactions_raw.parquet"), os.path.join(scratch, "first.parquet"))
+    os.replace(os.path.join(scratch, "feed"), os.path.join(root, "transactions_raw.parquet"))
+    assert q.stored_transactions(Tables(spark, root)).count() == n + 1

@@ -79,3 +79,14 @@ def test_training_csv_and_model_table_round_trip(spark, data_dir, scratch):
     a = [r.ml_prob for r in mdl.predict_fraud(enc, loaded).orderBy("transaction_id", "amount").collect()]
     b = [r.ml_prob for r in mdl.predict_fraud(enc, mdl.LogisticModel.default()).orderBy("transaction_id", "amount").collect()]
     assert a == b
+
+
+def test_a_table_with_two_versions_is_refused(spark):
+    import pytest
+
+    from txnrisk.operators.model import LogisticModel
+
+    table = LogisticModel.default().to_frame(spark)
+    assert LogisticModel.from_frame(table) == LogisticModel.default()
+    with pytest.raises(ValueError):
+        LogisticModel.from_frame(table.unionByName(table))

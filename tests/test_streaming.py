@@ -133,3 +133,21 @@ def test_late_row_updates_rows_it_precedes(spark, scratch):
     assert got["b"].txn_frequency_last_24h == 2 and got["b"].impossible_travel is False
     assert got["c"].is_new_beneficiary is True and got["a"].is_new_beneficiary is False
     assert len(got) == 3
+
+
+def test_dashboard_counts_writes_that_arrive_late(spark, scratch):
+    import datetime as dt
+    import os
+
+    from txnrisk import schemas
+    from txnrisk.streaming import dashboard
+
+    schema = schemas.TABLES["system_decisions"]
+    folder = os.path.join(scratch, "writes")
+    for i, day in enumerate([dt.datetime(2026, 4, 30), dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 1)]):
+        values = {"decision_seq": min(i, 1), "transaction_id": f"t{i}", "risk_level": "LOW", "decided_at": day}
+        spark.createDataFrame([tuple(values.get(f.name) for f in schema)], schema).coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    dashboard.start_dashboard(stream, os.path.join(scratch, "out"), os.path.join(scratch, "state")).awaitTermination()
+    got = dashboard.current_counts(spark, os.path.join(scratch, "out")).collect()
+    assert sorted((r.window_start.month, r.decisions) for r in got) == [(3, 1), (4, 1)]

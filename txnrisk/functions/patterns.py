@@ -44,37 +44,31 @@ def like_to_regex(pattern: str) -> str:
     return "".join(out)
 
 
-def _collect_bounded(df: DataFrame, column: str, max_rows: int) -> list[str]:
-    """Distinct non-NULL values of a reference column, refusing unbounded lists."""
-    values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    probe = values.limit(max_rows + 1).collect()
-    if len(probe) > max_rows:
-        raise ValueError(
-            f"{column}: more than {max_rows} entries; pass a larger max_patterns "
-            "or match in chunks with match_any_chunked"
-        )
-    return sorted(r[0] for r in probe)
+def _values(df: DataFrame, column: str) -> list[str]:
+    """Distinct non-NULL values of a blocklist."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
 
 
 def _regex_any(col: Column, regexes: list[str]) -> Column:
-    if not regexes:
-        return F.lit(False)
-    combined = "(?s)^(?:" + "|".join(f"(?:{r})" for r in regexes) + ")$"
-    return F.coalesce(col.rlike(combined), F.lit(False))
+    r"""Whether any regex matches the whole text (``\z``: a final newline is text too).
+
+    A long list becomes several expressions of ``MAX_INLINE_PATTERNS`` patterns.
+    """
+    found = F.lit(False)
+    for i in range(0, len(regexes), MAX_INLINE_PATTERNS):
+        combined = "(?s)^(?:" + "|".join(f"(?:{r})" for r in regexes[i: i + MAX_INLINE_PATTERNS]) + r")\z"
+        found = found | F.coalesce(col.rlike(combined), F.lit(False))
+    return found
 
 
-def like_any(col: Column, patterns: DataFrame, column: str,
-             max_patterns: int = MAX_INLINE_PATTERNS) -> Column:
+def like_any(col: Column, patterns: DataFrame, column: str) -> Column:
     """True when ``col`` matches at least one ``LIKE`` pattern; NULL text gives false."""
-    values = _collect_bounded(patterns, column, max_patterns)
-    return _regex_any(col, [like_to_regex(p) for p in values])
+    return _regex_any(col, [like_to_regex(p) for p in _values(patterns, column)])
 
 
-def prefix_any(col: Column, prefixes: DataFrame, column: str,
-               max_patterns: int = MAX_INLINE_PATTERNS) -> Column:
+def prefix_any(col: Column, prefixes: DataFrame, column: str) -> Column:
     """True when ``col LIKE prefix || '%'`` for some listed prefix; NULL gives false."""
-    values = _collect_bounded(prefixes, column, max_patterns)
-    return _regex_any(col, [like_to_regex(p + "%") for p in values])
+    return _regex_any(col, [like_to_regex(p + "%") for p in _values(prefixes, column)])
 
 
 def match_any_chunked(df: DataFrame, text_col: str, patterns: DataFrame, column: str,

@@ -68,7 +68,11 @@ class LogisticModel:
     @classmethod
     def from_frame(cls, table: DataFrame) -> "LogisticModel":
         """Read a model table (17 rows: the inputs and ``intercept``)."""
-        rows = {r["feature"]: r for r in table.limit(len(config.MODEL_INPUTS) + 2).collect()}
+        names = [*config.MODEL_INPUTS, "intercept"]
+        found = table.where(F.col("feature").isin(names)).limit(len(names) + 1).collect()
+        rows = {r["feature"]: r for r in found}
+        if len(rows) < len(found):
+            raise ValueError("model table holds several rows for one input; select one version")
         missing = [f for f in config.MODEL_INPUTS if f not in rows] + (
             [] if "intercept" in rows else ["intercept"])
         if missing:

@@ -23,27 +23,17 @@ from txnrisk.operators import validate as val
 from txnrisk.functions.materialize import materialize
 from txnrisk.plans import build, reports
 from txnrisk.sources.ingest import ingest_transactions as ingest
-from txnrisk.sources.tables import Tables, path_exists
+from txnrisk.sources.tables import Tables
 
 
 # ---------------------------------------------------------------- shared
 
-FACT_TABLE = "transactions"
-
-
 def stored_transactions(t: Tables, now=config.DEFAULT_NOW) -> DataFrame:
-    """The validated, de-duplicated fact rows.
-
-    When ``root`` holds the fact table written by the ingest job
-    (``sources.ingest.load_transactions`` into ``root/transactions``), it is
-    read directly, partitioned by ``event_date``. Otherwise the rows are
-    derived from the delivered feed and written once to the checkpoint
-    folder, so the validation joins and the de-duplication run once per job,
-    not once per branch of its plan.
+    """The validated, de-duplicated fact rows of everything delivered so far.
+
+    They are written once to the checkpoint folder, so the validation joins and the
+    de-duplication run once per job, not once per branch of its plan.
     """
-    fact = os.path.join(t.root, FACT_TABLE)
-    if path_exists(t.spark, fact):
-        return t.spark.read.schema(schemas.TRANSACTIONS).parquet(fact)
     return materialize(ingest(t.transactions_raw, t.users, t.cards, t.devices, now=now))
 
 

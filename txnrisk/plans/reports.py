@@ -275,7 +275,8 @@ def decision_latency(d: DataFrame, system_decisions: DataFrame, state: DataFrame
 
     Latency is the time from a transaction's event time to the scorer's first
     write for it, in seconds. Percentiles are approximate (one distributed
-    sketch per group); counts and the maximum are exact.
+    sketch per group); counts and the maximum are exact. Transactions delivered
+    without a time carry their load time, which is after the decision; they are left out.
     """
     from txnrisk.functions.timefn import micros
 
@@ -285,6 +286,7 @@ def decision_latency(d: DataFrame, system_decisions: DataFrame, state: DataFrame
         d.select("transaction_id", "timestamp").join(first, "transaction_id")
         .join(state.select("transaction_id", "risk_level"), "transaction_id")
         .withColumn("latency_s", (micros("first_decided_at") - micros("timestamp")) / F.lit(1e6))
+        .where("latency_s >= 0")
     )
     return (
         rows.groupBy(F.to_date("first_decided_at").alias("decision_date"), "risk_level")

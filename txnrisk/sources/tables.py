@@ -73,4 +73,4 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     the scan instead of silently changing the model's inputs.
     """
     return (spark.read.schema(schemas.LABELLED_HISTORY).option("header", True)
-            .option("mode", "FAILFAST").csv(path))
+            .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))

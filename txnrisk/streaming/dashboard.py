@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.functions.timefn import micros
 from txnrisk.streaming import store
 
 DASHBOARD_SCHEMA = T.StructType([
@@ -18,17 +17,14 @@ DASHBOARD_SCHEMA = T.StructType([
 ])
 
 
-def daily_band_counts(decisions: DataFrame, dedup_delay: str = "30 days") -> DataFrame:
+def daily_band_counts(decisions: DataFrame) -> DataFrame:
     """Streaming counts of distinct writes per (day of ``decided_at``, band).
 
-    Verbatim replays (same ``decision_seq``) count once: duplicates are
-    dropped within a watermark of ``dedup_delay`` on the decision time, so
-    the de-duplication state expires instead of growing with the stream.
-    The count state holds one row per day and band.
+    Verbatim replays (same ``decision_seq``) count once, however late they or the
+    writes themselves arrive. There is no watermark, so the state holds the number of
+    every write seen; on a cluster keep it in the RocksDB state store.
     """
-    events = decisions.withColumn("_event", F.timestamp_micros(micros("decided_at")))
-    distinct = events.withWatermark("_event", dedup_delay).dropDuplicatesWithinWatermark(
-        ["decision_seq"])
+    distinct = decisions.dropDuplicates(["decision_seq"])
     day = F.to_date("decided_at").cast("timestamp_ntz")
     return distinct.groupBy(day.alias("window_start"), "risk_level").agg(
         F.count(F.lit(1)).alias("decisions")
