@@ -57,7 +57,8 @@ def features(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.nda
             fits = room[:n] >= size
             at = np.flatnonzero(fits if wanted is None else fits & wanted[slot])
             found.append((np.searchsorted(offsets, at, side="right") - 1) * SLOTS + slot[at])
-    keys = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    keys = np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
     return keys // SLOTS, keys % SLOTS
 
 
