@@ -24,6 +24,8 @@ from txnrisk.llm.text import checkpoint
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 MAX_TRAINING_ROWS = 20_000
 TREES, DEPTH = 12, 4
+#: Tasks over the sample in each step of training, however many partitions the pages have.
+TRAINING_TASKS = 4
 #: Labelled URLs that a suffix without any is taken to have.
 PRIOR = 10.0
 
@@ -98,7 +100,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, *, id_col: str =
     if len(kinds) < 2:
         return urls.select(*result, F.coalesce("decided", F.lit("block" if kinds == [1.0] else "allow")).alias("verdict"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(vectors.transform(sample))
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(vectors.transform(sample.coalesce(TRAINING_TASKS)))
     rest = trees.transform(vectors.transform(_with_statistics(urls.where("decided is null"), labelled)))
     return urls.where("decided is not null").select(*result, F.col("decided").alias("verdict")).unionByName(
         rest.select(*result, F.when(F.col("prediction") == 1, "block").otherwise("allow").alias("verdict")))
