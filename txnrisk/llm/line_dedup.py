@@ -31,29 +31,32 @@ LEAST_LEFT = 0.1
 
 
 def _masked(line: Column) -> Column:
-    """The line with one blank between words and ``*`` for each word with a digit."""
+    """The line with one blank between words and ``*`` for each word with a digit.
+
+    Most lines are tidy and have no digits, so they are only searched, not rewritten.
+    """
+    changes = line.rlike(r"[0-9\t-\r]") | line.contains("  ") | line.startswith(" ") | line.endswith(" ")
     plain = F.trim(F.regexp_replace(line, r"\s+", " "))
-    return F.when(plain.rlike("[0-9]"), F.regexp_replace(plain, r"[^ 0-9]*+[0-9][^ ]*+", "*")).otherwise(plain)
+    return F.when(changes, F.regexp_replace(plain, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "*")).otherwise(line)
 
 
 def _words(line: Column) -> Column:
-    """Word count of a masked line."""
-    return F.length(line) - F.length(F.translate(line, " ", "")) + F.when(line == "", 0).otherwise(1)
+    """Word count of a masked line that has words."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every distinct long enough line of each document: ``id``, ``text_key``, ``leaf``, ``line`` hash, ``masked``."""
     lines = docs.select("id", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw"))
+    lines = lines.where(F.col("raw").rlike(rf"\A\s*+(?:\S++\s++){{{MIN_WORDS - 1}}}\S"))
     lines = lines.select("id", "text_key", _masked(F.col("raw")).alias("masked"))
-    lines = lines.withColumn("words", _words(F.col("masked"))).where(F.col("words") >= MIN_WORDS)
-    return lines.select("id", "text_key", F.xxhash64("words", F.substring_index("masked", " ", LEADING_WORDS)).alias("leaf"),
+    return lines.select("id", "text_key", F.xxhash64(_words(F.col("masked")), F.substring_index("masked", " ", LEADING_WORDS)).alias("leaf"),
                         F.xxhash64("masked").alias("line"), "masked")
 
 
-def recurring_lines(docs: DataFrame) -> DataFrame:
-    """Hashes (``line``) of the lines of ``id``, ``text`` rows whose template recurs."""
-    lines = _lines(docs)
-    counted = checkpoint(lines.groupBy("leaf", "line").agg(F.count("*").alias("n")))
+def recurring_lines(lines: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Hashes (``line``) of the lines whose template recurs; ``hashes`` is a stored copy of ``lines`` without their text."""
+    counted = checkpoint(hashes.groupBy("leaf", "line").agg(F.count("*").alias("n")))
     leaves = counted.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"),
                                          F.max(F.struct("n", "line")).alias("top")).where(
         (F.col("total") >= MIN_DOCUMENTS) & (F.col("kinds") > 1)).select("leaf", F.col("top.line").alias("template"))
@@ -72,8 +75,10 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 def drop_recurring_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``row`` (the columns of ``docs``), its new ``text``, ``n_lines`` and ``n_dropped``."""
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    recurring = checkpoint(recurring_lines(narrow))
-    found = _lines(narrow).select("id", "text_key", "line").join(recurring, "line").groupBy("id", "text_key").agg(
+    lines = _lines(narrow)
+    hashes = checkpoint(lines.drop("masked"))
+    recurring = checkpoint(recurring_lines(lines, hashes))
+    found = hashes.select("id", "text_key", "line").join(recurring, "line").groupBy("id", "text_key").agg(
         F.collect_set("line").alias("found"))
     rows = docs.select(F.struct("*").alias("row"))
     joined = rows.join(found, F.col(f"row.{id_col}").eqNullSafe(F.col("id")) & (F.xxhash64(f"row.{text_col}") == F.col("text_key")), "left")
