@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.text import chunks, flat, fold_ascii, mix
+from txnrisk.llm.text import checkpoint, chunks, flat, fold_ascii
 
 SIZES = (5, 6, 7)
 SLOTS = 1 << 20
@@ -31,6 +31,10 @@ SLOTS = 1 << 20
 CERTAIN = 3.0
 MAX_FEATURES = 20_000
 MAX_TRAINING_ROWS = 20_000
+#: Tasks over the training rows, however many partitions the documents have; each returns a table of counts.
+TRAINING_TASKS = 16
+#: Features of training rows that the regression handles at once.
+BLOCK = 1 << 20
 PENALTY = 1e-3
 
 
@@ -64,6 +68,7 @@ def features(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.nda
 
 def fit(labelled: DataFrame) -> Model:
     """Train on ``text`` and ``toxic`` (0 or 1) of a bounded number of rows."""
+    labelled = checkpoint(labelled.repartition(TRAINING_TASKS))
 
     def count(batches):
         total = np.zeros((2, SLOTS), dtype=np.int32)
@@ -112,30 +117,49 @@ def fit(labelled: DataFrame) -> Model:
 
     table = labelled.mapInArrow(vectors, "toxic int, features array<int>").toArrow().combine_chunks()
     lists = table.column("features").combine_chunks()
-    owner = np.repeat(np.arange(len(lists)), np.diff(np.asarray(lists.offsets)))
-    weights, constant = _regress(owner, np.asarray(lists.flatten()), ratio, np.asarray(table.column("toxic")).astype(float))
+    weights, constant = _regress(np.asarray(lists.offsets), np.asarray(lists.values), ratio, np.asarray(table.column("toxic")).astype(float))
     return Model(slots, weights * ratio, constant)
 
 
-def _regress(row, column, scale, y, rounds: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression with a quadratic penalty on sparse rows, by accelerated gradient steps."""
+def _regress(first, column, scale, y, rounds: int = 300) -> tuple[np.ndarray, float]:
+    """Logistic regression with a quadratic penalty on sparse rows, by accelerated gradient steps.
+
+    Row ``i`` has the features ``column[first[i]:first[i + 1]]``, each with its ``scale`` as value.
+    """
     n, m = len(y), len(scale)
     weights, constant = np.zeros(m), 0.0
-    value = scale[column]
+    edges = np.unique(np.append(np.searchsorted(first, np.arange(first[0], first[-1], BLOCK)), n))
+    blocks = list(zip(np.append(0, edges[:-1]), edges))
+
+    def by_row(weights):
+        """Sum of value times weight over the features of each row."""
+        out, scaled = np.zeros(n), scale * weights
+        for lo, hi in blocks:
+            total = np.append(0.0, np.cumsum(scaled[column[first[lo]:first[hi]]]))
+            out[lo:hi] = np.diff(total[first[lo:hi + 1] - first[lo]])
+        return out
+
+    def by_feature(rows):
+        """Sum of value times the row's number over the rows of each feature."""
+        out = np.zeros(m)
+        for lo, hi in blocks:
+            out += np.bincount(column[first[lo]:first[hi]], np.repeat(rows[lo:hi], np.diff(first[lo:hi + 1])), m)
+        return scale * out
+
     # both kinds of rows count alike in total
     share = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     # the largest curvature is at most a quarter of the largest eigenvalue, found by power iteration
     v = np.ones(m) / max(np.sqrt(m), 1)
     top = 1.0
     for _ in range(20):
-        v = np.bincount(column, value * (share * np.bincount(row, value * v[column], n))[row], m)
+        v = by_feature(share * by_row(v))
         top = max(float(np.linalg.norm(v)), 1e-12)
         v /= top
     step, step_constant = 1 / (0.5 * top / n + PENALTY), 2.0
     ahead, ahead_constant, t = weights, constant, 1.0
     for _ in range(rounds):
-        off = share * (1 / (1 + np.exp(-(np.bincount(row, value * ahead[column], n) + ahead_constant))) - y)
-        gradient = np.bincount(column, value * off[row], m) / n + PENALTY * ahead
+        off = share * (1 / (1 + np.exp(-(by_row(ahead) + ahead_constant))) - y)
+        gradient = by_feature(off) / n + PENALTY * ahead
         new, new_constant = ahead - step * gradient, ahead_constant - step_constant * float(off.mean())
         later = (1 + np.sqrt(1 + 4 * t * t)) / 2
         ahead = new + (t - 1) / later * (new - weights)
