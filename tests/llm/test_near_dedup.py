@@ -68,6 +68,27 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sizes[1] > 30 and sum(n for size, n in sizes.items() if size > 1) >= 12
 
 
+def test_copies_among_many_texts_with_a_shared_passage(spark):
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(3700)]
+    own = [[f"w{rng.randrange(10**6)}" for _ in range(60)] for _ in range(400)]
+    own += [words[:18] + [f"w{rng.randrange(10**6)}" for _ in range(42)] for words in own[:40]]
+    texts = [" ".join(passage + words) for words in own]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shingle, level, owner = nd._weighted(pa.array(texts), nd._rarity(frame))
+    names, column = np.unique(shingle, return_inverse=True)
+    weights = np.zeros((len(texts), len(names)), dtype=np.float32)
+    weights[owner, column] = np.exp((level + nd._LOWEST) / nd.STEPS)
+    total = weights.sum(axis=1)
+    want = set()
+    for i in range(len(texts)):
+        both = np.minimum(weights[i], weights[:i]).sum(axis=1)
+        want |= {(int(j), i) for j in np.flatnonzero(both >= nd.SIMILARITY * (total[i] + total[:i] - both))}
+    assert want == {(i, 400 + i) for i in range(40)}
+    got = classes((r.id, bytes(r.group)) for r in nd.near_duplicate_groups(frame).collect())
+    assert {tuple(x) for x in got if len(x) > 1} == want
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame(

@@ -15,6 +15,8 @@ similarity of their sets (sum of smaller weights over sum of larger ones) is at
    Where a bucket still holds several components, compare all its unconnected texts if
    they are few. In a large bucket compare them with another leader, and again as long as that
    connects any. So a group of n copies costs a multiple of n comparisons, not n squared.
+4. Components that large buckets still hold apart can only be linked by two texts that
+   share one of their rarest shingles. Compare all texts of such components that share a bucket.
 
 Texts that are equal are one text throughout; null and empty texts, and texts without
 words, are each equal to their like only. Documents without an id form groups as others do.
@@ -99,8 +101,8 @@ def _samples(column: pa.Array, rarity: np.ndarray) -> np.ndarray:
     return out
 
 
-def _rarity(docs: DataFrame) -> np.ndarray:
-    """ln of the inverse document frequency for every slot, over all documents."""
+def _frequencies(docs: DataFrame) -> np.ndarray:
+    """In how many documents the shingles of each slot occur, and last the number of documents; empty if there are none."""
 
     def count(batches):
         total = np.zeros(FREQUENCY_SLOTS, dtype=np.int32)
@@ -128,9 +130,14 @@ def _rarity(docs: DataFrame) -> np.ndarray:
         add, "part int, counts array<bigint>")
     parts = sums.toArrow().to_pydict()
     order = np.argsort(parts["part"])
-    if not len(order):
+    return np.concatenate([parts["counts"][i] for i in order]) if len(order) else np.zeros(0, np.int64)
+
+
+def _rarity(docs: DataFrame) -> np.ndarray:
+    """ln of the inverse document frequency for every slot, over all documents."""
+    total = _frequencies(docs)
+    if not len(total):
         return np.zeros(FREQUENCY_SLOTS, dtype=np.float32)
-    total = np.concatenate([parts["counts"][i] for i in order])
     share = np.maximum(total[:-1] / total[-1], RAREST)
     return np.log(np.log1p(1 / share)).astype(np.float32)
 
@@ -180,6 +187,14 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
 
     # Buckets in which unconnected texts are left: all pairs of a small one, and in each turn one
     # more leader of a large one, until a turn connects nothing.
+    samples = texts.select("text_key", "samples")
+
+    def agreeing(pairs: DataFrame) -> DataFrame:
+        known = pairs.distinct().join(samples.select(F.col("text_key").alias("a"), F.col("samples").alias("x")), "a").join(
+            samples.select(F.col("text_key").alias("b"), F.col("samples").alias("y")), "b")
+        same = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda equal: equal))
+        return known.where(same >= LEAST_AGREEING).select("a", "b")
+
     turn, new = 0, True
     while new:
         turn += 1
@@ -197,20 +212,71 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
             small = left.where(F.col("n") <= ALL_PAIRS)
             led = led.unionByName(small.alias("l").join(small.alias("r"), "bucket").where("l.component < r.component").select(
                 F.greatest("l.text_key", "r.text_key").alias("a"), F.least("l.text_key", "r.text_key").alias("b")))
-        samples = texts.select("text_key", "samples")
-        known = led.distinct().join(samples.select(F.col("text_key").alias("a"), F.col("samples").alias("x")), "a").join(
-            samples.select(F.col("text_key").alias("b"), F.col("samples").alias("y")), "b")
-        agreeing = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
-        more = checkpoint(similar_pairs(found, known.where(agreeing >= LEAST_AGREEING).select("a", "b"), rarity))
+        more = checkpoint(similar_pairs(found, agreeing(led), rarity))
         new = not more.isEmpty()
         if new:
             links = links.unionByName(more)
             groups = connected_components(links)
+
+    large = left.where(F.col("n") > ALL_PAIRS).select("text_key", "component", "bucket")
+    if not large.isEmpty():
+        more = checkpoint(similar_pairs(found, agreeing(pairs_apart(found, large, rarity)), rarity))
+        groups = connected_components(links.unionByName(more))
     ids = drawn.select("id", "text_key")
     return ids.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
         "id", "text_key", F.coalesce("component", "text_key").alias("group"))
 
 
+def _rarest(column: pa.Array, rarity: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles that a text must share one of with any similar text, their texts, and which count for the lighter text.
+
+    In order of frequency, what follows them weighs too little to make two texts similar. Similar texts share at least
+    ``SIMILARITY`` of the heavier one's weight, and ``2 * SIMILARITY / (1 + SIMILARITY)`` of the lighter one's.
+    """
+    shingle, level, owner = _weighted(column, rarity)
+    order = np.lexsort((shingle, frequency[shingle & np.uint64(FREQUENCY_SLOTS - 1)], owner))
+    shingle, weight, owner = shingle[order], np.exp((level[order] + _LOWEST) / STEPS), owner[order]
+    total = np.bincount(owner, weight, len(column))
+    before = np.cumsum(weight) - weight
+    before -= (np.cumsum(total) - total)[owner]
+    share = before / total[owner] - 1e-6  # for rounding
+    needed = share <= 1 - SIMILARITY
+    return shingle[needed], owner[needed], share[needed] <= 1 - 2 * SIMILARITY / (1 + SIMILARITY)
+
+
+def pairs_apart(texts: DataFrame, members: DataFrame, rarity) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts that share a bucket, from different components that share one of their rarest shingles.
+
+    ``members`` has the ``text_key``, ``component`` and ``bucket`` of the texts. No similar pair is left out.
+    """
+    placed = checkpoint(texts.join(members.select("text_key", "component").distinct(), "text_key").select("component", "text"))
+    frequency = texts.sparkSession.sparkContext.broadcast(_frequencies(placed))
+
+    def rarest(batches):
+        for batch in batches:
+            for lo, hi in chunks(batch.column("text")):
+                part = batch.slice(lo, hi - lo)
+                shingle, owner, lighter = _rarest(part.column("text"), rarity.value, frequency.value)
+                yield pa.RecordBatch.from_arrays([part.column("component").take(pa.array(owner)), pa.array(shingle.view(np.int64)), pa.array(lighter)],
+                                                 ["component", "shingle", "lighter"])
+
+    rare = placed.mapInArrow(rarest, "component binary, shingle bigint, lighter boolean").groupBy("shingle", "component").agg(
+        F.max("lighter").alias("lighter"))
+    rare = checkpoint(rare)
+    shared = rare.groupBy("shingle").agg(F.count("*").alias("n"), F.max("lighter").alias("any")).where("n > 1 and any").select("shingle")
+    rare = rare.join(shared, "shingle")
+    size = members.groupBy("component").agg(F.count("*").alias("size"))
+    both = rare.where("lighter").select("shingle", F.col("component").alias("c")).join(rare.select("shingle", F.col("component").alias("d")), "shingle")
+    both = both.where("c <> d").select(F.least("c", "d").alias("c"), F.greatest("c", "d").alias("d")).distinct()
+    both = both.join(size.select(F.col("component").alias("c"), F.col("size").alias("m")), "c").join(
+        size.select(F.col("component").alias("d"), F.col("size").alias("n")), "d")
+    # the smaller component first, so that a large one is only read where the two meet
+    both = both.select(F.when(F.col("m") <= F.col("n"), F.col("c")).otherwise(F.col("d")).alias("component"),
+                       F.when(F.col("m") <= F.col("n"), F.col("d")).otherwise(F.col("c")).alias("other"))
+    one = both.join(members, "component").select("bucket", F.col("other").alias("component"), F.col("text_key").alias("x"))
+    return one.join(members, ["bucket", "component"]).select(F.greatest("x", "text_key").alias("a"), F.least("x", "text_key").alias("b")).distinct()
+
+
 def similar_pairs(texts: DataFrame, pairs: DataFrame, rarity) -> DataFrame:
     """Those of the text pairs ``a``, ``b`` whose weighted Jaccard similarity reaches ``SIMILARITY``."""
 
