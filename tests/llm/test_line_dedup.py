@@ -31,3 +31,20 @@ def test_recurring_templates_go_and_the_rest_stays(spark):
     got = cleaned_documents(frame)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
     assert cleaned_documents(frame.limit(0)).count() == 0
+
+
+def test_edited_copies_stay_whole_and_short_boilerplate_goes(spark):
+    rng = random.Random(2)
+    own = lambda n: " ".join(f"w{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}" for _ in range(n))
+    base = [own(30) for _ in range(16)]
+    notice = "\n".join(own(20) for _ in range(3))
+    copies = []
+    for i in range(8):
+        lines = list(base)
+        for at in (i, i + 8):
+            lines[at] = f"changed{chr(97 + i)} {lines[at]}"
+        copies.append((i, "\n".join(lines)))
+    pages = [(i, own(60)) for i in range(10, 40)]
+    docs = copies + [(i, f"{text}\n{notice}") for i, text in pages] + [(50, f"{notice}\nBye now")]
+    got = cleaned_documents(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == dict(copies + pages + [(50, "Bye now")])

@@ -7,8 +7,7 @@ so whatever differs between the lines is a variable field too. A template recurs
 lines of at least ``MIN_DOCUMENTS`` documents match it. A line that itself occurs in so
 many documents recurs whatever its leaf's template.
 
-A document that would keep less than a tenth of its words is a copy of another document,
-not one that carries boilerplate. It stays whole; finding copies is another job.
+Near duplicates count as one document, so that copies don't make their own text recur.
 
 Lines of fewer than ``MIN_WORDS`` words stay. Null and empty texts stay as they are, repeated
 rows get the same text, and the order of the lines left is kept.
@@ -19,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.near_dedup import near_duplicate_groups, text_key
 from txnrisk.llm.text import checkpoint
 
 MIN_DOCUMENTS = 5
@@ -26,8 +26,6 @@ MIN_WORDS = 4
 LEADING_WORDS = 3
 #: Share of a line's words that agree with the template's.
 AGREEING = 0.7
-#: A document keeps at least this share of its words, or all.
-LEAST_LEFT = 0.1
 
 
 def _masked(line: Column) -> Column:
@@ -45,29 +43,43 @@ def _words(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
+def _key(text: Column) -> Column:
+    return F.xxhash64(text_key(text))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Every distinct long enough line of each document: ``id``, ``text_key``, ``leaf``, ``line`` hash, ``masked``."""
-    lines = docs.select("id", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw"))
+    keyed = docs.select("id", _key(F.col("text")).alias("text_key"), "text")
+    lines = keyed.select("id", "text_key", F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw"))
     lines = lines.where(F.col("raw").rlike(rf"\A\s*+(?:\S++\s++){{{MIN_WORDS - 1}}}\S"))
     lines = lines.select("id", "text_key", _masked(F.col("raw")).alias("masked"))
     return lines.select("id", "text_key", F.xxhash64(_words(F.col("masked")), F.substring_index("masked", " ", LEADING_WORDS)).alias("leaf"),
                         F.xxhash64("masked").alias("line"), "masked")
 
 
-def recurring_lines(lines: DataFrame, hashes: DataFrame) -> DataFrame:
-    """Hashes (``line``) of the lines whose template recurs; ``hashes`` is a stored copy of ``lines`` without their text."""
-    counted = checkpoint(hashes.groupBy("leaf", "line").agg(F.count("*").alias("n")))
+def _by_family(hashes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every distinct ``leaf`` and ``line`` of each ``family`` of near duplicates."""
+    groups = near_duplicate_groups(docs, id_col="id")
+    family = groups.select(F.xxhash64("text_key").alias("text_key"), F.xxhash64("group").alias("family")).where("text_key <> family").distinct()
+    lines = hashes.select("text_key", "leaf", "line").distinct().join(family, "text_key", "left")
+    return lines.select(F.coalesce("family", "text_key").alias("family"), "leaf", "line").distinct()
+
+
+def recurring_lines(lines: DataFrame, families: DataFrame) -> DataFrame:
+    """Hashes (``line``) of the lines whose template recurs; ``families`` has the stored hashes of each family's lines."""
+    counted = checkpoint(families.groupBy("leaf", "line").agg(F.count("*").alias("n")))
     leaves = counted.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"),
                                          F.max(F.struct("n", "line")).alias("top")).where(
         (F.col("total") >= MIN_DOCUMENTS) & (F.col("kinds") > 1)).select("leaf", F.col("top.line").alias("template"))
     # one text of each line in a leaf that may hold a template
     varied = checkpoint(lines.select("leaf", "line", "masked").join(leaves, "leaf").groupBy("leaf", "line", "template").agg(
-        F.count("*").alias("n"), F.min("masked").alias("masked")))
+        F.min("masked").alias("masked")))
     template = varied.where("line = template").select("leaf", F.col("masked").alias("model"))
-    pair = varied.join(template, "leaf").select("leaf", "line", "n", F.split("masked", " ").alias("a"), F.split("model", " ").alias("b"))
+    pair = varied.join(template, "leaf").select("leaf", "line", F.split("masked", " ").alias("a"), F.split("model", " ").alias("b"))
     same = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x == y), lambda equal: equal))
-    alike = pair.where(same >= AGREEING * F.size("a")).select("leaf", "line", "n")
-    general = alike.groupBy("leaf").agg(F.sum("n").alias("total")).where(F.col("total") >= MIN_DOCUMENTS)
+    alike = checkpoint(pair.where(same >= AGREEING * F.size("a")).select("leaf", "line"))
+    general = families.join(alike, ["leaf", "line"]).select("leaf", "family").distinct().groupBy("leaf").agg(
+        F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
     often = counted.where(F.col("n") >= MIN_DOCUMENTS).select("line")
     return alike.join(general, "leaf", "left_semi").select("line").unionByName(often).distinct()
 
@@ -77,20 +89,19 @@ def drop_recurring_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = _lines(narrow)
     hashes = checkpoint(lines.drop("masked"))
-    recurring = checkpoint(recurring_lines(lines, hashes))
+    recurring = checkpoint(recurring_lines(lines, checkpoint(_by_family(hashes, narrow))))
     found = hashes.select("id", "text_key", "line").join(recurring, "line").groupBy("id", "text_key").agg(
         F.collect_set("line").alias("found"))
     rows = docs.select(F.struct("*").alias("row"))
-    joined = rows.join(found, F.col(f"row.{id_col}").eqNullSafe(F.col("id")) & (F.xxhash64(f"row.{text_col}") == F.col("text_key")), "left")
+    joined = rows.join(found, F.col(f"row.{id_col}").eqNullSafe(F.col("id")) & (_key(F.col(f"row.{text_col}")) == F.col("text_key")), "left")
     text = F.col(f"row.{text_col}")
     left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("found", F.xxhash64(_masked(line))))
     joined = joined.select("row", F.when(F.col("found").isNotNull(), left).alias("left"))
-    kept = F.array_join("left", "\n")
-    enough = F.col("left").isNotNull() & (F.length(kept) >= LEAST_LEFT * F.length(text))
-    n_lines = F.coalesce(F.size(F.split(text, "\n")), F.lit(0))
-    joined = joined.select("row", "left", kept.alias("kept"), enough.alias("changed"), F.when(text.isNull(), 0).otherwise(n_lines).alias("n_lines"))
-    return joined.select("row", F.when(F.col("changed"), F.col("kept")).otherwise(text).alias("text"), "n_lines",
-                         F.when(F.col("changed"), F.col("n_lines") - F.size("left")).otherwise(0).alias("n_dropped"))
+    n_lines = F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n")))
+    joined = joined.select("row", "left", n_lines.alias("n_lines"))
+    changed = F.col("left").isNotNull()
+    return joined.select("row", F.when(changed, F.array_join("left", "\n")).otherwise(text).alias("text"), "n_lines",
+                         F.when(changed, F.col("n_lines") - F.size("left")).otherwise(0).alias("n_dropped"))
 
 
 def cleaned_documents(docs: DataFrame) -> DataFrame:

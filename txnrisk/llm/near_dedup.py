@@ -29,7 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.components import connected_components
@@ -142,15 +142,18 @@ def _rarity(docs: DataFrame) -> np.ndarray:
     return np.log(np.log1p(1 / share)).astype(np.float32)
 
 
+def text_key(text: Column) -> Column:
+    """128-bit hash of a text; the first byte keeps a missing text apart from any other."""
+    return F.unhex(F.md5(F.coalesce(F.concat(F.lit("="), text), F.lit(""))))
+
+
 def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``text_key`` and ``group`` of every document; equal groups are near duplicates.
 
     ``text_key`` is a 128-bit hash of the text; ``group`` is the key of one of the group's texts.
     """
     spark = docs.sparkSession
-    # the first byte keeps a missing text apart from any other
-    key = F.unhex(F.md5(F.coalesce(F.concat(F.lit("="), F.col(text_col)), F.lit(""))))
-    rows = docs.select(F.col(id_col).alias("id"), key.alias("text_key"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
     rarity = spark.sparkContext.broadcast(_rarity(rows))  # a table of fixed size
 
     def sample(batches):
@@ -312,8 +315,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = checkpoint(near_duplicate_groups(docs))
     least = groups.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "text_key")).alias("kept"))
     kept = least.select("kept.id", "kept.text_key")
-    key = F.unhex(F.md5(F.coalesce(F.concat(F.lit("="), F.col("row.text")), F.lit(""))))
-    rows = docs.select(F.struct("*").alias("row")).withColumn("key", key)
+    rows = docs.select(F.struct("*").alias("row")).withColumn("key", text_key(F.col("row.text")))
     same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("text_key"))
     chosen = rows.join(kept, same).select("row", "key")
     repeated = groups.groupBy("id", "text_key").count().where("count > 1")
