@@ -6,16 +6,29 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.llm import decontaminate, fingerprint, language, language_model, line_dedup, near_dedup, packing, pii, toxicity, urls
+from txnrisk.llm import (
+    decontaminate,
+    embedding_dedup,
+    fingerprint,
+    language,
+    language_model,
+    line_dedup,
+    near_dedup,
+    packing,
+    pii,
+    token_alignment,
+    toxicity,
+    urls,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def vocabulary() -> str:
-    """Tokenizer file of the packing job, in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    """Tokenizer file, of the packing job unless named, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -66,3 +79,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model of the others."""
     return language_model.language_model_scores(_table(spark, root, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links and component of every embedding."""
+    return embedding_dedup.near_duplicates(_table(spark, root, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    return token_alignment.align(_table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
