@@ -30,7 +30,7 @@ def brute_force(ids, x, cosine=0.9):
     return {int(ids[i]): (int(close[i].sum()) - 1, place[i], place[i] == ids[i]) for i in range(len(ids))}
 
 
-@pytest.mark.parametrize("dims, spread", [(3, 0.2), (3, 1), (32, 0.5), (32, 0.05)])
+@pytest.mark.parametrize("dims, spread", [(3, 0.2), (3, 1), (32, 0.5), (32, 0.05), (64, 100)])
 def test_traversal_finds_all_pairs(dims, spread):
     rng = np.random.default_rng(dims)
     x = cover_tree.unit(clouds(rng, 12, 60, spread, dims))

@@ -188,6 +188,8 @@ def links(a: CoverTree, b: CoverTree, cosine: float) -> Links:
                 p, q = np.nonzero(dot >= least - 1e-12)
                 waiting.append(judge(left[p], right[q], dot[p, q]))
         i, j, size = i[~dense], j[~dense], size[~dense]
+        if not len(i):
+            continue
         cuts = np.searchsorted(np.cumsum(size), np.arange(0, size.sum(), BLOCK // 64), side="right")
         for lo, hi in zip(cuts, [*cuts[1:], len(i)], strict=True):
             if lo < hi:
