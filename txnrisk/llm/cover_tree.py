@@ -137,6 +137,33 @@ def _merge(labels: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
             labels = labels[labels]
 
 
+def _by_radius(t: CoverTree, node: int) -> list[np.ndarray]:
+    """Children of a node: those that are points, then the balls."""
+    children = np.arange(t.child[node], t.child[node] + t.children[node])
+    point = t.radius[children] == 0
+    return [c for c in (children[point], children[~point]) if len(c)]
+
+
+def _near(a: CoverTree, left: np.ndarray, b: CoverTree, right: np.ndarray, cosine: float, far: float):
+    """Blocks of node pairs that may hold links, with their centres' inner products.
+
+    Single precision finds them; the products of what it finds are in double precision.
+    """
+    x, y = a.vectors[a.centre[left]], b.vectors[b.centre[right]]
+    short_x, short_y = x.astype(np.float32), y.astype(np.float32)
+    reach = a.radius[left].max() + b.radius[right].max()
+    least = np.float32((cosine if reach == 0 else 1 - min(far + reach, 2) ** 2 / 2) - 1e-5)
+    step = max(1, BLOCK // len(right))
+    for start in range(0, len(left), step):
+        part = slice(start, start + step)
+        p, q = np.nonzero(short_x[part] @ short_y.T >= least)
+        if len(p) > BLOCK // 64:
+            dot = (x[part] @ y.T)[p, q]
+        else:
+            dot = np.einsum("ij,ij->i", x[part][p], y[q])
+        yield left[part][p], right[q], dot
+
+
 class Links(NamedTuple):
     """Of each point of both trees in turn: summed weight of the other tree's linked points, and a component label."""
 
@@ -178,15 +205,9 @@ def links(a: CoverTree, b: CoverTree, cosine: float) -> Links:
         size = a.children[i] * b.children[j]
         dense = size >= DENSE
         for x, y in zip(i[dense].tolist(), j[dense].tolist(), strict=True):
-            right = np.arange(b.child[y], b.child[y] + b.children[y])
-            step = max(1, BLOCK // len(right))
-            for start in range(a.child[x], a.child[x] + a.children[x], step):
-                left = np.arange(start, min(start + step, a.child[x] + a.children[x]))
-                dot = a.vectors[a.centre[left]] @ b.vectors[b.centre[right]].T
-                # only pairs that can link are looked at one by one
-                least = 1 - np.square(np.minimum(far + _SLACK + a.radius[left].max() + b.radius[right], 2)) / 2
-                p, q = np.nonzero(dot >= least - 1e-12)
-                waiting.append(judge(left[p], right[q], dot[p, q]))
+            for left in _by_radius(a, x):
+                for right in _by_radius(b, y):
+                    waiting += [judge(*found) for found in _near(a, left, b, right, cosine, far)]
         i, j, size = i[~dense], j[~dense], size[~dense]
         if not len(i):
             continue
