@@ -39,7 +39,7 @@ from txnrisk.llm.text import chunks
 #: Bytes of text whose pairs are counted together; a longer document is a chunk of its own.
 CHUNK_BYTES = 4 << 20
 #: Stretches remembered by each worker process, and bytes of text in them.
-KNOWN, KNOWN_BYTES = 250_000, 16 << 20
+KNOWN, KNOWN_BYTES = 600_000, 32 << 20
 _NEXT_WORD = re.compile(r"(?<=\S)(?= )")
 _ODD_SPACES = re.compile(r"\s |^ | $")
 
@@ -79,25 +79,34 @@ def group_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.n
     return number[to[:n] - n], number[to[n:] - n]
 
 
-class Stretch(NamedTuple):
-    """A stretch's alignment; ``pairs`` are A id * vocabulary size of B + B id, each with how often it is linked."""
-
-    n_a: int
-    n_b: int
-    groups: int
-    digest: str
-    pairs: np.ndarray
-    times: np.ndarray
-
-
 def _outer(group_a: np.ndarray, group_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of an A and a B token of the same group; groups ascend."""
+    """Positions of all pairs of an entry of A and one of B in the same group; groups ascend."""
     first = np.searchsorted(group_b, group_a)
     many = np.searchsorted(group_b, group_a, side="right") - first
     a = np.repeat(np.arange(len(group_a)), many)
     return a, np.arange(len(a)) - np.repeat(np.cumsum(many) - many, many) + first[a]
 
 
+class Known(NamedTuple):
+    """What is remembered of each stretch, by its number.
+
+    Its linked pairs are ``pairs[first:first + many]`` (A id * vocabulary size of B + B id), each linked so many
+    ``times``; a pair may come up again. A stretch that its tokens don't spell exactly has no tokens.
+    """
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    first: np.ndarray
+    many: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
+
+    @classmethod
+    def nothing(cls) -> Known:
+        return cls(*[np.zeros(0, np.int64)] * len(cls._fields))
+
+
 class Aligner:
     """Aligns texts under two vocabularies, remembering stretches."""
 
@@ -117,84 +126,79 @@ class Aligner:
                         for i, p in enumerate(map(b.id_to_piece, range(b.get_piece_size())))]
         self.size_b = len(self.bytes_b)
         self.length_a, self.length_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
-        self.known: dict[str, Stretch | None] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.digests: list[str] = []
+        self.known = Known.nothing()
         self.known_bytes = 0
 
     def learn(self, new: list[str]) -> None:
-        """Aligns stretches; one that its tokens don't spell exactly becomes None."""
+        """Aligns stretches and numbers them."""
         ids_a = [x.ids for x in self.encode_a([" " + s for s in new], add_special_tokens=False)]
         ids_b = self.encode_b(new, num_threads=1)
-        spelt = []
-        for s, a, b in zip(new, ids_a, ids_b, strict=True):
+        bytes_a, bytes_b = self.bytes_a, self.bytes_b
+        for k, s in enumerate(new):
             text = b" " + s.encode()
-            spelt.append(b"".join([self.bytes_a[i] for i in a]) == text == b"".join([self.bytes_b[i] for i in b]))
-            if not spelt[-1]:
-                self.known[s] = None
-        new, ids_a, ids_b = ([x for x, ok in zip(column, spelt, strict=True) if ok] for column in (new, ids_a, ids_b))
-        if not new:
-            return
-        first_a, first_b = (np.cumsum([0, *map(len, ids)]) for ids in (ids_a, ids_b))
-        a, b = np.concatenate(ids_a).astype(np.int64), np.concatenate(ids_b).astype(np.int64)
+            if not b"".join([bytes_a[i] for i in ids_a[k]]) == text == b"".join([bytes_b[i] for i in ids_b[k]]):
+                ids_a[k] = ids_b[k] = []
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(new)) for ids in (ids_a, ids_b))
+        a, b = (np.array([i for x in ids for i in x], np.int64) for ids in (ids_a, ids_b))
         group_a, group_b = group_ends(np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]))
 
-        # a token's separator depends on what follows it in its group
-        text_a = [f"{i}{sep}" for i, sep in zip(a.tolist(), np.where(np.diff(group_a, append=-1) == 0, ",", "|").tolist(), strict=True)]
-        text_b = [f"{i}{sep}" for i, sep in zip(b.tolist(), np.where(np.diff(group_b, append=-1) == 0, ",", ";").tolist(), strict=True)]
-        both = text_a + text_b
-        order = np.lexsort((np.repeat([0, 1], [len(a), len(b)]), np.concatenate([group_a, group_b])))
-        ordered = [both[i] for i in order.tolist()]
-
-        for k, s in enumerate(new):
-            x, y = slice(first_a[k], first_a[k + 1]), slice(first_b[k], first_b[k + 1])
-            ga, gb = group_a[x], group_b[y]
-            if len(ga) == 1 or len(gb) == 1:
-                pairs, times = np.unique(a[x] * self.size_b + b[y], return_counts=True)
-            else:
-                # equal ids of a group are paired once, with their counts multiplied
-                (ua, ca), (ub, cb) = (np.unique(np.stack([g, i]), axis=1, return_counts=True) for g, i in ((ga, a[x]), (gb, b[y])))
-                i, j = _outer(ua[0], ub[0])
-                pairs, at = np.unique(ua[1][i] * self.size_b + ub[1][j], return_inverse=True)
-                times = np.bincount(at, ca[i] * cb[j]).astype(np.int64)
-            digest = "".join(ordered[first_a[k] + first_b[k]: first_a[k + 1] + first_b[k + 1]])
-            self.known[s] = Stretch(len(ga), len(gb), int(gb[-1] - gb[0]) + 1, digest, pairs, times)
+        # what follows a token in its group decides on its separator
+        text = [f"{i}{c}" for i, c in zip(a.tolist(), np.where(np.diff(group_a, append=-1) == 0, ",", "|").tolist(), strict=True)]
+        text += [f"{i}{c}" for i, c in zip(b.tolist(), np.where(np.diff(group_b, append=-1) == 0, ",", ";").tolist(), strict=True)]
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        text = [text[i] for i in order.tolist()]
+        ends = np.cumsum(n_a + n_b)
+        self.digests += ["".join(text[lo:hi]) for lo, hi in zip((ends - n_a - n_b).tolist(), ends.tolist(), strict=True)]
+
+        # equal ids of a group are paired once, with their counts multiplied
+        (in_a, times_a), (in_b, times_b) = (np.unique(g << 32 | i, return_counts=True) for g, i in ((group_a, a), (group_b, b)))
+        i, j = _outer(in_a >> 32, in_b >> 32)
+        pairs = (in_a[i] & 0xFFFFFFFF) * self.size_b + (in_b[j] & 0xFFFFFFFF)
+        edges = np.concatenate([[0], np.cumsum(np.bincount(np.repeat(np.arange(len(new)), n_b), np.diff(group_b, prepend=-1), minlength=len(new)))]).astype(np.int64)
+        first = np.searchsorted(in_a[i] >> 32, edges)
+        more = Known(n_a, n_b, np.diff(edges), first[:-1] + len(self.known.pairs), np.diff(first), pairs, times_a[i] * times_b[j])
+        self.number |= zip(new, range(len(self.number), len(self.number) + len(new)), strict=True)
+        self.known = Known(*map(np.concatenate, zip(self.known, more, strict=True)))
 
     def align(self, texts: list[str | None]) -> dict[str, list | np.ndarray]:
         """Per text its counts and digest, and the linked pairs: ``pairs`` in order, ``docs`` that hold each, and per
         text, from ``first`` on, ``at`` which pair and how many ``times``."""
+        if len(self.number) > KNOWN or self.known_bytes > KNOWN_BYTES:
+            self.forget()
         parts = [stretches(t) if t else [] for t in texts]
-        new = list({s for p in parts for s in p if s not in self.known})
+        every = [s for p in parts for s in p]
+        new = [s for s in set(every) if s not in self.number]
         self.known_bytes += sum(map(len, new))
-        for lo in range(0, len(new), 10_000):
-            self.learn(new[lo: lo + 10_000])
-        found = [[self.known[s] for s in p] for p in parts]
-        found = [[] if None in f else f for f in found]
+        for lo in range(0, len(new), 20_000):
+            self.learn(new[lo: lo + 20_000])
+        known = self.known
+        used = np.fromiter(map(self.number.__getitem__, every), np.int64, len(every))
+        lengths = np.fromiter(map(len, parts), np.int64, len(texts))
+        owner = np.repeat(np.arange(len(texts)), lengths)
+        spelt = np.bincount(owner, known.n_a[used] == 0, minlength=len(texts)) == 0
+        used, owner, lengths = used[spelt[owner]], owner[spelt[owner]], lengths * spelt
+        digests, ends = [self.digests[i] for i in used.tolist()], np.cumsum(lengths)
         out: dict[str, list | np.ndarray] = {
-            "n_a": [sum(s.n_a for s in f) for f in found], "n_b": [sum(s.n_b for s in f) for f in found],
-            "n_groups": [sum(s.groups for s in f) for f in found],
-            "groups_sha256": [hashlib.sha256("".join([s.digest for s in f])[:-1].encode()).hexdigest() if f else "" for f in found]}
-
-        number: dict[int, int] = {}
-        used = np.array([number.setdefault(id(s), len(number)) for f in found for s in f], np.int64)
-        held = {id(s): s for f in found for s in f}
-        each = [held[i] for i in number]
-        owner = np.repeat(np.arange(len(texts)), list(map(len, found)))
-        seen, often = np.unique(owner * max(1, len(each)) + used, return_counts=True)
-        owner, used = seen // max(1, len(each)), seen % max(1, len(each))
-        sizes = np.array([len(s.pairs) for s in each], np.int64)
-        none = np.zeros(0, np.int64)
-        pairs, local = np.unique(np.concatenate([none, *(s.pairs for s in each)]), return_inverse=True)
-        times = np.concatenate([none, *(s.times for s in each)])
-        many = sizes[used]
-        at = np.arange(many.sum()) + np.repeat((np.cumsum(sizes) - sizes)[used] - (np.cumsum(many) - many), many)
-        key, which = np.unique(np.repeat(owner, many) * max(1, len(pairs)) + local[at], return_inverse=True)
-        total = np.bincount(which, times[at] * np.repeat(often, many), minlength=len(key)).astype(np.int64)
-        owner, at = key // max(1, len(pairs)), key % max(1, len(pairs))
-        out |= {"pairs": pairs, "docs": np.bincount(at, minlength=len(pairs)), "at": at, "times": total,
-                "first": np.searchsorted(owner, np.arange(len(texts) + 1))}
-        if len(self.known) > KNOWN or self.known_bytes > KNOWN_BYTES:
-            self.known.clear()
-            self.known_bytes = 0
-        return out
+            name: np.bincount(owner, n[used], minlength=len(texts)).astype(np.int64)
+            for name, n in (("n_a", known.n_a), ("n_b", known.n_b), ("n_groups", known.n_groups))}
+        out["groups_sha256"] = [hashlib.sha256("".join(digests[hi - n: hi])[:-1].encode()).hexdigest() if n else ""
+                                for hi, n in zip(ends.tolist(), lengths.tolist(), strict=True)]
+
+        seen, often = np.unique(owner << 32 | used, return_counts=True)
+        owner, used = seen >> 32, seen & 0xFFFFFFFF
+        many = known.many[used]
+        at = np.arange(many.sum()) + np.repeat(known.first[used] - (np.cumsum(many) - many), many)
+        pairs, local = np.unique(known.pairs[at], return_inverse=True)
+        key, which = np.unique(np.repeat(owner, many) << 32 | local, return_inverse=True)
+        total = np.bincount(which, known.times[at] * np.repeat(often, many), minlength=len(key)).astype(np.int64)
+        at = key & 0xFFFFFFFF
+        return out | {"pairs": pairs, "docs": np.bincount(at, minlength=len(pairs)), "at": at, "times": total,
+                      "first": np.searchsorted(key >> 32, np.arange(len(texts) + 1))}
 
 
 @lru_cache(1)
