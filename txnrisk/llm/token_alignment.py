@@ -39,7 +39,7 @@ from txnrisk.llm.text import chunks
 #: Bytes of text whose pairs are counted together; a longer document is a chunk of its own.
 CHUNK_BYTES = 4 << 20
 #: Stretches remembered by each worker process, and bytes of text in them.
-KNOWN, KNOWN_BYTES = 600_000, 32 << 20
+KNOWN, KNOWN_BYTES = 350_000, 16 << 20
 _NEXT_WORD = re.compile(r"(?<=\S)(?= )")
 _ODD_SPACES = re.compile(r"\s |^ | $")
 
