@@ -18,7 +18,7 @@ LEAST_RADIUS = 1 / 64
 #: Nodes of at most this many points have their points as children.
 FEW = 8
 #: Distances computed at once.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 #: Child pairs from which one matrix product per node pair is cheaper than gathering rows.
 DENSE = 1 << 11
 _SLACK = 1e-7
@@ -156,8 +156,8 @@ def _near(a: CoverTree, left: np.ndarray, b: CoverTree, right: np.ndarray, cosin
     step = max(1, BLOCK // len(right))
     for start in range(0, len(left), step):
         part = slice(start, start + step)
-        p, q = np.nonzero(short_x[part] @ short_y.T >= least)
-        if len(p) > BLOCK // 64:
+        p, q = np.divmod(np.flatnonzero(short_x[part] @ short_y.T >= least), len(right))
+        if len(p) > BLOCK // 16:
             dot = (x[part] @ y.T)[p, q]
         else:
             dot = np.einsum("ij,ij->i", x[part][p], y[q])
@@ -211,7 +211,7 @@ def links(a: CoverTree, b: CoverTree, cosine: float) -> Links:
         i, j, size = i[~dense], j[~dense], size[~dense]
         if not len(i):
             continue
-        cuts = np.searchsorted(np.cumsum(size), np.arange(0, size.sum(), BLOCK // 64), side="right")
+        cuts = np.searchsorted(np.cumsum(size), np.arange(0, size.sum(), BLOCK // 16), side="right")
         for lo, hi in zip(cuts, [*cuts[1:], len(i)], strict=True):
             if lo < hi:
                 pair, p, q = _products(a.children[i[lo:hi]], b.children[j[lo:hi]])
