@@ -5,10 +5,10 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from txnrisk import schemas
 from txnrisk.plans import queries as q
 from txnrisk.sources import ingest
 from txnrisk.sources.tables import Tables
+from txnrisk.sources.warehouse import Warehouse
 
 
 def test_load_is_idempotent(spark, data_dir, scratch):
@@ -17,19 +17,19 @@ def test_load_is_idempotent(spark, data_dir, scratch):
     for name in ("transactions_raw", "users", "cards", "devices", "system_decisions", "analyst_actions"):
         shutil.copy(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), root)
     t = Tables(spark, root)
-    fact, quarantine = os.path.join(root, "transactions"), os.path.join(scratch, "quarantine")
+    warehouse = Warehouse(spark, os.path.join(scratch, "warehouse"))
     derived = ingest.ingest_transactions(t.transactions_raw, t.users, t.cards, t.devices)
     n = derived.count()
-    ingest.load_transactions(t.transactions_raw, t.users, t.cards, t.devices, fact, quarantine)
+    ingest.load_transactions(t.transactions_raw, t.users, t.cards, t.devices, warehouse)
     # A rerun (or a restart after a failure) appends nothing.
-    ingest.load_transactions(t.transactions_raw, t.users, t.cards, t.devices, fact, quarantine)
-    stored = spark.read.schema(schemas.TRANSACTIONS).parquet(fact)
+    ingest.load_transactions(t.transactions_raw, t.users, t.cards, t.devices, warehouse)
+    stored = warehouse.read("transactions")
     assert stored.count() == n
     cols = derived.columns
     assert sorted(tuple(r) for r in stored.select(*cols).collect()) == sorted(
         tuple(r) for r in derived.collect())
-    rejected = spark.read.schema(ingest.QUARANTINE_SCHEMA).json(quarantine)
-    assert rejected.count() > 0
+    rejected = warehouse.read("quarantine")
+    assert rejected.count() > 0 and rejected.where(F.size("violations") == 0).count() == 0
     assert rejected.count() == rejected.select("ingest_seq").distinct().count()
     assert stored.where(F.col("event_date") == F.to_date("timestamp")).count() == n
     # What is delivered after the first load reaches the jobs too.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txnrisk import config
 from txnrisk.operators import model as mdl
+from txnrisk.sources.warehouse import Warehouse
 from txnrisk.sources.tables import read_table
 
 
@@ -71,9 +72,10 @@ def test_training_csv_and_model_table_round_trip(spark, data_dir, scratch):
     back = read_training_csv(spark, csv_path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, lh.collect()), key=str)
     table = mdl.LogisticModel.default().to_frame(spark)
-    path = os.path.join(scratch, "model")
-    mdl.save_model(table, path)
-    loaded = mdl.load_model(spark, path)
+    warehouse = Warehouse(spark, os.path.join(scratch, "model"))
+    mdl.save_model(table.withColumn("coefficient", F.lit(0.0)), warehouse)
+    mdl.save_model(table, warehouse)
+    loaded = mdl.load_model(warehouse)
     assert loaded == mdl.LogisticModel.default()
     enc = mdl.encode_features(lh)
     a = [r.ml_prob for r in mdl.predict_fraud(enc, loaded).orderBy("transaction_id", "amount").collect()]

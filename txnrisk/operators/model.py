@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk import config, schemas
 from txnrisk.functions.materialize import materialize
+from txnrisk.sources.warehouse import Warehouse
 
 
 # ---------------------------------------------------------------- encoding
@@ -84,13 +85,14 @@ class LogisticModel:
         return cls(rows["intercept"]["coefficient"], ordered)
 
 
-def save_model(model_table: DataFrame, path: str) -> None:
-    """Store the model table (coefficients, scaler and input order) as Parquet."""
-    model_table.coalesce(1).write.mode("overwrite").parquet(path)
+def save_model(model_table: DataFrame, warehouse: Warehouse) -> None:
+    """Store the model table (coefficients, scaler and input order) as the newest version."""
+    warehouse.commit(replace={"fraud_model": model_table.coalesce(1)})
 
 
-def load_model(spark: SparkSession, path: str) -> LogisticModel:
-    return LogisticModel.from_frame(spark.read.schema(schemas.MODEL_TABLE).parquet(path))
+def load_model(warehouse: Warehouse) -> LogisticModel:
+    """The newest stored model."""
+    return LogisticModel.from_frame(warehouse.read("fraud_model"))
 
 
 def fraud_probability(model: LogisticModel | None) -> Column:

@@ -4,6 +4,10 @@
 jobs derive the stored transactions (``ingest``), the current decision state
 and the feature and indicator tables from them as needed, so each job can be
 run on its own by a scheduler or from the command line.
+
+Jobs that keep tables up to date also take ``out``, the folder of the warehouse to write to
+(see ``sources.warehouse``), and can be run again on the same one. Without it they write
+to a new folder of this run.
 """
 
 from __future__ import annotations
@@ -21,9 +25,13 @@ from txnrisk.operators import scoring as sc
 from txnrisk.operators import state as st
 from txnrisk.operators import validate as val
 from txnrisk.functions.materialize import materialize
-from txnrisk.plans import build, reports
+from txnrisk.plans import analysis, build, reports, stored
+from txnrisk.plans.replay import replay
+from txnrisk.sources import sinks
 from txnrisk.sources.ingest import ingest_transactions as ingest
-from txnrisk.sources.tables import Tables
+from txnrisk.sources.ingest import load_transactions
+from txnrisk.sources.tables import Tables, stream_table
+from txnrisk.sources.warehouse import Warehouse
 
 
 # ---------------------------------------------------------------- shared
@@ -72,18 +80,28 @@ def _tables(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
     return t, stored_transactions(t)
 
 
+def _warehouse(spark: SparkSession, out: str | None) -> Warehouse:
+    return Warehouse(spark, out or sinks.scratch_path(spark, "warehouse"))
+
+
 # ---------------------------------------------------------------- ingest and checks
 
-def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return _tables(spark, root)[1]
+def ingest_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add what was delivered since the last run to ``transactions``; rejects go to ``quarantine``."""
+    t, w = Tables(spark, root), _warehouse(spark, out)
+    load_transactions(t.transactions_raw, t.users, t.cards, t.devices, w)
+    return w.read("transactions")
 
 
-def check_transaction_domains(spark: SparkSession, root: str) -> DataFrame:
-    return val.check_transaction_domains(Tables(spark, root).transactions_raw)
+def check_transaction_domains(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Deliveries that break a value rule, kept in ``rejected_transactions``."""
+    bad = val.check_transaction_domains(Tables(spark, root).transactions_raw)
+    return stored.add_new(_warehouse(spark, out), "rejected_transactions", bad, ["ingest_seq"])
 
 
-def check_user_domains(spark: SparkSession, root: str) -> DataFrame:
-    return val.check_user_domains(Tables(spark, root).users)
+def check_user_domains(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Users that break a value rule, kept in ``rejected_users``."""
+    return stored.add_new(_warehouse(spark, out), "rejected_users", val.check_user_domains(Tables(spark, root).users), ["user_id"])
 
 
 def check_audit_log_domains(spark: SparkSession, root: str) -> DataFrame:
@@ -210,14 +228,16 @@ def skeleton_fallback(spark: SparkSession, root: str) -> DataFrame:
     return build.skeletons_of(h)
 
 
-def build_transaction_features(spark: SparkSession, root: str) -> DataFrame:
+def build_transaction_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add the features of new transactions to ``transaction_features``."""
     t, d = _tables(spark, root)
-    return build.features_of(base_with_labels(t, d))
+    return stored.add_new(_warehouse(spark, out), "transaction_features", build.features_of(base_with_labels(t, d)), ["transaction_id"])
 
 
-def build_transaction_iocs(spark: SparkSession, root: str) -> DataFrame:
+def build_transaction_iocs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add the indicator flags of new transactions to ``transaction_ioc``."""
     t, d = _tables(spark, root)
-    return ioc_table(t, d)
+    return stored.add_new(_warehouse(spark, out), "transaction_ioc", ioc_table(t, d), ["transaction_id"])
 
 
 # ---------------------------------------------------------------- scoring
@@ -263,18 +283,52 @@ def system_action(spark: SparkSession, root: str) -> DataFrame:
         "transaction_id", "risk_level", sc.system_action_col(F.col("risk_level")).alias("system_action"))
 
 
-def score_transactions(spark: SparkSession, root: str) -> DataFrame:
+def scores(t: Tables, d: DataFrame, model: mdl.LogisticModel) -> DataFrame:
+    return sc.score_records(_scoring_inputs(t, d), model)
+
+
+def score_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Score every scorable transaction into ``score_records``."""
     t, d = _tables(spark, root)
-    return sc.score_records(_scoring_inputs(t, d), mdl.LogisticModel.default())
+    return stored.replace(_warehouse(spark, out), "score_records", scores(t, d, mdl.LogisticModel.default()))
 
 
-def replay_decisions(spark: SparkSession, root: str) -> DataFrame:
-    from txnrisk.plans.replay import replay
+def score_with_trained_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train the fraud model, store it in ``fraud_model``, and score with the model read back from there."""
     t, d = _tables(spark, root)
+    w = _warehouse(spark, out)
+    mdl.save_model(mdl.train_fraud_model(t.labelled_history), w)
+    return stored.replace(w, "score_records", scores(t, d, mdl.load_model(w)))
+
+
+def replayed(t: Tables, d: DataFrame) -> DataFrame:
     return replay(d, t.users, t.otp_logs, t.audit_logs, t.ref_malicious_urls,
                   t.ref_high_risk_ips, t.ref_disposable_domains, mdl.LogisticModel.default())
 
 
+def replay_decisions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay the history to decisions into ``replayed_decisions``."""
+    t, d = _tables(spark, root)
+    return stored.replace(_warehouse(spark, out), "replayed_decisions", replayed(t, d))
+
+
+def compare_with_live_scorer(spark: SparkSession, root: str) -> DataFrame:
+    """Bands of the live scorer against those of the batch scorer, before it takes over."""
+    t, d = _tables(spark, root)
+    return analysis.compare_bands(d, decision_state(t), scores(t, d, mdl.LogisticModel.default()))
+
+
+def threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    """What every possible cut-off on the final score would stop."""
+    return analysis.threshold_curve(decision_state(Tables(spark, root)))
+
+
+def indicator_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    """How analysts judged each indicator, and how many decisions hang on it."""
+    t = Tables(spark, root)
+    return analysis.indicator_effectiveness(t.system_decisions, decision_state(t))
+
+
 def risk_band_counts_rules_only(spark: SparkSession, root: str) -> DataFrame:
     """Bands from the network and travel indicators alone, with no model."""
     t, d = _tables(spark, root)
@@ -287,44 +341,62 @@ def risk_band_counts_rules_only(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- state and ledger
 
-def current_decision_state(spark: SparkSession, root: str) -> DataFrame:
-    return decision_state(Tables(spark, root))
+def current_decision_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring ``transaction_state`` and its log ``state_changes`` up to all writes and reviews."""
+    t = Tables(spark, root)
+    return stored.refresh_state(_warehouse(spark, out), t.system_decisions, t.analyst_actions)
 
 
-def upsert_state(spark: SparkSession, root: str) -> DataFrame:
-    return st.upsert_state(Tables(spark, root).system_decisions)
+def upsert_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upsert the scorer's writes into ``transaction_state`` and log them in ``state_changes``."""
+    return stored.upsert_state(_warehouse(spark, out), Tables(spark, root).system_decisions)
 
 
-def apply_analyst_actions(spark: SparkSession, root: str) -> DataFrame:
+def apply_analyst_actions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the reviews to ``transaction_state`` and ``state_changes``; return the refused ones."""
     t = Tables(spark, root)
+    stored.refresh_state(_warehouse(spark, out), t.system_decisions, t.analyst_actions)
     _, refused = st.review_outcome(t.system_decisions, t.analyst_actions)
     return refused.select("action_seq", "transaction_id", "analyst_action", "reason")
 
 
-def state_change_log(spark: SparkSession, root: str) -> DataFrame:
+def state_change_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add new state changes to ``state_changes``."""
     t = Tables(spark, root)
-    return st.state_change_log(t.system_decisions, t.analyst_actions)
+    log = st.state_change_log(t.system_decisions, t.analyst_actions)
+    return stored.add_new(_warehouse(spark, out), "state_changes", log, stored.CHANGE_KEYS)
 
 
-def sync_fraud_labels(spark: SparkSession, root: str) -> DataFrame:
+def sync_fraud_labels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring ``fraud_labels``, and the label column of ``transaction_features`` if stored, up to the decisions."""
     t, d = _tables(spark, root)
-    return st.sync_fraud_labels(d, decision_state(t))
+    return stored.sync_fraud_labels(_warehouse(spark, out), d, decision_state(t))
+
+
+def _debits(t: Tables, d: DataFrame) -> DataFrame:
+    return st.ledger_debits(st.change_versions(t.system_decisions, t.analyst_actions), d)
 
 
 def ledger_debits(spark: SparkSession, root: str) -> DataFrame:
+    return _debits(*_tables(spark, root))
+
+
+def apply_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Take debits not yet in ``ledger`` off ``balances``."""
     t, d = _tables(spark, root)
-    return st.ledger_debits(st.change_versions(t.system_decisions, t.analyst_actions), d)
+    return stored.debit_once(_warehouse(spark, out), t.users, _debits(t, d), stored.CHANGE_KEYS, "ledger", "balances")
 
 
-def apply_ledger(spark: SparkSession, root: str) -> DataFrame:
+def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions charged more or less than the current decision calls for."""
     t, d = _tables(spark, root)
-    debits = st.ledger_debits(st.change_versions(t.system_decisions, t.analyst_actions), d)
-    return st.apply_ledger(t.users, debits)
+    return analysis.ledger_reconciliation(d, decision_state(t), _debits(t, d))
 
 
-def settle_transactions(spark: SparkSession, root: str) -> DataFrame:
+def settle_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Settle all transactions into ``settlements`` and charge approved ones to ``settled_balances``."""
     t, d = _tables(spark, root)
-    return st.settle_transactions(d, decision_state(t), t.users)[0]
+    return stored.settle(_warehouse(spark, out), d, decision_state(t), t.users)
 
 
 # ---------------------------------------------------------------- reports
@@ -469,31 +541,40 @@ def predict_fraud(spark: SparkSession, root: str) -> DataFrame:
         "transaction_id", "ml_prob", "is_fraud")
 
 
-def train_fraud_model(spark: SparkSession, root: str) -> DataFrame:
-    return mdl.train_fraud_model(Tables(spark, root).labelled_history)
+def train_fraud_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train on the labelled file and store the model in ``fraud_model``."""
+    w = _warehouse(spark, out)
+    mdl.save_model(mdl.train_fraud_model(Tables(spark, root).labelled_history), w)
+    return w.read("fraud_model")
 
 
-def retrain_from_decisions(spark: SparkSession, root: str) -> DataFrame:
-    """Retrain on stored features labelled by the synced decision labels."""
+def training_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each model input has drifted from the training file."""
+    t, d = _tables(spark, root)
+    return analysis.training_drift(t.labelled_history, build.features_of(base_with_labels(t, d)))
+
+
+def retrain_from_decisions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Retrain on features labelled by the synced decision labels and store the model in ``fraud_model``."""
     t, d = _tables(spark, root)
     inputs = _scoring_inputs(t, d).where(F.col("scorable"))
     labels = st.sync_fraud_labels(d, decision_state(t)).where(F.col("is_fraud").isNotNull())
     rows = inputs.drop("is_fraud").join(labels, "transaction_id")
-    return mdl.train_fraud_model(rows)
+    w = _warehouse(spark, out)
+    mdl.save_model(mdl.train_fraud_model(rows), w)
+    return w.read("fraud_model")
 
 
 # ---------------------------------------------------------------- sinks
 
 def export_score_records(spark: SparkSession, root: str) -> DataFrame:
     """Write the scorer's records as JSON lines and return them as read back."""
-    from txnrisk.sources import sinks
     path = sinks.scratch_path(spark, "score_records")
     return sinks.export_score_records(Tables(spark, root).system_decisions, path)
 
 
 def write_decision_audit_log(spark: SparkSession, root: str) -> DataFrame:
     """Write the audit trail as a text log and return its lines."""
-    from txnrisk.sources import sinks
     lines = materialize(sinks.audit_lines(Tables(spark, root).system_decisions))
     sinks.write_audit_log(lines, sinks.scratch_path(spark, "audit_log"))
     return lines.select("seq", "kind", "line")
@@ -514,10 +595,6 @@ def _lookups(t: Tables) -> dict:
 
 def stream_transaction_features(spark: SparkSession, root: str) -> DataFrame:
     """Run the feature stream over the delivered transactions; return the current table."""
-    import os
-
-    from txnrisk.sources import sinks
-    from txnrisk.sources.tables import stream_table
     from txnrisk.streaming.features import FeatureStore, start_feature_stream
     t = Tables(spark, root)
     work = sinks.scratch_path(spark, "feature_stream")
@@ -529,9 +606,6 @@ def stream_transaction_features(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_scores(spark: SparkSession, root: str) -> DataFrame:
     """Stream the feature-and-flag rows through the scorer; return the decision table."""
-    import os
-
-    from txnrisk.sources import sinks
     from txnrisk.streaming.scores import DecisionStore, feature_rows_stream, start_score_stream
     t, d = _tables(spark, root)
     work = sinks.scratch_path(spark, "score_stream")
@@ -546,10 +620,6 @@ def stream_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_decision_feedback(spark: SparkSession, root: str) -> DataFrame:
     """Stream both decision logs into labels and debits; return the final balances."""
-    import os
-
-    from txnrisk.sources import sinks
-    from txnrisk.sources.tables import stream_table
     from txnrisk.streaming.feedback import FeedbackStore, balances, start_feedback_stream
     t, d = _tables(spark, root)
     work = sinks.scratch_path(spark, "feedback_stream")
@@ -560,12 +630,18 @@ def stream_decision_feedback(spark: SparkSession, root: str) -> DataFrame:
     return balances(t.users, fb)
 
 
+def stream_live_decisions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the live path over the delivered transactions; return its decisions."""
+    from txnrisk.streaming.live import Lookups, start_live_decisions
+    t, w = Tables(spark, root), _warehouse(spark, out)
+    look = Lookups(t.users, t.cards, t.devices, t.otp_logs, t.audit_logs, t.ref_high_risk_ips, t.ref_disposable_domains, t.ref_malicious_urls)
+    start_live_decisions(stream_table(spark, root, "transactions_raw"), w.root, look, mdl.LogisticModel.default(),
+                         os.path.join(w.root, "_stream")).awaitTermination()
+    return w.read("decisions")
+
+
 def stream_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Stream the scorer's decisions into daily band counts; return the current counts."""
-    import os
-
-    from txnrisk.sources import sinks
-    from txnrisk.sources.tables import stream_table
     from txnrisk.streaming.dashboard import current_counts, start_dashboard
     work = sinks.scratch_path(spark, "dashboard_stream")
     out = os.path.join(work, "counts")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from txnrisk import config, schemas
 from txnrisk.functions.timefn import ntz_literal
 from txnrisk.operators import validate
-from txnrisk.sources.tables import path_exists
+from txnrisk.sources.warehouse import Warehouse
 
 FACT_COLUMNS = [f.name for f in schemas.TRANSACTIONS.fields]
 
@@ -62,51 +60,16 @@ def ingest_transactions(raw: DataFrame, users: DataFrame, cards: DataFrame,
     return stamp_times(first_arrivals(valid), now).select(*FACT_COLUMNS)
 
 
-def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The table stored at ``path``, or ``None`` when nothing has been written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
-def append_transactions(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Append ``rows`` to the fact table at ``path``, partitioned by ``event_date``.
-
-    Ids already stored are left out first, so rerunning a load or restarting
-    after a failure appends no transaction twice.
-    """
-    existing = read_existing(spark, path, schemas.TRANSACTIONS)
-    new_rows = rows.select(*FACT_COLUMNS)
-    if existing is not None:
-        new_rows = new_rows.join(existing.select("transaction_id"), "transaction_id", "left_anti")
-    new_rows.write.mode("append").partitionBy("event_date").parquet(path)
-
-
-QUARANTINE_SCHEMA = T.StructType(
-    list(schemas.TRANSACTIONS_RAW.fields) + [T.StructField("violations", T.ArrayType(T.StringType()))]
-)
-
-
-def quarantine(rejects: DataFrame, path: str) -> None:
-    """Append rejected rows with their ``violations`` to a quarantine folder (JSON lines).
+def load_transactions(raw: DataFrame, users: DataFrame, cards: DataFrame, devices: DataFrame,
+                      warehouse: Warehouse, now=config.DEFAULT_NOW) -> None:
+    """The whole ingest: validate, quarantine rejects, de-duplicate, stamp, append.
 
-    Deliveries already quarantined (same ``ingest_seq``) are left out, so a
-    rerun does not repeat them.
+    ``transactions`` is partitioned by ``event_date``; ``quarantine`` holds the rejected
+    deliveries with their ``violations``. Ids and deliveries already stored are left out,
+    so a rerun or a restart after a failure adds nothing twice.
     """
-    spark = rejects.sparkSession
-    rows = rejects.select(*[f.name for f in QUARANTINE_SCHEMA.fields])
-    if path_exists(spark, path):
-        done = spark.read.schema(QUARANTINE_SCHEMA).json(path).select("ingest_seq")
-        rows = rows.join(done, "ingest_seq", "left_anti").select(*[f.name for f in QUARANTINE_SCHEMA.fields])
-    rows.write.mode("append").json(path, ignoreNullFields=False)
-
-
-def load_transactions(raw: DataFrame, users: DataFrame, cards: DataFrame, devices: DataFrame,
-                      fact_path: str, quarantine_path: str, now=config.DEFAULT_NOW) -> None:
-    """The whole ingest: validate, quarantine rejects, de-duplicate, stamp, append."""
-    spark = raw.sparkSession
     valid, bad = split_deliveries(raw, users, cards, devices)
-    quarantine(bad.dropDuplicates(["ingest_seq"]), quarantine_path)
+    rejects = warehouse.new_rows("quarantine", bad.dropDuplicates(["ingest_seq"]), ["ingest_seq"])
     kept = stamp_times(first_arrivals(valid), now).select(*FACT_COLUMNS)
-    append_transactions(spark, kept, fact_path)
+    new = warehouse.new_rows("transactions", kept, ["transaction_id"])
+    warehouse.commit(append={"transactions": new, "quarantine": rejects}, partition_by={"transactions": "event_date"})
