@@ -5,11 +5,19 @@ import re
 
 import pytest
 
+from txnrisk.operators import state as st
+from txnrisk.operators.model import LogisticModel
 from txnrisk.plans import queries as q
 
-JOBS = ["score_transactions", "replay_decisions", "build_transaction_iocs", "arrival_order_history",
-        "ledger_debits", "previous_fraud", "users_summary", "check_unique_transactions",
-        "state_change_log", "dashboard_kpis"]
+JOBS = ["arrival_order_history", "ledger_debits", "previous_fraud", "users_summary", "check_unique_transactions", "dashboard_kpis",
+        "compare_with_live_scorer", "threshold_curve", "ledger_reconciliation"]
+#: What jobs that return a stored table write there.
+WRITTEN = {
+    "score_transactions": lambda t, d: q.scores(t, d, LogisticModel.default()),
+    "replay_decisions": q.replayed,
+    "build_transaction_iocs": q.ioc_table,
+    "state_change_log": lambda t, d: st.state_change_log(t.system_decisions, t.analyst_actions),
+}
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "PythonUDF"]
 
@@ -29,9 +37,10 @@ def gathers_rows(plan: str) -> bool:
     return False
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [*JOBS, *WRITTEN])
 def test_plan_has_no_forbidden_operators(spark, data_dir, name):
-    df = getattr(q, name)(spark, os.path.join(data_dir, "sf0.001"))
+    root = os.path.join(data_dir, "sf0.001")
+    df = WRITTEN[name](*q._tables(spark, root)) if name in WRITTEN else getattr(q, name)(spark, root)
     plan = df._jdf.queryExecution().executedPlan().toString()
     for op in FORBIDDEN:
         assert op not in plan, (name, op)

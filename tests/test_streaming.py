@@ -1,11 +1,13 @@
 """Streams equal their batch jobs across micro-batches, restarts and replays."""
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from txnrisk.operators import state as st
+from txnrisk.operators.model import LogisticModel
 from txnrisk.plans import build, queries as q
 from txnrisk.sources.tables import Tables, read_table
 from txnrisk.streaming import dashboard, feedback, features, notifications
@@ -28,7 +30,7 @@ def stream_from(spark, schema, folder, max_files=1):
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def test_dashboard_counts_survive_restart_and_replays(spark, data_dir, scratch):
@@ -67,12 +69,8 @@ def test_feedback_stream_equals_batch_ledger_and_labels(spark, data_dir, scratch
         st.change_versions(t.system_decisions, t.analyst_actions), d))
     assert rows(feedback.balances(t.users, fb)) == rows(want_bal)
     want_labels = st.sync_fraud_labels(d, st.current_decision_state(t.system_decisions, t.analyst_actions))
-    got_labels = d.select("transaction_id").join(fb.current_labels(spark), "transaction_id", "left") \
-        .select("transaction_id", F.coalesce("is_fraud", F.lit(False)).alias("is_fraud"))
-    # Transactions never touched by a decision keep the default label false.
-    held = want_labels.where(F.col("is_fraud").isNull()).select("transaction_id")
-    assert rows(got_labels.join(held, "transaction_id", "left_anti")) == rows(
-        want_labels.join(held, "transaction_id", "left_anti"))
+    assert rows(fb.current_labels(spark).select("transaction_id", F.col("is_fraud").cast("string"))) == rows(
+        want_labels.select("transaction_id", F.col("is_fraud").cast("string")))
     # Replaying a micro-batch debits nothing extra.
     changes = feedback.as_changes(t.system_decisions, t.analyst_actions).limit(20)
     feedback.process_batch(changes, 999, fb, d)
@@ -151,3 +149,34 @@ def test_dashboard_counts_writes_that_arrive_late(spark, scratch):
     dashboard.start_dashboard(stream, os.path.join(scratch, "out"), os.path.join(scratch, "state")).awaitTermination()
     got = dashboard.current_counts(spark, os.path.join(scratch, "out")).collect()
     assert sorted((r.window_start.month, r.decisions) for r in got) == [(3, 1), (4, 1)]
+
+
+def test_score_stream_keeps_the_latest_version_of_a_row(spark, scratch):
+    from txnrisk.streaming import scores, store
+
+    # Two versions of one row, made up for the test, read in a single batch.
+    def version(amount, batch):
+        row = {f.name: {"boolean": False, "int": 1, "string": "t1"}.get(f.dataType.simpleString(), amount) for f in features.COMBINED}
+        store.write_batch(spark.createDataFrame([tuple(row.values())], features.COMBINED), os.path.join(scratch, "features"), batch)
+
+    version(Decimal("9000.00"), 0)
+    version(Decimal("1.00"), 1)
+    ds = scores.DecisionStore(os.path.join(scratch, "out"))
+    stream = scores.feature_rows_stream(spark, os.path.join(scratch, "features"))
+    scores.start_score_stream(stream, ds, LogisticModel.default(), os.path.join(scratch, "ck")).awaitTermination()
+    assert [r.risk_level for r in ds.current(spark).collect()] == ["LOW"]
+
+
+def test_row_without_a_time_labels_rows_after_its_decision(spark, scratch):
+    import datetime as dt
+
+    from tests.helpers import stored, table, txn
+
+    # Made up for the test: "late" was decided at noon but carries its load time, a week later.
+    noon = dt.datetime(2026, 4, 22, 12, 0, 0)
+    old = [txn("before", ts=noon - dt.timedelta(hours=1), seq=1, device=1), txn("after", ts=noon + dt.timedelta(hours=1), seq=2, device=1),
+           txn("other", user="U2", ts=noon + dt.timedelta(hours=1), seq=3, device=1)]
+    new = [txn("late", ts=noon + dt.timedelta(days=7), seq=4, device=2)]
+    decided = table(spark, "system_decisions", [(1, "late", "HIGH", "REJECTED", 0.0, 0.9, 0.9, [], noon)])
+    affected, _ = features.affected_rows(stored(spark, old + new), stored(spark, new), decided)
+    assert sorted(r.transaction_id for r in affected.collect()) == ["after", "late"]

@@ -69,29 +69,3 @@ def like_any(col: Column, patterns: DataFrame, column: str) -> Column:
 def prefix_any(col: Column, prefixes: DataFrame, column: str) -> Column:
     """True when ``col LIKE prefix || '%'`` for some listed prefix; NULL gives false."""
     return _regex_any(col, [like_to_regex(p + "%") for p in _values(prefixes, column)])
-
-
-def match_any_chunked(df: DataFrame, text_col: str, patterns: DataFrame, column: str,
-                      out_col: str, as_prefix: bool = False,
-                      chunk: int = MAX_INLINE_PATTERNS) -> DataFrame:
-    """``df`` plus boolean ``out_col`` for blocklists of any length.
-
-    The distinct texts are matched once per chunk of ``chunk`` patterns and
-    the matches are joined back by value, so the cost is distinct texts times
-    chunks and no task holds more than one chunk.
-    """
-    numbered = patterns.select(column).where(F.col(column).isNotNull()).distinct()
-    numbered = numbered.withColumn("_chunk", F.abs(F.xxhash64(column)) % F.lit(1 << 30))
-    n_chunks = max(1, -(-numbered.count() // chunk))
-    texts = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    hits = None
-    for i in range(n_chunks):
-        part = numbered.where((F.col("_chunk") % F.lit(n_chunks)) == F.lit(i))
-        values = [r[0] for r in part.select(column).collect()]
-        regs = [like_to_regex(v + "%" if as_prefix else v) for v in values]
-        m = texts.where(_regex_any(F.col(text_col), regs)).select(text_col)
-        hits = m if hits is None else hits.unionByName(m)
-    hits = hits.distinct().withColumn(out_col, F.lit(True))
-    return df.join(hits, on=text_col, how="left").withColumn(
-        out_col, F.coalesce(F.col(out_col), F.lit(False))
-    )

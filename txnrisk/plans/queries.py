@@ -593,26 +593,27 @@ def _lookups(t: Tables) -> dict:
     }
 
 
+def _feature_store(spark: SparkSession, root: str, work: str):
+    """Run the feature stream over the delivered transactions into ``work``."""
+    from txnrisk.streaming.features import FeatureStore, start_feature_stream
+    fs = FeatureStore(os.path.join(work, "features"))
+    start_feature_stream(stream_table(spark, root, "transactions_raw"), fs, _lookups(Tables(spark, root)),
+                         os.path.join(work, "features_checkpoint")).awaitTermination()
+    return fs
+
+
 def stream_transaction_features(spark: SparkSession, root: str) -> DataFrame:
     """Run the feature stream over the delivered transactions; return the current table."""
-    from txnrisk.streaming.features import FeatureStore, start_feature_stream
-    t = Tables(spark, root)
-    work = sinks.scratch_path(spark, "feature_stream")
-    fs = FeatureStore(os.path.join(work, "store"))
-    start_feature_stream(stream_table(spark, root, "transactions_raw"), fs, _lookups(t),
-                         os.path.join(work, "checkpoint")).awaitTermination()
-    return fs.current(spark)
+    return _feature_store(spark, root, sinks.scratch_path(spark, "feature_stream")).current(spark)
 
 
 def stream_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the feature-and-flag rows through the scorer; return the decision table."""
+    """Stream the feature store's rows through the scorer; return the decision table."""
     from txnrisk.streaming.scores import DecisionStore, feature_rows_stream, start_score_stream
-    t, d = _tables(spark, root)
     work = sinks.scratch_path(spark, "score_stream")
-    features_in = os.path.join(work, "features_in")
-    build.tables_of(base_with_labels(t, d)).write.parquet(features_in)
+    features = _feature_store(spark, root, work).features
     ds = DecisionStore(os.path.join(work, "store"))
-    start_score_stream(feature_rows_stream(spark, features_in), ds, mdl.LogisticModel.default(),
+    start_score_stream(feature_rows_stream(spark, features), ds, mdl.LogisticModel.default(),
                        os.path.join(work, "checkpoint")).awaitTermination()
     return ds.current(spark).select("transaction_id", "risk_level", "system_action", "ml_prob",
                                     "ioc_prob", "final_score")

@@ -270,23 +270,23 @@ def risk_band_counts(scores: DataFrame) -> DataFrame:
     )
 
 
-def decision_latency(d: DataFrame, system_decisions: DataFrame, state: DataFrame) -> DataFrame:
+def decision_latency(d: DataFrame, system_decisions: DataFrame, state: DataFrame, now=config.DEFAULT_NOW) -> DataFrame:
     """How fast transactions are decided, per day of first decision and current band.
 
     Latency is the time from a transaction's event time to the scorer's first
     write for it, in seconds. Percentiles are approximate (one distributed
     sketch per group); counts and the maximum are exact. Transactions delivered
-    without a time carry their load time, which is after the decision; they are left out.
+    without a time carry the load time ``now`` and are left out. A transaction dated
+    after its decision counts with a negative latency.
     """
     from txnrisk.functions.timefn import micros
 
     first = system_decisions.dropDuplicates(["decision_seq"]).groupBy("transaction_id").agg(
         F.min("decided_at").alias("first_decided_at"))
     rows = (
-        d.select("transaction_id", "timestamp").join(first, "transaction_id")
+        d.where(F.col("timestamp") != ntz_literal(now)).select("transaction_id", "timestamp").join(first, "transaction_id")
         .join(state.select("transaction_id", "risk_level"), "transaction_id")
         .withColumn("latency_s", (micros("first_decided_at") - micros("timestamp")) / F.lit(1e6))
-        .where("latency_s >= 0")
     )
     return (
         rows.groupBy(F.to_date("first_decided_at").alias("decision_date"), "risk_level")
@@ -324,14 +324,15 @@ def review_backlog(d: DataFrame, state: DataFrame, as_of=config.DEFAULT_NOW) ->
 
     Held means the system quarantined it and no valid analyst review exists.
     Age is measured from the transaction's event time in whole 24-hour days
-    (truncated toward zero). ``held_amount`` is the exact sum of their amounts.
+    (truncated toward zero), and is NULL for rows delivered without a time, which carry the
+    load time ``as_of``. ``held_amount`` is the exact sum of their amounts.
     """
     from txnrisk.functions.timefn import micros
 
     held = state.where((F.col("system_action") == "QUARANTINED") & F.col("analyst_action").isNull())
     rows = d.select("transaction_id", "timestamp", "amount").join(
         held.select("transaction_id"), "transaction_id")
-    rows = rows.withColumn("_age_us", micros(ntz_literal(as_of)) - micros("timestamp"))
+    rows = rows.withColumn("_age_us", micros(ntz_literal(as_of)) - micros(F.nullif("timestamp", ntz_literal(as_of))))
     return (
         rows.groupBy(F.expr(f"_age_us div {config.MICROS_PER_DAY}L").cast("int").alias("age_days"))
         .agg(F.count(F.lit(1)).alias("held"),

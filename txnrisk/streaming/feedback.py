@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators import state as st
+from txnrisk.sources.tables import path_exists
 from txnrisk.streaming import store
 
 CHANGE = T.StructType([
@@ -76,6 +77,10 @@ def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sys_rows, ana_rows
 
 
+#: Number of the batch that holds the labels before any decision.
+BEFORE_ALL = -1
+
+
 class FeedbackStore:
     def __init__(self, root: str):
         self.changes = os.path.join(root, "changes")
@@ -87,6 +92,11 @@ class FeedbackStore:
         rows = store.read_current(spark, self.debits, marked, ["transaction_id"])
         return rows.where(~F.col("_marker")).drop("_marker")
 
+    def start_labels(self, d: DataFrame) -> None:
+        """Give every stored transaction its label before any decision, once."""
+        if not path_exists(d.sparkSession, os.path.join(self.labels, f"batch_id={BEFORE_ALL}", "_SUCCESS")):
+            store.write_batch(d.select("transaction_id", F.lit(False).alias("is_fraud")), self.labels, BEFORE_ALL)
+
     def current_labels(self, spark: SparkSession) -> DataFrame:
         return store.read_current(spark, self.labels, LABEL, ["transaction_id"])
 
@@ -116,6 +126,7 @@ def start_feedback_stream(decisions: DataFrame, reviews: DataFrame, fb: Feedback
                           d: DataFrame, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Merge the two decision streams and keep debits and labels current."""
+    fb.start_labels(d)
     changes = as_changes(decisions, reviews)
     writer = (changes.writeStream.foreachBatch(lambda b, i: process_batch(b, i, fb, d))
               .option("checkpointLocation", checkpoint))
