@@ -12,6 +12,7 @@ outside the training split never reach it. Scoring reads every text whole.
 Null and empty texts have no features and get the score of the model's constant;
 equal texts have equal scores; with no labels, or labels of one kind only, the score
 is the share of toxic labels, or 0. Conflicting labels of a document count as toxic.
+Texts of any length are read in pieces.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ MAX_FEATURES = 20_000
 MAX_TRAINING_ROWS = 20_000
 #: Tasks over the training rows, however many partitions the documents have; each returns a table of counts.
 TRAINING_TASKS = 16
+#: Bytes of text whose n-grams are found at once.
+PIECE = 1 << 18
 #: Features of training rows that the regression handles at once.
 BLOCK = 1 << 20
 PENALTY = 1e-3
@@ -45,25 +48,41 @@ class Model(NamedTuple):
 
 
 def features(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(text, slot) of the distinct n-grams of each text, only those in ``wanted`` if given."""
+    """(text, slot) of the distinct n-grams of each text, only those in ``wanted`` if given.
+
+    Works through the bytes in pieces, also within one text, so memory beyond the result stays small.
+    """
     data, offsets = flat(column)
-    folded = fold_ascii(data).astype(np.uint64)
-    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+    found = [_piece(data, offsets, start, wanted) for start in range(0, len(data), PIECE)]
+    keys = _distinct(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    return keys // SLOTS, keys % SLOTS
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys.sort()
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
+def _piece(data: np.ndarray, offsets: np.ndarray, start: int, wanted: np.ndarray | None) -> np.ndarray:
+    """Distinct text * SLOTS + slot of the n-grams that begin in the piece at ``start``."""
+    folded = fold_ascii(data[start: start + PIECE + max(SIZES) - 1]).astype(np.uint64)
+    begins = np.arange(start, min(start + PIECE, len(data)))
+    text = np.searchsorted(offsets, begins, side="right") - 1
+    room = offsets[text + 1] - begins
     found = []
-    code = np.zeros(len(data), dtype=np.uint64)
+    code = np.zeros(len(folded), dtype=np.uint64)
     for size in range(1, max(SIZES) + 1):
-        n = len(data) - size + 1
+        n = len(folded) - size + 1
         if n <= 0:
             break
         code = (code[:n] << np.uint64(8)) | folded[size - 1:]
         if size in SIZES:
-            slot = ((code + np.uint64(size << 56)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+            n = min(n, len(begins))
+            slot = ((code[:n] + np.uint64(size << 56)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
             fits = room[:n] >= size
             at = np.flatnonzero(fits if wanted is None else fits & wanted[slot])
-            found.append((np.searchsorted(offsets, at, side="right") - 1) * SLOTS + slot[at])
-    keys = np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
-    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
-    return keys // SLOTS, keys % SLOTS
+            found.append(text[at] * SLOTS + slot[at])
+    return _distinct(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
 
 def fit(labelled: DataFrame) -> Model:
