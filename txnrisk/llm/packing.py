@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.text import checkpoint
+from txnrisk.llm.text import checkpoint, keep_for_now
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
@@ -77,6 +77,9 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+keep_for_now(_tokenizer.cache_clear)
+
+
 def pieces(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise and cut: ``id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and a ``salt`` to spread by."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

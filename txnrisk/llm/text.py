@@ -7,7 +7,7 @@ column's bytes with array arithmetic, so no Python string is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -67,6 +67,19 @@ def token_bytes() -> np.ndarray:
 
 
 _powers: dict[int, np.ndarray] = {}
+#: How to drop what operators keep in a worker process between tasks.
+_kept: list[Callable[[], object]] = [_powers.clear]
+
+
+def keep_for_now(forget: Callable[[], object]) -> None:
+    """Lets other operators free what this one keeps in its worker processes."""
+    _kept.append(forget)
+
+
+def free_memory() -> None:
+    """Frees what operators that ran before have kept in this worker process."""
+    for forget in _kept:
+        forget()
 
 
 def _power(base: int, n: int) -> np.ndarray:

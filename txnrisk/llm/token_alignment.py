@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.materialize import materialize
-from txnrisk.llm.text import chunks
+from txnrisk.llm.text import chunks, keep_for_now
 
 #: Bytes of text whose pairs are counted together; a longer document is a chunk of its own.
 CHUNK_BYTES = 4 << 20
@@ -206,6 +206,9 @@ def _aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
+keep_for_now(_aligner.cache_clear)
+
+
 def align(docs: DataFrame, path_a: str, path_b: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best``, ``count_sum``, ``groups_sha256``.
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.text import checkpoint, chunks, flat, fold_ascii
+from txnrisk.llm.text import checkpoint, chunks, flat, fold_ascii, free_memory
 
 SIZES = (5, 6, 7)
 SLOTS = 1 << 20
@@ -90,6 +90,7 @@ def fit(labelled: DataFrame) -> Model:
     labelled = checkpoint(labelled.repartition(TRAINING_TASKS))
 
     def count(batches):
+        free_memory()
         total = np.zeros((2, SLOTS), dtype=np.int32)
         rows = np.zeros(2, dtype=np.int64)
         for batch in batches:
@@ -127,6 +128,7 @@ def fit(labelled: DataFrame) -> Model:
     place[slots] = np.arange(len(slots))
 
     def vectors(batches):
+        free_memory()
         for batch in batches:
             for lo, hi in chunks(batch.column("text")):
                 text, slot = features(batch.column("text").slice(lo, hi - lo), wanted)
@@ -201,6 +203,7 @@ def score(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: st
     shared = docs.sparkSession.sparkContext.broadcast((table, model.constant))
 
     def apply(batches):
+        free_memory()
         table, constant = shared.value
         wanted = table != 0
         for batch in batches:
