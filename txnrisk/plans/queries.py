@@ -7,7 +7,8 @@ run on its own by a scheduler or from the command line.
 
 Jobs that keep tables up to date also take ``out``, the folder of the warehouse to write to
 (see ``sources.warehouse``), and can be run again on the same one. Without it they write
-to a new folder of this run.
+to a new folder of this run. Reports that take ``out`` read the transactions that
+``ingest_transactions`` keeps there, instead of deriving them from all deliveries.
 """
 
 from __future__ import annotations
@@ -75,9 +76,10 @@ def _user_hist(d: DataFrame, otp=None, audit=None) -> DataFrame:
     )
 
 
-def _tables(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
+def _tables(spark: SparkSession, root: str, out: str | None = None) -> tuple[Tables, DataFrame]:
+    """The domain tables and the stored transactions, which come from the warehouse ``out`` if it is given."""
     t = Tables(spark, root)
-    return t, stored_transactions(t)
+    return t, Warehouse(spark, out).read("transactions") if out else stored_transactions(t)
 
 
 def _warehouse(spark: SparkSession, out: str | None) -> Warehouse:
@@ -401,24 +403,24 @@ def settle_transactions(spark: SparkSession, root: str, out: str | None = None)
 
 # ---------------------------------------------------------------- reports
 
-def transactions_today(spark: SparkSession, root: str) -> DataFrame:
-    return reports.transactions_today(_tables(spark, root)[1])
+def transactions_today(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.transactions_today(_tables(spark, root, out)[1])
 
 
-def transactions_this_week(spark: SparkSession, root: str) -> DataFrame:
-    return reports.transactions_this_week(_tables(spark, root)[1])
+def transactions_this_week(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.transactions_this_week(_tables(spark, root, out)[1])
 
 
-def total_amount(spark: SparkSession, root: str) -> DataFrame:
-    return reports.total_amount(_tables(spark, root)[1])
+def total_amount(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.total_amount(_tables(spark, root, out)[1])
 
 
 def flagged_count(spark: SparkSession, root: str) -> DataFrame:
     return reports.flagged_count(decision_state(Tables(spark, root)))
 
 
-def fraud_status(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def fraud_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     return reports.fraud_status(st.sync_fraud_labels(d, decision_state(t)))
 
 
@@ -426,32 +428,32 @@ def risk_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.risk_distribution(decision_state(Tables(spark, root)))
 
 
-def transactions_over_time(spark: SparkSession, root: str) -> DataFrame:
-    return reports.transactions_over_time(_tables(spark, root)[1])
+def transactions_over_time(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.transactions_over_time(_tables(spark, root, out)[1])
 
 
-def amount_over_time(spark: SparkSession, root: str) -> DataFrame:
-    return reports.amount_over_time(_tables(spark, root)[1])
+def amount_over_time(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.amount_over_time(_tables(spark, root, out)[1])
 
 
-def fraud_over_time(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def fraud_over_time(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     return reports.fraud_over_time(d, decision_state(t))
 
 
-def high_risk_transactions(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def high_risk_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     return reports.high_risk_transactions(d, decision_state(t))
 
 
-def transaction_detail(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def transaction_detail(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     f, i = feature_and_ioc_tables(t, d)
     return reports.transaction_detail(d, f, i, decision_state(t))
 
 
-def recent_decisions(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def recent_decisions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     return reports.recent_decisions(d, decision_state(t))
 
 
@@ -459,47 +461,47 @@ def user_list(spark: SparkSession, root: str) -> DataFrame:
     return reports.user_list(Tables(spark, root).users)
 
 
-def suspicious_per_user(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def suspicious_per_user(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     return reports.suspicious_per_user(d, decision_state(t))
 
 
-def volume_per_user(spark: SparkSession, root: str) -> DataFrame:
-    return reports.volume_per_user(_tables(spark, root)[1])
+def volume_per_user(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.volume_per_user(_tables(spark, root, out)[1])
 
 
-def user_history(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def user_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     return reports.user_history(d, decision_state(t))
 
 
-def users_summary(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def users_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     return reports.users_summary(t.users, d, decision_state(t))
 
 
-def fraud_by_country(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def fraud_by_country(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     return reports.fraud_by_country(d, decision_state(t))
 
 
-def ioc_summary(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def ioc_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     return reports.ioc_summary(ioc_table(t, d))
 
 
-def transactions_with_ioc(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def transactions_with_ioc(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     return reports.transactions_with_ioc(d, ioc_table(t, d))
 
 
-def ioc_ranking(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def ioc_ranking(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     return reports.ioc_ranking(d, ioc_table(t, d), decision_state(t))
 
 
-def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
-    t, d = _tables(spark, root)
+def dashboard_kpis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t, d = _tables(spark, root, out)
     return reports.dashboard_kpis(d, decision_state(t), ioc_table(t, d))
 
 
