@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import pyarrow as pa
 
@@ -30,8 +31,17 @@ def test_features_are_the_distinct_runs_of_bytes(monkeypatch):
     assert list(map(len, whole)) == [len(grams((t or "").lower().encode())) for t in texts]
 
 
-def test_very_long_text_and_odd_labels(spark):
-    long = "a harmless sentence " * 2_500_000
+def test_text_of_50_megabytes_takes_little_memory():
+    text = pa.array(["a harmless sentence " * 2_500_000])
+    tracemalloc.start()
+    _, slots = module.features(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(slots) == 60 and peak < 100_000_000
+
+
+def test_long_text_and_odd_labels(spark):
+    long = "a harmless sentence " * 100_000
     rows = [(i, t, "x") for i, t in enumerate(["you vile fool", "a kind word"] * 40)] + [(100, long, "x"), (100, long, "x"), (None, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
     labels = lambda kinds: spark.createDataFrame([(i, kinds(i)) for i in range(80)], "doc_id long, toxic int")
