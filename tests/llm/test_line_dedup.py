@@ -1,6 +1,8 @@
 import random
+from collections import defaultdict
+from itertools import combinations
 
-from txnrisk.llm.line_dedup import MIN_DOCUMENTS, cleaned_documents
+from txnrisk.llm.line_dedup import AGREEING, LEADING_WORDS, MIN_DOCUMENTS, MIN_WORDS, STRETCHES, cleaned_documents
 
 
 def test_recurring_templates_go_and_the_rest_stays(spark):
@@ -48,3 +50,61 @@ def test_edited_copies_stay_whole_and_short_boilerplate_goes(spark):
     docs = copies + [(i, f"{text}\n{notice}") for i, text in pages] + [(50, f"{notice}\nBye now")]
     got = cleaned_documents(spark.createDataFrame(docs, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in got.collect()} == dict(copies + pages + [(50, "Bye now")])
+
+
+def test_a_leaf_holds_several_templates(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    rest = {kind: [word() for _ in range(9)] for kind in "ab"}
+    docs = []
+    for i in range(16):
+        words = list(rest["ab"[i % 2]])
+        words[4] = word()
+        docs.append((i, f"{' '.join(word() for _ in range(20))}\nPosted by user {' '.join(words)}"))
+    got = cleaned_documents(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {i: text.split("\n")[0] for i, text in docs}
+
+
+def recurring_by_hand(docs):
+    """Lines to drop from documents that are no copies of each other, by comparing words in place."""
+    def templates(line):
+        words = line.split()
+        words = ["*" if any(c.isdigit() for c in w) else w for w in words]
+        after = len(words) - LEADING_WORDS
+        cuts = [LEADING_WORDS + after * i // STRETCHES for i in range(STRETCHES + 1)]
+        yield tuple(words)
+        for i, j in combinations(range(STRETCHES), 2):
+            open_ = {*range(cuts[i], cuts[i + 1]), *range(cuts[j], cuts[j + 1])}
+            if len(words) - len(open_) >= AGREEING * len(words):
+                yield i, j, tuple(None if k in open_ else w for k, w in enumerate(words))
+
+    seen = defaultdict(set)
+    for i, text in docs:
+        for line in text.split("\n"):
+            if len(line.split()) >= MIN_WORDS:
+                for t in templates(line):
+                    seen[t].add(i)
+    return {i: "\n".join(line for line in text.split("\n") if len(line.split()) < MIN_WORDS or
+                         all(len(seen[t]) < MIN_DOCUMENTS for t in templates(line))) for i, text in docs}
+
+
+def test_same_lines_as_comparing_all(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    docs = []
+    for i in range(60):
+        lines = [" ".join(word() for _ in range(80))]
+        for _ in range(4):
+            n = rng.choice([3, 4, 5, 6, 9, 14])
+            lines.append(" ".join(["see", "also", "the"][:n] + [rng.choice(["red", "red", "red", "big", "old", "7th"]) for _ in range(n - 3)]))
+        docs.append((i, "\n".join(lines)))
+    want = recurring_by_hand(docs)
+    got = cleaned_documents(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == want
+    dropped = sum(len(text.split("\n")) for _, text in docs) - sum(len(text.split("\n")) for text in want.values())
+    assert 40 < dropped < 220
+
+
+def test_no_python_in_the_plan(spark, capsys):
+    cleaned_documents(spark.createDataFrame([(1, "some words on a line")], "doc_id long, text string")).explain("extended")
+    assert "Python" not in (plan := capsys.readouterr().out) and "Arrow" not in plan

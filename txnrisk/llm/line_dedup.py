@@ -1,31 +1,42 @@
 """Drop lines whose template recurs across documents.
 
 Lines are parsed like log messages, by a tree of fixed depth. Words that hold a digit are
-variable fields. A line's leaf is its word count and its leading words; the leaf's most
-common line is its template, and a line matches it if most words agree place by place,
-so whatever differs between the lines is a variable field too. A template recurs if
-lines of at least ``MIN_DOCUMENTS`` documents match it. A line that itself occurs in so
-many documents recurs whatever its leaf's template.
+variable fields. A line's leaf is its word count and its first ``LEADING_WORDS`` words. The
+words after them are cut into ``STRETCHES`` stretches of equal length, and the leaf holds a
+template for every choice of up to two stretches that vary while the others are the same, as
+long as at least ``AGREEING`` of the line's words are fixed. So a leaf holds any number of
+templates. One recurs if lines in at least ``MIN_DOCUMENTS`` families of documents match it.
 
-Near duplicates count as one document, so that copies don't make their own text recur.
+A family is a set of near copies, which count as one document, so that copies don't make their
+own text recur. Texts that share ``COPIED`` of their five-word shingles, by a sketch of each,
+are linked, and links chain. Only texts with a line from a leaf that occurs in enough texts are
+compared. Texts written without blanks have too few words for this; only equal ones are copies.
 
 Lines of fewer than ``MIN_WORDS`` words stay. Null and empty texts stay as they are, repeated
-rows get the same text, and the order of the lines left is kept.
+rows get the same text, and the order of the lines left is kept. A very long text is handled
+whole, within one task.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.near_dedup import near_duplicate_groups, text_key
-from txnrisk.llm.text import checkpoint
+from txnrisk.functions.materialize import materialize
+from txnrisk.llm.components import connected_components
 
 MIN_DOCUMENTS = 5
 MIN_WORDS = 4
 LEADING_WORDS = 3
-#: Share of a line's words that agree with the template's.
+STRETCHES = 7
+#: Share of a line's words that its template fixes.
 AGREEING = 0.7
+#: Share of shingles by which texts are near copies. Two copies of one text, each of which keeps 0.8 of it, share about 0.65.
+COPIED = 0.6
+#: Smallest shingle hashes that a text is compared by, and how many of them it is found by.
+SKETCH, FOUND_BY = 64, 8
 
 
 def _masked(line: Column) -> Column:
@@ -38,67 +49,93 @@ def _masked(line: Column) -> Column:
     return F.when(changes, F.regexp_replace(plain, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "*")).otherwise(line)
 
 
-def _words(line: Column) -> Column:
+def _word_count(line: Column) -> Column:
     """Word count of a masked line that has words."""
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def _key(text: Column) -> Column:
-    return F.xxhash64(text_key(text))
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every distinct long enough line of each document: ``id``, ``text_key``, ``leaf``, ``line`` hash, ``masked``."""
-    keyed = docs.select("id", _key(F.col("text")).alias("text_key"), "text")
-    lines = keyed.select("id", "text_key", F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw"))
+def _lines(texts: DataFrame) -> DataFrame:
+    """Every distinct long enough line of each text: ``text_key``, ``leaf``, ``line`` hash, ``masked``."""
+    lines = texts.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw"))
     lines = lines.where(F.col("raw").rlike(rf"\A\s*+(?:\S++\s++){{{MIN_WORDS - 1}}}\S"))
-    lines = lines.select("id", "text_key", _masked(F.col("raw")).alias("masked"))
-    return lines.select("id", "text_key", F.xxhash64(_words(F.col("masked")), F.substring_index("masked", " ", LEADING_WORDS)).alias("leaf"),
-                        F.xxhash64("masked").alias("line"), "masked")
-
-
-def _by_family(hashes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Every distinct ``leaf`` and ``line`` of each ``family`` of near duplicates."""
-    groups = near_duplicate_groups(docs, id_col="id")
-    family = groups.select(F.xxhash64("text_key").alias("text_key"), F.xxhash64("group").alias("family")).where("text_key <> family").distinct()
-    lines = hashes.select("text_key", "leaf", "line").distinct().join(family, "text_key", "left")
-    return lines.select(F.coalesce("family", "text_key").alias("family"), "leaf", "line").distinct()
-
-
-def recurring_lines(lines: DataFrame, families: DataFrame) -> DataFrame:
-    """Hashes (``line``) of the lines whose template recurs; ``families`` has the stored hashes of each family's lines."""
-    counted = checkpoint(families.groupBy("leaf", "line").agg(F.count("*").alias("n")))
-    leaves = counted.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"),
-                                         F.max(F.struct("n", "line")).alias("top")).where(
-        (F.col("total") >= MIN_DOCUMENTS) & (F.col("kinds") > 1)).select("leaf", F.col("top.line").alias("template"))
-    # one text of each line in a leaf that may hold a template
-    varied = checkpoint(lines.select("leaf", "line", "masked").join(leaves, "leaf").groupBy("leaf", "line", "template").agg(
-        F.min("masked").alias("masked")))
-    template = varied.where("line = template").select("leaf", F.col("masked").alias("model"))
-    pair = varied.join(template, "leaf").select("leaf", "line", F.split("masked", " ").alias("a"), F.split("model", " ").alias("b"))
-    same = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x == y), lambda equal: equal))
-    alike = checkpoint(pair.where(same >= AGREEING * F.size("a")).select("leaf", "line"))
-    general = families.join(alike, ["leaf", "line"]).select("leaf", "family").distinct().groupBy("leaf").agg(
-        F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
-    often = counted.where(F.col("n") >= MIN_DOCUMENTS).select("line")
-    return alike.join(general, "leaf", "left_semi").select("line").unionByName(often).distinct()
-
-
-def drop_recurring_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    lines = lines.select("text_key", _masked(F.col("raw")).alias("masked"))
+    leaf = F.xxhash64(_word_count(F.col("masked")), F.substring_index("masked", " ", LEADING_WORDS))
+    return lines.select("text_key", leaf.alias("leaf"), F.xxhash64("masked").alias("line"), "masked")
+
+
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of a text's five-word shingles, without those whose first word ends in n to z."""
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+    shingles = F.regexp_extract_all(words, F.lit(r"(?<![^ ])(?=([^ ]++(?<![n-z])(?: [^ ]++){4}))"), 1)
+    return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))), 1, SKETCH)
+
+
+def families(texts: DataFrame, holders: DataFrame) -> DataFrame:
+    """``text_key`` and ``family`` of those ``holders`` (``text_key``) that have near copies among them."""
+    sketches = texts.select(F.xxhash64("text").alias("text_key"), _sketch(F.col("text")).alias("sketch"))
+    sketches = materialize(sketches.join(holders, "text_key").groupBy("text_key").agg(
+        F.count("*").alias("copies"), F.first("sketch").alias("sketch")))
+    # whoever shares one of the smallest hashes is compared with the text that has most copies
+    member = sketches.select("text_key", "copies", F.explode(F.slice("sketch", 1, FOUND_BY)).alias("bucket"))
+    leader = member.groupBy("bucket").agg(F.max(F.struct("copies", "text_key")).alias("top"), F.count("*").alias("n")).where("n > 1")
+    pairs = member.join(leader.select("bucket", F.col("top.text_key").alias("b")), "bucket").where("text_key <> b").select(
+        F.col("text_key").alias("a"), "b").distinct()
+    pairs = pairs.join(sketches.select(F.col("text_key").alias("a"), F.col("sketch").alias("x")), "a").join(
+        sketches.select(F.col("text_key").alias("b"), F.col("sketch").alias("y")), "b")
+    both = F.slice(F.sort_array(F.array_union("x", "y")), 1, SKETCH)
+    shared = F.size(F.array_intersect(both, F.array_intersect("x", "y")))
+    links = pairs.where(shared >= COPIED * F.size(both)).select("a", "b")
+    return connected_components(links).select(F.col("node").alias("text_key"), F.col("component").alias("family"))
+
+
+def _templates(leaf: Column, words: Column) -> Column:
+    """Hashes of all templates that a line matches."""
+    count = F.size(words)
+    bounds = [F.floor((count - LEADING_WORDS) * i / STRETCHES).cast("int") for i in range(STRETCHES + 1)]
+    lengths = [b - a for a, b in zip(bounds, bounds[1:])]
+    parts = [F.slice(words, a + LEADING_WORDS + 1, n) for a, n in zip(bounds, lengths)]
+    out = []
+    for i, j in combinations(range(STRETCHES), 2):
+        fixed = [F.xxhash64(p) for k, p in enumerate(parts) if k not in (i, j)]
+        out.append(F.when(count - lengths[i] - lengths[j] >= AGREEING * count, F.xxhash64(leaf, F.lit(i), F.lit(j), *fixed)))
+    return F.array(*out)
+
+
+def _often(held: DataFrame, by: str, who: str) -> DataFrame:
+    """Those values of ``by`` that at least ``MIN_DOCUMENTS`` different values of ``who`` have."""
+    return held.select(by, who).distinct().groupBy(by).count().where(F.col("count") >= MIN_DOCUMENTS).select(by)
+
+
+def recurring_lines(texts: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Hashes (``line``) of the lines whose template recurs; ``hashes`` has ``text_key``, ``leaf`` and ``line`` of all lines."""
+    held = materialize(hashes.join(materialize(_often(hashes, "leaf", "text_key")), "leaf").distinct())
+    family = materialize(families(texts, materialize(held.select("text_key").distinct())))
+    held = held.join(family, "text_key", "left").select(F.coalesce("family", "text_key").alias("family"), "leaf", "line").distinct()
+    held = materialize(held)
+    same = _often(held, "line", "family")
+    # lines that differ, in leaves that enough families use
+    varied = held.join(_often(held, "leaf", "family"), "leaf").select("leaf", "line").distinct()
+    varied = materialize(varied.join(varied.groupBy("leaf").count().where("count > 1").select("leaf"), "leaf"))
+    found = _lines(texts).select("line", "masked").join(varied, "line").groupBy("leaf", "line").agg(F.min("masked").alias("masked"))
+    found = found.select("leaf", "line", F.split("masked", " ").alias("words"))
+    template = materialize(found.select("line", F.explode(_templates(F.col("leaf"), F.col("words"))).alias("template")).where(
+        "template IS NOT NULL"))
+    general = _often(template.join(held.select("line", "family"), "line"), "template", "family")
+    return template.join(general, "template").select("line").unionByName(same).distinct()
+
+
+def drop_recurring_lines(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     """``row`` (the columns of ``docs``), its new ``text``, ``n_lines`` and ``n_dropped``."""
-    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = _lines(narrow)
-    hashes = checkpoint(lines.drop("masked"))
-    recurring = checkpoint(recurring_lines(lines, checkpoint(_by_family(hashes, narrow))))
-    found = hashes.select("id", "text_key", "line").join(recurring, "line").groupBy("id", "text_key").agg(
-        F.collect_set("line").alias("found"))
+    texts = docs.select(F.col(text_col).alias("text"))
+    hashes = materialize(_lines(texts).drop("masked"))
+    recurring = materialize(recurring_lines(texts, hashes))
+    found = materialize(hashes.join(recurring, "line").groupBy("text_key").agg(F.collect_set("line").alias("found")))
     rows = docs.select(F.struct("*").alias("row"))
-    joined = rows.join(found, F.col(f"row.{id_col}").eqNullSafe(F.col("id")) & (_key(F.col(f"row.{text_col}")) == F.col("text_key")), "left")
     text = F.col(f"row.{text_col}")
+    joined = rows.join(found, F.xxhash64(text) == F.col("text_key"), "left")
     left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("found", F.xxhash64(_masked(line))))
-    joined = joined.select("row", F.when(F.col("found").isNotNull(), left).alias("left"))
     n_lines = F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n")))
-    joined = joined.select("row", "left", n_lines.alias("n_lines"))
+    joined = joined.select("row", F.when(F.col("found").isNotNull(), left).alias("left"), n_lines.alias("n_lines"))
     changed = F.col("left").isNotNull()
     return joined.select("row", F.when(changed, F.array_join("left", "\n")).otherwise(text).alias("text"), "n_lines",
                          F.when(changed, F.col("n_lines") - F.size("left")).otherwise(0).alias("n_dropped"))
