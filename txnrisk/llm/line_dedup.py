@@ -64,16 +64,20 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _sketch(text: Column) -> Column:
-    """The smallest hashes of a text's five-word shingles, without those whose first word ends in n to z."""
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
-    shingles = F.regexp_extract_all(words, F.lit(r"(?<![^ ])(?=([^ ]++(?<![n-z])(?: [^ ]++){4}))"), 1)
+    """The smallest hashes of a text's five-word shingles, without those whose second character is one of h to z."""
+    shingles = F.regexp_extract_all(text, F.lit(r"\s(?=(\S[^h-z\s]\S*+(?:\s++\S++){4}))"), 1)
     return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))), 1, SKETCH)
 
 
+def _of(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``text_key`` and ``text`` of the texts that ``keys`` names."""
+    return texts.select(F.xxhash64("text").alias("text_key"), "text").join(keys, "text_key", "left_semi")
+
+
 def families(texts: DataFrame, holders: DataFrame) -> DataFrame:
     """``text_key`` and ``family`` of those ``holders`` (``text_key``) that have near copies among them."""
-    sketches = texts.select(F.xxhash64("text").alias("text_key"), _sketch(F.col("text")).alias("sketch"))
-    sketches = materialize(sketches.join(holders, "text_key").groupBy("text_key").agg(
+    sketches = _of(texts, holders).select("text_key", _sketch(F.col("text")).alias("sketch"))
+    sketches = materialize(sketches.groupBy("text_key").agg(
         F.count("*").alias("copies"), F.first("sketch").alias("sketch")))
     # whoever shares one of the smallest hashes is compared with the text that has most copies
     member = sketches.select("text_key", "copies", F.explode(F.slice("sketch", 1, FOUND_BY)).alias("bucket"))
@@ -88,17 +92,19 @@ def families(texts: DataFrame, holders: DataFrame) -> DataFrame:
     return connected_components(links).select(F.col("node").alias("text_key"), F.col("component").alias("family"))
 
 
-def _templates(leaf: Column, words: Column) -> Column:
-    """Hashes of all templates that a line matches."""
-    count = F.size(words)
+def _templates(lines: DataFrame) -> DataFrame:
+    """``line`` and the hash of every ``template`` that it matches, for lines with their ``leaf`` and ``words``."""
+    count = F.size("words")
     bounds = [F.floor((count - LEADING_WORDS) * i / STRETCHES).cast("int") for i in range(STRETCHES + 1)]
-    lengths = [b - a for a, b in zip(bounds, bounds[1:])]
-    parts = [F.slice(words, a + LEADING_WORDS + 1, n) for a, n in zip(bounds, lengths)]
-    out = []
-    for i, j in combinations(range(STRETCHES), 2):
-        fixed = [F.xxhash64(p) for k, p in enumerate(parts) if k not in (i, j)]
-        out.append(F.when(count - lengths[i] - lengths[j] >= AGREEING * count, F.xxhash64(leaf, F.lit(i), F.lit(j), *fixed)))
-    return F.array(*out)
+    stretches = F.array(*[F.struct((b - a).alias("n"), F.xxhash64(F.slice("words", a + LEADING_WORDS + 1, b - a)).alias("hash"))
+                          for a, b in zip(bounds, bounds[1:])])
+    cut = lines.select("line", "leaf", count.alias("count"), stretches.alias("stretches"))
+    open_ = F.explode(F.array(*[F.array(F.lit(i), F.lit(j)) for i, j in combinations(range(STRETCHES), 2)]))
+    cut = cut.select("*", open_.alias("open"))
+    varying = F.col("stretches")[F.col("open")[0]]["n"] + F.col("stretches")[F.col("open")[1]]["n"]
+    fixed = [F.when(~F.array_contains("open", F.lit(k)), F.col("stretches")[k]["hash"]) for k in range(STRETCHES)]
+    return cut.where(F.col("count") - varying >= AGREEING * F.col("count")).select(
+        "line", F.xxhash64("leaf", "open", *fixed).alias("template"))
 
 
 def _often(held: DataFrame, by: str, who: str) -> DataFrame:
@@ -108,18 +114,18 @@ def _often(held: DataFrame, by: str, who: str) -> DataFrame:
 
 def recurring_lines(texts: DataFrame, hashes: DataFrame) -> DataFrame:
     """Hashes (``line``) of the lines whose template recurs; ``hashes`` has ``text_key``, ``leaf`` and ``line`` of all lines."""
-    held = materialize(hashes.join(materialize(_often(hashes, "leaf", "text_key")), "leaf").distinct())
-    family = materialize(families(texts, materialize(held.select("text_key").distinct())))
-    held = held.join(family, "text_key", "left").select(F.coalesce("family", "text_key").alias("family"), "leaf", "line").distinct()
+    keyed = materialize(hashes.join(materialize(_often(hashes, "leaf", "text_key")), "leaf").distinct())
+    family = materialize(families(texts, materialize(keyed.select("text_key").distinct())))
+    held = keyed.join(family, "text_key", "left").select(F.coalesce("family", "text_key").alias("family"), "leaf", "line").distinct()
     held = materialize(held)
     same = _often(held, "line", "family")
-    # lines that differ, in leaves that enough families use
+    # lines that differ, in leaves that enough families use, and one text that has each
     varied = held.join(_often(held, "leaf", "family"), "leaf").select("leaf", "line").distinct()
-    varied = materialize(varied.join(varied.groupBy("leaf").count().where("count > 1").select("leaf"), "leaf"))
-    found = _lines(texts).select("line", "masked").join(varied, "line").groupBy("leaf", "line").agg(F.min("masked").alias("masked"))
-    found = found.select("leaf", "line", F.split("masked", " ").alias("words"))
-    template = materialize(found.select("line", F.explode(_templates(F.col("leaf"), F.col("words"))).alias("template")).where(
-        "template IS NOT NULL"))
+    varied = varied.join(varied.groupBy("leaf").count().where("count > 1").select("leaf"), "leaf").select("line")
+    varied = materialize(keyed.join(varied, "line").groupBy("line").agg(F.min("text_key").alias("text_key")))
+    found = _lines(_of(texts, varied.select("text_key").distinct())).join(varied.select("line"), "line")
+    found = found.groupBy("leaf", "line").agg(F.min("masked").alias("masked"))
+    template = materialize(_templates(found.select("leaf", "line", F.split("masked", " ").alias("words"))))
     general = _often(template.join(held.select("line", "family"), "line"), "template", "family")
     return template.join(general, "template").select("line").unionByName(same).distinct()
 
