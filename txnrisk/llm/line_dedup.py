@@ -76,9 +76,10 @@ def _of(texts: DataFrame, keys: DataFrame) -> DataFrame:
 
 def families(texts: DataFrame, holders: DataFrame) -> DataFrame:
     """``text_key`` and ``family`` of those ``holders`` (``text_key``) that have near copies among them."""
-    sketches = _of(texts, holders).select("text_key", _sketch(F.col("text")).alias("sketch"))
-    sketches = materialize(sketches.groupBy("text_key").agg(
-        F.count("*").alias("copies"), F.first("sketch").alias("sketch")))
+    # sketches are shuffled, not texts
+    sketches = texts.select(F.xxhash64("text").alias("text_key"), _sketch(F.col("text")).alias("sketch")).groupBy("text_key").agg(
+        F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
+    sketches = materialize(sketches.join(holders, "text_key"))
     # whoever shares one of the smallest hashes is compared with the text that has most copies
     member = sketches.select("text_key", "copies", F.explode(F.slice("sketch", 1, FOUND_BY)).alias("bucket"))
     leader = member.groupBy("bucket").agg(F.max(F.struct("copies", "text_key")).alias("top"), F.count("*").alias("n")).where("n > 1")
@@ -138,7 +139,8 @@ def drop_recurring_lines(docs: DataFrame, *, text_col: str = "text") -> DataFram
     found = materialize(hashes.join(recurring, "line").groupBy("text_key").agg(F.collect_set("line").alias("found")))
     rows = docs.select(F.struct("*").alias("row"))
     text = F.col(f"row.{text_col}")
-    joined = rows.join(found, F.xxhash64(text) == F.col("text_key"), "left")
+    # sorted at every size, so that disk use grows in step with the input
+    joined = rows.join(found.hint("merge"), F.xxhash64(text) == F.col("text_key"), "left")
     left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("found", F.xxhash64(_masked(line))))
     n_lines = F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n")))
     joined = joined.select("row", F.when(F.col("found").isNotNull(), left).alias("left"), n_lines.alias("n_lines"))
