@@ -1,13 +1,15 @@
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
 
+from txnrisk.llm import language_model as lm
 from txnrisk.llm.language_model import language_model_scores
-from txnrisk.llm.ngram_trie import STEPS, EliasFano, NgramTrie
+from txnrisk.llm.ngram_trie import EliasFano, NgramTrie
 
 
 def test_pointers_and_trie_give_back_what_went_in():
@@ -15,14 +17,46 @@ def test_pointers_and_trie_give_back_what_went_in():
     for n, top in ((1, 1), (5, 1000), (3000, 50), (4000, 10**7)):
         values = np.sort(rng.integers(0, top, n))
         assert (EliasFano(values)[np.arange(n)] == values).all()
-    keys = np.unique(rng.integers(0, 1 << 32, 5000) & 0x0F1FFFFF)
-    logs = -rng.random(len(keys)) * 6
-    trie = NgramTrie(keys, logs)
-    found, got = trie.find(keys)
-    assert found.all() and np.abs(got - logs).max() <= 0.5 / STEPS + 1e-9
-    other = np.setdiff1d(rng.integers(0, 1 << 32, 5000), keys)
-    assert not trie.find(other)[0].any()
-    assert not NgramTrie(keys[:0], logs[:0]).find(keys)[0].any()
+    for n in (0, 1, 5000):
+        grams = sorted({tuple(x) for x in rng.integers(0, 40, (n, 3)).tolist()})
+        trie = NgramTrie(list(np.array(grams, np.int64).reshape(-1, 3).T))
+        wanted = rng.integers(0, 44, (3000, 3))
+        for depth, places in enumerate(trie.find(list(wanted.T)), 1):
+            prefixes = {x: i for i, x in enumerate(sorted({x[:depth] for x in grams}))}
+            assert places.tolist() == [prefixes.get(tuple(x), -1) for x in wanted[:, :depth].tolist()]
+
+
+def test_scores_equal_those_of_a_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(lm, "COMMON", 12)
+    monkeypatch.setattr(lm, "COMMONEST", 4)
+    monkeypatch.setattr(lm, "SHARD_TOKENS", 2000)
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randrange(40))) for _ in range(300)] + [None, "", "w1 w1 w1 w1 w1"]
+    docs = list(enumerate(texts)) + [(7, texts[7])] * 3
+    c = Counter()
+    words = {i: (t or "").split() + ["</s>"] for i, t in docs}
+    for i, _ in docs:
+        if i % 3:
+            stream = ["</s>", "</s>", *words[i]]
+            c.update(n for k in range(2, len(stream)) for n in (stream[k], tuple(stream[k - 1: k + 1]), tuple(stream[k - 2: k + 1])))
+            c["texts"] += 1
+            c["tokens"] += len(words[i])
+    kinds = sum(isinstance(x, str) for x in c) - 2
+
+    def probability(u, v, w):
+        share = (c[w] + 0.5) / (c["tokens"] + 0.5 * (kinds + 1))
+        context = c["texts"] if v == "</s>" else c[u, v]
+        return (c[u, v, w] + lm.PAIRS * (c[v, w] + lm.WORDS * share)) / (context + lm.PAIRS * (c[v] + lm.WORDS))
+
+    every = [x for x in c if isinstance(x, str) and x not in ("texts", "tokens")] + ["unknown"]
+    for u, v in (("</s>", "</s>"), ("</s>", "w1"), ("w1", "w2"), ("w1", "unknown")):
+        assert abs(sum(probability(u, v, w) for w in every) - 1) < 1e-9
+    got = lm.score_documents(spark.createDataFrame(docs, "doc_id long, text string"), lambda i: i % 3 != 0).collect()
+    assert sorted(r.id for r in got) == sorted(i for i, _ in docs)
+    for r in got:
+        stream = ["</s>", "</s>", *words[r.id]]
+        want = sum(math.log10(probability(*stream[k - 2: k + 1])) for k in range(2, len(stream)))
+        assert abs(r.score - want) <= r.n_tokens / lm.STEPS + 1e-4, (r, want)
 
 
 def test_base_scores_by_hand_and_better_model_scores(spark, data_dir):

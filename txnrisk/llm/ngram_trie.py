@@ -1,13 +1,13 @@
-"""A compact two-level n-gram trie with Elias-Fano pointers and quantised log probabilities."""
+"""A compact n-gram trie with Elias-Fano pointers and quantised logarithms."""
 
 from __future__ import annotations
 
-import tempfile
+import mmap
 
 import numpy as np
 
-#: Stored log10 probabilities are multiples of 1 / STEPS, from 0 down.
-STEPS = 32
+#: Stored log10 values are multiples of 1 / STEPS.
+STEPS = 256
 _BITS = ((np.arange(256)[:, None] >> np.arange(7, -1, -1)) & 1).astype(np.int64)
 #: Place of the n-th set bit in each byte.
 _SELECT = np.array([np.append(np.flatnonzero(bits), np.zeros(8 - bits.sum(), np.int64)) for bits in _BITS])
@@ -31,37 +31,58 @@ class EliasFano:
         return ((place - i) << self.shift) | self.low[i].astype(np.int64)
 
 
+def mapped(values: np.ndarray) -> np.ndarray:
+    """A copy in memory mapped for it alone, which goes back to the system with the array."""
+    if not values.nbytes:
+        return values
+    copy = np.frombuffer(mmap.mmap(-1, values.nbytes), dtype=values.dtype).reshape(values.shape)
+    copy[...] = values
+    return copy
+
+
+def quantised(logs: np.ndarray) -> np.ndarray:
+    return mapped(np.clip(np.rint(logs * STEPS), -32768, 32767).astype(np.int16))
+
+
 class NgramTrie:
-    """Log10 probabilities of followers by context, with the followers' level mapped from a file.
+    """Places of n-grams, level by level: a word, the word before it, and so on.
 
-    ``keys`` are distinct pairs ``context * 2**16 + follower`` in ascending order.
+    ``grams`` has one array for each level; their rows are distinct and in ascending order.
+    ``starts[i]`` is the first row of every entry of level ``i``.
     """
 
-    def __init__(self, keys: np.ndarray, log_probability: np.ndarray):
-        contexts = keys >> 16
-        self.pointers = EliasFano(np.searchsorted(contexts, np.arange((1 << 16) + 1)))
-        code = np.clip(np.rint(-log_probability * STEPS), 0, 255).astype(np.uint8)
-        self.size = len(keys)
-        level = np.empty(self.size, dtype=[("follower", np.uint16), ("code", np.uint8)])
-        level["follower"], level["code"] = keys & 0xFFFF, code
-        self.file = tempfile.TemporaryFile()  # has no name, and goes with the trie
-        self.file.write(level.tobytes())
-        self.file.flush()
-        self.level = np.memmap(self.file, dtype=level.dtype, mode="r", shape=self.size) if self.size else level
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each pair, whether the trie holds it and its log probability: the successor of the
-        follower among those of the context decides."""
-        context, follower = keys >> 16, keys & 0xFFFF
-        low, stop = self.pointers[context], self.pointers[context + 1]
-        if not self.size:
-            return np.zeros(len(keys), dtype=bool), np.zeros(len(keys))
-        high = stop.copy()
-        while (open_ := low < high).any():
-            middle = (low + high) >> 1
-            less = open_ & (self.level["follower"][np.minimum(middle, self.size - 1)] < follower)
-            high = np.where(open_ & ~less, middle, high)
-            low = np.where(less, middle + 1, low)
-        at = np.minimum(low, self.size - 1)
-        found = (low < stop) & (self.level["follower"][at] == follower)
-        return found, self.level["code"][at] / -STEPS
+    def __init__(self, grams: list[np.ndarray]):
+        new = np.zeros(len(grams[0]), dtype=bool)
+        new[:1] = True
+        self.starts, self.keys, self.pointers = [], [], []
+        for column in grams:
+            new[1:] |= column[1:] != column[:-1]
+            self.starts.append(np.flatnonzero(new))
+            self.keys.append(mapped(column[new]))
+        for above, below in zip(self.starts, self.starts[1:]):
+            self.pointers.append(EliasFano(np.append(np.searchsorted(below, above), len(below))))
+
+    def find(self, path: list[np.ndarray]) -> list[np.ndarray]:
+        """For each level the places of the n-grams, or -1: the successor of a word among the followers of its context decides."""
+        n = len(path[0])
+        if not len(self.keys[0]):
+            return [np.full(n, -1)] * len(path)
+        at = np.searchsorted(self.keys[0], path[0])
+        places = [np.where(self.keys[0][np.minimum(at, len(self.keys[0]) - 1)] == path[0], at, -1)]
+        for keys, pointers, wanted in zip(self.keys[1:], self.pointers, path[1:]):
+            known = np.flatnonzero(places[-1] >= 0)
+            context, wanted = places[-1][known], wanted[known]
+            low, stop = pointers[context], pointers[context + 1]
+            high = stop.copy()
+            open_ = np.arange(len(known))
+            while len(open_):
+                middle = (low[open_] + high[open_]) >> 1
+                less = keys[middle] < wanted[open_]
+                low[open_[less]] = middle[less] + 1
+                high[open_[~less]] = middle[~less]
+                open_ = open_[low[open_] < high[open_]]
+            found = (low < stop) & (keys[np.minimum(low, len(keys) - 1)] == wanted)
+            place = np.full(n, -1)
+            place[known[found]] = low[found]
+            places.append(place)
+        return places
