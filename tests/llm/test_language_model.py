@@ -31,7 +31,7 @@ def test_scores_equal_those_of_a_plain_model(spark, monkeypatch):
     monkeypatch.setattr(lm, "COMMONEST", 4)
     monkeypatch.setattr(lm, "SHARD_TOKENS", 2000)
     rng = random.Random(4)
-    texts = [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randrange(40))) for _ in range(300)] + [None, "", "w1 w1 w1 w1 w1"]
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randrange(40))) for _ in range(300)] + [None, "", "w1 w1 w1 w1 w1", "w2 " * 400]
     docs = list(enumerate(texts)) + [(7, texts[7])] * 3
     c = Counter()
     words = {i: (t or "").split() + ["</s>"] for i, t in docs}

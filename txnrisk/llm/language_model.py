@@ -188,7 +188,7 @@ def _answer(vocabulary, table, returned: pa.Schema):
         v = vocabulary.value
         joined = lambda name, kind: np.frombuffer(b"".join(sent.column(name).to_pylist()), kind)
         word = np.repeat(joined("words", np.uint64), joined("sizes", np.int32))
-        before, earlier, docs, times = joined("before", np.uint32), joined("earlier", np.uint32), joined("docs", np.uint16), joined("times", np.int32)
+        before, earlier, docs, times = joined("before", np.uint32), joined("earlier", np.uint32), joined("docs", np.uint16), joined("times", np.uint8)
         number = (times >> 1).astype(np.int64)
         count, value = look_up(v, table.value, word, before, earlier, number * (times & 1))
         known, base = number * (count > 0), number * np.log10(count + 0.5)
@@ -218,13 +218,21 @@ def _send(vocabulary, shards: int, sent: pa.Schema):
                 triple = mix(pair + earlier)
                 route = np.where(v.common(word) < 0, mix(word), np.where(v.pair(word, before) < 0, pair, triple))
                 shard = (route >> np.uint64(33)).astype(np.int64) % shards
-                order = np.lexsort((triple, word, shard))  # stable, so equal trigrams stay in order of their texts
-                shard, word, before, earlier, owner, triple = (x[order] for x in (shard, word, before, earlier, owner, triple))
+                context = before.astype(np.uint64) << np.uint64(32) | earlier
+                order = np.lexsort((context, word, shard))  # stable, so equal trigrams stay in order of their texts
+                shard, word, before, earlier, owner, context = (x[order] for x in (shard, word, before, earlier, owner, context))
                 new = np.ones(len(word), dtype=bool)
-                new[1:] = (triple[1:] != triple[:-1]) | (word[1:] != word[:-1]) | (owner[1:] != owner[:-1])
+                new[1:] = (context[1:] != context[:-1]) | (word[1:] != word[:-1]) | (owner[1:] != owner[:-1])
                 at = np.flatnonzero(new)
-                train = part.column("train").to_numpy(zero_copy_only=False).astype(np.int32)
-                times = np.diff(np.append(at, len(new))).astype(np.int32) * 2 + train[owner[at]]
+                # a byte has the training flag and up to 127 occurrences; more take several entries
+                times = np.diff(np.append(at, len(new)))
+                entries = (times + 126) // 127
+                at, last = np.repeat(at, entries), np.cumsum(entries) - 1
+                left = times - 127 * (entries - 1)
+                times = np.full(len(at), 127)
+                times[last] = left
+                train = part.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
+                times = (times * 2 + train[owner[at]]).astype(np.uint8)
                 shard, word, before, earlier, docs = shard[at], word[at], before[at], earlier[at], owner[at].astype(np.uint16)
                 targets, starts = np.unique(shard, return_index=True)
                 for target, i, j in zip(targets.tolist(), starts, np.append(starts[1:], len(shard))):
