@@ -89,6 +89,21 @@ def test_copies_among_many_texts_with_a_shared_passage(spark):
     assert {tuple(x) for x in got if len(x) > 1} == want
 
 
+def test_near_copies_of_a_large_group_are_found(spark):
+    rng = random.Random(8)
+    text = [f"c{i}" for i in range(200)]
+    docs = [" ".join(text)] * 500
+    for _ in range(200):
+        near = list(text)
+        for place in rng.sample(range(0, 200, 10), 3):
+            near[place] = f"x{rng.random()}"
+        docs.append(" ".join(near))
+    docs += [" ".join(f"w{rng.randrange(10**5)}" for _ in range(200)) for _ in range(800)]
+    got = nd.near_duplicate_groups(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    sizes = sorted(map(len, classes((r.id, bytes(r.group)) for r in got)))
+    assert sizes[-1] >= 680 and sizes[:800] == [1] * 800
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame(

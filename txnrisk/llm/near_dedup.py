@@ -5,7 +5,8 @@ rare it is among the documents. Texts are near duplicates if the weighted Jaccar
 similarity of their sets (sum of smaller weights over sum of larger ones) is at least
 0.8, and a group holds all texts that chains of such pairs connect.
 
-1. Count in how many documents each shingle occurs, in a hashed table of fixed size.
+1. Count in how many documents each shingle occurs, in a hashed table of fixed size. A
+   large family of copies counts little more than one document in a thousand.
    Rarity stops at one document in a thousand, which is far above what shingles that
    share a slot add up to, however many documents there are.
 2. Draw ``SAMPLES`` improved consistent weighted samples of each text. Two texts agree
@@ -41,6 +42,9 @@ SAMPLES = BANDS * BAND_SAMPLES
 #: Slots of the table of document frequencies, and the frequency at which rarity stops.
 FREQUENCY_SLOTS = 1 << 20
 RAREST = 1e-3
+#: Samples by which large families of copies are found before shingles are counted, and the weight of a text outside them.
+FAMILY_BANDS, FAMILY_SAMPLES = 6, 3
+WHOLE = 1 << 20
 #: Weights are rounded to powers of exp(1 / STEPS).
 STEPS = 8
 _LOWEST = math.floor(STEPS * math.log(math.log(2)))
@@ -101,45 +105,85 @@ def _samples(column: pa.Array, rarity: np.ndarray) -> np.ndarray:
     return out
 
 
-def _frequencies(docs: DataFrame) -> np.ndarray:
-    """In how many documents the shingles of each slot occur, and last the number of documents; empty if there are none."""
+def _summed(docs: DataFrame, entries) -> tuple[np.ndarray, int]:
+    """A table that all texts add to, and the sum of their weights; ``entries`` gives slots, whole amounts and weights of a column of texts."""
 
-    def count(batches):
-        total = np.zeros(FREQUENCY_SLOTS, dtype=np.int32)
-        documents = 0
+    def add_up(batches):
+        total, weight = np.zeros(FREQUENCY_SLOTS, dtype=np.int64), 0
         for batch in batches:
             for lo, hi in chunks(batch.column("text")):
-                text = batch.column("text").slice(lo, hi - lo)
-                hashes, owner = shingles(word_hashes(text))
-                keys = np.sort((owner.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
-                new = np.ones(len(keys), dtype=bool)
-                new[1:] = keys[1:] != keys[:-1]
-                total += np.bincount((keys[new] & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64),
-                                     minlength=FREQUENCY_SLOTS).astype(np.int32)
-                documents += hi - lo
-        if documents:
-            parts = [total[i: i + _SUMS] for i in range(0, FREQUENCY_SLOTS, _SUMS)] + [np.array([documents], np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.list_(pa.int32()))],
-                                             ["part", "counts"])
+                slots, amounts, weights = entries(batch.column("text").slice(lo, hi - lo))
+                total += np.bincount(slots, amounts, FREQUENCY_SLOTS).astype(np.int64)
+                weight += int(weights.sum())
+        if weight:
+            parts = [total[i: i + _SUMS] for i in range(0, FREQUENCY_SLOTS, _SUMS)] + [np.array([weight])]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.list_(pa.int64()))],
+                                             ["part", "sums"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.asarray(x.values, dtype=np.int64) for x in table.column("counts"))
-        return pa.table({"part": table.column("part")[:1], "counts": pa.array([total], pa.list_(pa.int64()))})
+        total = sum(np.asarray(x.values) for x in table.column("sums"))
+        return pa.table({"part": table.column("part")[:1], "sums": pa.array([total], pa.list_(pa.int64()))})
+
+    kind = "part int, sums array<bigint>"
+    parts = docs.select("text").mapInArrow(add_up, kind).groupBy("part").applyInArrow(add, kind).toArrow().to_pydict()
+    if not parts["part"]:
+        return np.zeros(FREQUENCY_SLOTS, dtype=np.int64), 0
+    total = np.concatenate([parts["sums"][i] for i in np.argsort(parts["part"])])
+    return total[:-1], int(total[-1])
+
+
+def _distinct_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles (48 bits) and their texts, ordered by text."""
+    hashes, owner = shingles(word_hashes(column))
+    keys = np.unique((owner.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
+    return keys & np.uint64((1 << 48) - 1), (keys >> np.uint64(48)).astype(np.int64)
 
-    sums = docs.select("text").mapInArrow(count, "part int, counts array<int>").groupBy("part").applyInArrow(
-        add, "part int, counts array<bigint>")
-    parts = sums.toArrow().to_pydict()
-    order = np.argsort(parts["part"])
-    return np.concatenate([parts["counts"][i] for i in order]) if len(order) else np.zeros(0, np.int64)
+
+def _meeting_slots(shingle: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts with words, and slots for each in which texts that share most of their shingles mostly meet."""
+    starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, np.int64)
+    mixed, slots = mix(shingle), np.zeros((len(starts), FAMILY_BANDS), dtype=np.uint64)
+    for k in range(FAMILY_BANDS * FAMILY_SAMPLES if len(starts) else 0):
+        least = np.minimum.reduceat(mixed * np.uint64(2 * (k + 1) * 0x5851F42D4C957F2D + 1 & 0xFFFFFFFFFFFFFFFF), starts)
+        slots[:, k // FAMILY_SAMPLES] = mix(slots[:, k // FAMILY_SAMPLES] * np.uint64(31) + least + np.uint64(k))
+    return owner[starts], (slots & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64)
+
+
+def _frequencies(docs: DataFrame) -> np.ndarray:
+    """In how many documents the shingles of each slot occur."""
+
+    def entries(column):
+        shingle, _ = _distinct_shingles(column)
+        return (shingle & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64), None, np.ones(len(column))
+
+    return _summed(docs, entries)[0]
 
 
 def _rarity(docs: DataFrame) -> np.ndarray:
-    """ln of the inverse document frequency for every slot, over all documents."""
-    total = _frequencies(docs)
-    if not len(total):
+    """ln of the inverse document frequency for every slot, over all documents.
+
+    A family of copies that makes up more than ``RAREST`` of all documents counts as that share. Otherwise what its
+    members have in common would weigh little, and their edits would part them.
+    """
+
+    def meet(column):
+        _, slots = _meeting_slots(*_distinct_shingles(column))
+        return slots.ravel(), None, np.ones(len(column))
+
+    met, documents = _summed(docs, meet)
+    if not documents:
         return np.zeros(FREQUENCY_SLOTS, dtype=np.float32)
-    share = np.maximum(total[:-1] / total[-1], RAREST)
-    return np.log(np.log1p(1 / share)).astype(np.float32)
+    sizes = docs.sparkSession.sparkContext.broadcast(met)  # a table of fixed size
+
+    def entries(column):
+        shingle, owner = _distinct_shingles(column)
+        texts, slots = _meeting_slots(shingle, owner)
+        weight = np.full(len(column), WHOLE)
+        weight[texts] = np.clip(WHOLE * RAREST * documents / sizes.value[slots].max(axis=1, initial=1), 1, WHOLE).astype(np.int64)
+        return (shingle & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64), weight[owner], weight
+
+    total, weight = _summed(docs, entries)
+    return np.log(np.log1p(1 / np.maximum(total / weight, RAREST))).astype(np.float32)
 
 
 def text_key(text: Column) -> Column:
