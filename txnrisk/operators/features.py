@@ -2,25 +2,28 @@
 
 History is "earlier in (timestamp, ingest_seq) order", never later rows, so a
 feature never sees the future and a training set built from it has no leak.
-All per-user and per-device look-backs go through
-``functions.history.prefix_aggregate``, which keeps a hot key (a payout hub,
-a shared terminal) spread over many tasks; first-occurrence flags are one
-aggregate plus an equi-join.
+Per-user and per-device look-backs sort each key's rows once
+(``functions.history.look_back``). A crowded key (a payout hub, a shared
+terminal) is spread over many tasks by ``bucketed_prefix_aggregate`` instead,
+where first-occurrence flags are one aggregate plus an equi-join.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk import config
-from txnrisk.functions.history import LONG_MAX, LONG_MIN, Agg, prefix_aggregate
+from txnrisk.functions.history import LONG_MAX, LONG_MIN, Agg, bucketed_prefix_aggregate, crowded_keys, look_back
 from txnrisk.functions.patterns import like_any
 from txnrisk.functions.timefn import micros
 
 US = "_us"
+#: Flags of a user's first use of something, and the columns that tell what was used.
+FIRST_USES = {"is_new_beneficiary": ["beneficiary"], "new_ip_device_combo": ["ip_address", "device_id"]}
 
 
 def with_event_micros(d: DataFrame) -> DataFrame:
@@ -43,8 +46,10 @@ def user_history(d: DataFrame, otp_logs: DataFrame | None = None,
                  otp_span_us: int = config.OTP_SPAN_US,
                  pii_span_us: int = config.PII_SPAN_US,
                  bucket_us: int = config.HISTORY_BUCKET_US,
-                 rows: DataFrame | None = None) -> DataFrame:
-    """Per transaction, the raw look-back aggregates of its user.
+                 rows: DataFrame | None = None,
+                 first_uses: dict[str, list[str]] | None = None,
+                 crowded: int = config.CROWDED_KEY_ROWS) -> DataFrame:
+    """Per transaction with a user, the raw look-back aggregates of its user.
 
     History comes from ``d``; the aggregates are computed for ``rows`` (by
     default every row of ``d``), which lets an incremental job recompute only
@@ -54,14 +59,77 @@ def user_history(d: DataFrame, otp_logs: DataFrame | None = None,
     ``n_earlier`` (earlier rows), ``n_old`` (rows at or before t - frequency
     span), ``otp_recent`` (requests in (t - otp span, t]), ``audit_recent``
     (changes in (t - pii span, t]) and ``last`` (the latest earlier row as
-    ``struct(us, seq, city, timestamp)``).
+    ``struct(us, seq, city, timestamp)``), then the flags of ``first_uses``
+    (see ``FIRST_USES``).
 
     Transactions, OTP requests and personal-data changes (either log may be
-    left out) are one event stream keyed by user; each transaction asks at
-    most five probe questions of it, all answered by a single sort of
-    (user, time bucket) groups.
+    left out) are one event stream keyed by user. Users with more than
+    ``crowded`` events are looked up in buckets.
     """
+    spans = (frequency_span_us, otp_span_us, pii_span_us)
     d = with_event_micros(d)
+    rows = None if rows is None else with_event_micros(rows)
+    inputs = [d, otp_logs, audit_logs, rows]
+    keys = [x.select("user_id") for x in inputs if x is not None]
+    crowd = crowded_keys(reduce(DataFrame.unionAll, keys), ["user_id"], crowded)
+    if crowd is None:
+        return _user_look_back(*inputs, *spans, first_uses or {})
+    quiet, busy = ([None if x is None else x.join(crowd, "user_id", how) for x in inputs] for how in ("left_anti", "left_semi"))
+    found = _crowded_user_history(*busy, *spans, bucket_us)
+    for name, columns in (first_uses or {}).items():
+        found = found.join(first_occurrence_flag(busy[0], ["user_id", *columns], name, rows=busy[3]), "transaction_id")
+    return _user_look_back(*quiet, *spans, first_uses or {}).unionByName(found)
+
+
+def _user_look_back(d: DataFrame, otp_logs: DataFrame | None, audit_logs: DataFrame | None, rows: DataFrame | None,
+                    frequency_span_us: int, otp_span_us: int, pii_span_us: int, first_uses: dict[str, list[str]]) -> DataFrame:
+    """``user_history`` of users that aren't crowded: each user's events are sorted once."""
+    used = sorted({c for columns in first_uses.values() for c in columns})
+
+    def transactions(x: DataFrame, counts: bool, asks: bool) -> DataFrame:
+        last = F.struct(F.col(US).alias("us"), F.col("ingest_seq").alias("seq"), "city", "timestamp")
+        return x.where(F.col("user_id").isNotNull()).select(
+            "transaction_id", "user_id", F.col(US).alias("o0"), F.col("ingest_seq").alias("o1"), F.lit(counts).alias("counts"),
+            F.lit(asks).alias("asks"), F.col("amount").alias("amt"), F.lit("txn").alias("kind"), last.alias("last"), *used)
+
+    def log(x: DataFrame, time: str, kind: str) -> DataFrame:
+        # a request at the very time of a transaction comes before it
+        return x.where(F.col("user_id").isNotNull()).select(
+            "user_id", micros(time).alias("o0"), F.lit(LONG_MIN).alias("o1"), F.lit(True).alias("counts"),
+            F.lit(False).alias("asks"), F.lit(kind).alias("kind"))
+
+    events = transactions(d, True, rows is None)
+    if rows is not None:
+        events = events.unionByName(transactions(rows, False, True))
+    old = {"n_old": ("is_txn", frequency_span_us)}
+    if otp_logs is not None:
+        events = events.unionByName(log(otp_logs, "requested_at", "otp"), allowMissingColumns=True)
+        old["old_otp"] = ("is_otp", otp_span_us)
+    if audit_logs is not None:
+        events = events.unionByName(log(audit_logs, "changed_at", "audit"), allowMissingColumns=True)
+        old["old_audit"] = ("is_audit", pii_span_us)
+    is_kind = [F.when(F.col("kind") == k, F.lit(1)).alias(f"is_{k}") for k in ("txn", "otp", "audit")]
+    counts = [Agg(f"n_{k}", "count", f"is_{k}") for k in ("txn", "otp", "audit")]
+    found = look_back(events.select("*", *is_kind).drop("kind"), "user_id",
+                      [Agg("amt_sum", "sum", "amt"), Agg("amt_cnt", "count", "amt"), *counts, Agg("last", "max", "last")],
+                      old, ["transaction_id"], first_uses)
+
+    def recent(log: DataFrame | None, kind: str) -> Column:
+        return F.lit(None).cast("long") if log is None else F.col(f"n_{kind}") - F.col(f"old_{kind}")
+
+    return found.select(
+        "transaction_id", F.col("amt_sum").cast("decimal(22,2)").alias("hist_sum"), F.col("amt_cnt").alias("hist_cnt"),
+        F.col("n_txn").alias("n_earlier"), "n_old", recent(otp_logs, "otp").alias("otp_recent"),
+        recent(audit_logs, "audit").alias("audit_recent"), "last", *first_uses)
+
+
+def _crowded_user_history(d: DataFrame, otp_logs: DataFrame | None, audit_logs: DataFrame | None, rows: DataFrame | None,
+                          frequency_span_us: int, otp_span_us: int, pii_span_us: int, bucket_us: int) -> DataFrame:
+    """``user_history`` of crowded users, whose events are split into time buckets.
+
+    Each transaction asks at most four probe questions of its user's events, all
+    answered by a single sort of (user, time bucket) groups.
+    """
     txn_events = d.where(F.col("user_id").isNotNull()).select(
         "user_id", F.col(US).alias("o0"), F.col("ingest_seq").alias("o1"),
         F.col("amount").alias("amt"), F.lit(1).alias("is_txn"),
@@ -98,8 +166,7 @@ def user_history(d: DataFrame, otp_logs: DataFrame | None = None,
     upto = {}
     for off in offsets.values():
         upto.setdefault(off, f"le{len(upto)}")
-    targets = d if rows is None else with_event_micros(rows)
-    base = targets.where(F.col("user_id").isNotNull()).select(
+    base = (d if rows is None else rows).where(F.col("user_id").isNotNull()).select(
         "transaction_id", "user_id", US, "ingest_seq")
     probes = base.select(
         "transaction_id", "user_id", F.col(US).alias("o0"), F.col("ingest_seq").alias("o1"),
@@ -110,7 +177,7 @@ def user_history(d: DataFrame, otp_logs: DataFrame | None = None,
             "transaction_id", "user_id", (F.col(US) - F.lit(off)).alias("o0"),
             F.lit(LONG_MAX).alias("o1"), F.lit(kind).alias("kind"),
         ))
-    res = prefix_aggregate(
+    res = bucketed_prefix_aggregate(
         events, probes, keys=["user_id"], order=["o0", "o1"],
         aggs=[
             Agg("amt_sum", "sum", "amt"), Agg("amt_cnt", "count", "amt"),
@@ -141,13 +208,40 @@ def user_history(d: DataFrame, otp_logs: DataFrame | None = None,
 
 def device_history(d: DataFrame, span_us: int = config.DEVICE_SPAN_US,
                    bucket_us: int = config.HISTORY_BUCKET_US,
-                   rows: DataFrame | None = None) -> DataFrame:
-    """Per transaction of ``rows`` (default ``d``), ``device_recent``: earlier rows of
-    ``d`` on its device within the span."""
+                   rows: DataFrame | None = None,
+                   crowded: int = config.CROWDED_KEY_ROWS) -> DataFrame:
+    """Per transaction of ``rows`` (default ``d``) with a device, ``device_recent``: earlier
+    rows of ``d`` on its device within the span. Devices with more than ``crowded`` rows are looked up in buckets."""
     d = with_event_micros(d)
+    rows = None if rows is None else with_event_micros(rows)
+    keys = d.select("device_id") if rows is None else d.select("device_id").unionAll(rows.select("device_id"))
+    crowd = crowded_keys(keys, ["device_id"], crowded)
+    if crowd is None:
+        return _device_look_back(d, rows, span_us)
+    quiet, busy = ([None if x is None else x.join(crowd, "device_id", how) for x in (d, rows)] for how in ("left_anti", "left_semi"))
+    return _device_look_back(*quiet, span_us).unionByName(_crowded_device_history(*busy, span_us, bucket_us))
+
+
+def _device_look_back(d: DataFrame, rows: DataFrame | None, span_us: int) -> DataFrame:
+    """``device_history`` of devices that aren't crowded: each device's rows are sorted once."""
+
+    def transactions(x: DataFrame, counts: bool, asks: bool) -> DataFrame:
+        return x.where(F.col("device_id").isNotNull()).select(
+            "transaction_id", "device_id", F.col(US).alias("o0"), F.col("ingest_seq").alias("o1"),
+            F.lit(counts).alias("counts"), F.lit(asks).alias("asks"), F.lit(1).alias("one"))
+
+    events = transactions(d, True, rows is None)
+    if rows is not None:
+        events = events.unionByName(transactions(rows, False, True))
+    found = look_back(events, "device_id", [Agg("n", "count", "one")], {"n_old": ("one", span_us)}, ["transaction_id"])
+    return found.select("transaction_id", (F.col("n") - F.col("n_old")).alias("device_recent"))
+
+
+def _crowded_device_history(d: DataFrame, rows: DataFrame | None, span_us: int, bucket_us: int) -> DataFrame:
+    """``device_history`` of crowded devices, whose rows are split into time buckets."""
     events = d.where(F.col("device_id").isNotNull()).select(
         "device_id", F.col(US).alias("o0"), F.col("ingest_seq").alias("o1"), F.lit(1).alias("one"))
-    base = (d if rows is None else with_event_micros(rows)).where(F.col("device_id").isNotNull())
+    base = (d if rows is None else rows).where(F.col("device_id").isNotNull())
     probes = base.select(
         "transaction_id", "device_id", F.col(US).alias("o0"), F.col("ingest_seq").alias("o1"),
         F.lit("own").alias("kind"),
@@ -155,7 +249,7 @@ def device_history(d: DataFrame, span_us: int = config.DEVICE_SPAN_US,
         "transaction_id", "device_id", (F.col(US) - F.lit(span_us)).alias("o0"),
         F.lit(LONG_MAX).alias("o1"), F.lit("old").alias("kind"),
     ))
-    res = prefix_aggregate(events, probes, keys=["device_id"], order=["o0", "o1"],
+    res = bucketed_prefix_aggregate(events, probes, keys=["device_id"], order=["o0", "o1"],
                            aggs=[Agg("n", "count", "one")], carry=["transaction_id", "kind"],
                            bucket_us=bucket_us)
     return res.groupBy("transaction_id").agg(

@@ -38,18 +38,16 @@ def feature_base(d: DataFrame, users: DataFrame, otp_logs: DataFrame | None,
     owner = feat.enrich_user(targets.select("transaction_id", "user_id"), users).drop("user_id")
     if domains is not None:
         owner = ind.disposable_identity(owner, domains)
-    parts = [owner, feat.user_history(d, otp_logs, audit_logs, rows=rows),
+    first_uses = feat.FIRST_USES if first_seen else {}
+    parts = [owner, feat.user_history(d, otp_logs, audit_logs, rows=rows, first_uses=first_uses),
              feat.device_history(d, rows=rows)]
-    if first_seen:
-        parts += [feat.first_occurrence_flag(d, ["user_id", "beneficiary"], "is_new_beneficiary",
-                                             rows=rows),
-                  feat.first_occurrence_flag(d, ["user_id", "ip_address", "device_id"],
-                                             "new_ip_device_combo", rows=rows)]
     if previous is not None:
         parts.append(previous)
     base = targets
     for part in parts:
         base = base.join(part, "transaction_id", "left")
+    # rows without a user have no history in which anything could be used before
+    base = base.withColumns({name: F.coalesce(F.col(name), F.lit(True)) for name in first_uses}) if first_uses else base
     base = feat.time_of_day(base)
     base = feat.account_age(base)
     return feat.apply_history_columns(base)
