@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import T0, stored, txn
 from tests.test_history import brute
 from txnrisk.functions.history import Agg, prefix_aggregate
+from txnrisk.operators import arrival
 from txnrisk.operators import features as feat
 
 
@@ -63,3 +64,20 @@ def test_carried_columns_do_not_decide_the_order(spark):
     rows = spark.createDataFrame([("k", 1, "a"), ("k", 2, "b")], "k string, o0 long, _own string")
     got = prefix_aggregate(rows, rows, ["k"], ["o0"], [Agg("n", "count", "_own")], ["_own"])
     assert {r._own: r.n for r in got.collect()} == {"a": 0, "b": 1}
+
+
+def test_recent_earlier_arrivals_match_brute_force(spark):
+    d, _, _ = made_up(spark)
+    d = feat.with_event_micros(d)
+    rows = [(r.transaction_id, r.user_id, r._us, r.ingest_seq) for r in d.collect() if r.user_id]
+    span = 10 * 3600 * 10**6
+    want = {i: sum(v == u and q < s and x > t - span for _, v, x, q in rows) for i, u, t, s in rows}
+    for crowded in (0, 60, 10**6):
+        got = arrival.recent_earlier_count(d, "user_id", span, 8, crowded=crowded).collect()
+        assert {i: 0 for i in want} | {r.transaction_id: r.n for r in got} == want
+
+
+def test_arrivals_are_not_copied_for_each_level(spark):
+    d, _, _ = made_up(spark)
+    plan = arrival.recent_earlier_count(d, "user_id", 10**9, 8)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
