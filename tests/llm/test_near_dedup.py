@@ -104,6 +104,28 @@ def test_near_copies_of_a_large_group_are_found(spark):
     assert sizes[-1] >= 680 and sizes[:800] == [1] * 800
 
 
+def test_texts_with_little_in_common_rarely_meet():
+    rng = np.random.default_rng(4)
+    # samples of made-up texts: a tenth of each text's are those of one common text
+    samples = rng.integers(0, 256, (20_000, nd.SAMPLES), dtype=np.uint8)
+    samples = np.where(rng.random(samples.shape) < 0.1, samples[0], samples)
+    _, n = np.unique(nd._buckets(samples), return_counts=True)
+    assert n[n > 1].sum() < 0.01 * n.sum()
+    near = np.where(rng.random(samples.shape) < nd.SIMILARITY, samples, rng.integers(0, 256, samples.shape, dtype=np.uint8))
+    assert (nd._buckets(samples) == nd._buckets(near)).any(axis=1).mean() > 0.999
+
+
+def test_blocks_give_the_same_pairs(spark):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(80)]
+    texts = [(i, edited(base, rng, rng.choice([0, 0.01, 0.03])), i % 3) for i in range(1200)]
+    frame = spark.createDataFrame(texts, "number long, text string, family long")
+    pairs = spark.createDataFrame([(i, j) for i in range(0, 1200, 7) for j in range(0, i, 31)], "a long, b long")
+    rarity = spark.sparkContext.broadcast(nd._rarity(frame))
+    want = {tuple(r) for r in nd.similar_pairs(frame, pairs, rarity).collect()}
+    assert {tuple(r) for r in nd.similar_in_blocks(frame, pairs, rarity).collect()} == want and 100 < len(want) < pairs.count()
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame(

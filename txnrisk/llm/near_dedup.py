@@ -10,14 +10,16 @@ similarity of their sets (sum of smaller weights over sum of larger ones) is at
    Rarity stops at one document in a thousand, which is far above what shingles that
    share a slot add up to, however many documents there are.
 2. Draw ``SAMPLES`` improved consistent weighted samples of each text. Two texts agree
-   in a sample with a probability equal to their similarity. Bands of four samples are
-   the buckets in which texts meet.
-3. In every bucket compare each text with one leader, and connect those that pass.
+   in a sample with a probability equal to their similarity. Bands of six samples are
+   the buckets in which texts meet; texts that have little in common rarely do, however many there are.
+3. In every bucket compare each text with one leader, and connect those that pass. Texts
+   are only read for pairs that agree in half of their samples.
    Where a bucket still holds several components, compare all its unconnected texts if
-   they are few. In a large bucket compare them with another leader, and again as long as that
+   they are few. In a large bucket compare them with another leader, a few times as long as that
    connects any. So a group of n copies costs a multiple of n comparisons, not n squared.
 4. Components that large buckets still hold apart can only be linked by two texts that
-   share one of their rarest shingles. Compare all texts of such components that share a bucket.
+   share one of their rarest shingles. Compare all texts of such components that share a bucket,
+   in blocks, so that no text is sent once per comparison.
 
 Texts that are equal are one text throughout; null and empty texts, and texts without
 words, are each equal to their like only. Documents without an id form groups as others do.
@@ -30,15 +32,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.text import checkpoint, chunks, mix, shingles, word_hashes
 
 SIMILARITY = 0.8
-BANDS, BAND_SAMPLES = 16, 4
-SAMPLES = BANDS * BAND_SAMPLES
+SAMPLES, BAND_SAMPLES = 64, 6
+#: Orders of the samples; each is cut into bands anew. Of pairs at the least similarity, three in ten thousand share no band.
+_ORDERS = [np.random.default_rng(turn).permutation(SAMPLES) for turn in range(5)]
 #: Slots of the table of document frequencies, and the frequency at which rarity stops.
 FREQUENCY_SLOTS = 1 << 20
 RAREST = 1e-3
@@ -56,7 +60,11 @@ _DRAWS = 1 << 16
 LEAST_AGREEING = SAMPLES // 2
 #: Texts in a bucket up to which all its unconnected pairs are compared.
 ALL_PAIRS = 32
+#: Turns in which large buckets get another leader; all that is still apart is compared after them.
+TURNS = 3
 _SUMS = 4096
+#: Blocks of texts that are compared with each other hold two to this power.
+BLOCK_BITS = 9
 
 
 @lru_cache(1)
@@ -105,6 +113,31 @@ def _samples(column: pa.Array, rarity: np.ndarray) -> np.ndarray:
     return out
 
 
+def _buckets(samples: np.ndarray) -> np.ndarray:
+    """The buckets of texts, from a byte of each of their samples."""
+    per_order = SAMPLES // BAND_SAMPLES
+    out = np.zeros((len(samples), len(_ORDERS) * per_order), dtype=np.int64)
+    for turn, order in enumerate(_ORDERS):
+        part = slice(turn * per_order, (turn + 1) * per_order)
+        bands = samples[:, order[: per_order * BAND_SAMPLES]].reshape(-1, per_order, BAND_SAMPLES)
+        out[:, part] = np.arange(part.start, part.stop)
+        for i in range(BAND_SAMPLES):
+            out[:, part] = out[:, part] << 8 | bands[:, :, i]
+    return out
+
+
+def _agreeing(x: Column, y: Column) -> Column:
+    """In how many samples two texts agree. Each sample is a byte of eight numbers."""
+    ones = 0x0F0F0F0F0F0F0F0F
+
+    def differing(i: int) -> Column:
+        bits = x[i].bitwiseXOR(y[i])
+        either = bits.bitwiseOR(F.shiftrightunsigned(bits, 4)).bitwiseAND(F.lit(ones))
+        return F.bit_count((either + F.lit(ones)).bitwiseAND(F.lit(0x1010101010101010)))
+
+    return F.lit(SAMPLES) - sum((differing(i) for i in range(1, SAMPLES // 8)), differing(0))
+
+
 def _summed(docs: DataFrame, entries) -> tuple[np.ndarray, int]:
     """A table that all texts add to, and the sum of their weights; ``entries`` gives slots, whole amounts and weights of a column of texts."""
 
@@ -194,7 +227,7 @@ def text_key(text: Column) -> Column:
 def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``text_key`` and ``group`` of every document; equal groups are near duplicates.
 
-    ``text_key`` is a 128-bit hash of the text; ``group`` is the key of one of the group's texts.
+    ``text_key`` is a 128-bit hash of the text; ``group`` is any name that the group's texts share.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
@@ -205,72 +238,73 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
             for lo, hi in chunks(batch.column("text")):
                 part = batch.slice(lo, hi - lo)
                 drawn = _samples(part.column("text"), rarity.value)
-                bands = drawn.reshape(-1, BANDS, BAND_SAMPLES)
-                mixed = np.zeros(bands.shape[:2], dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
-                for i in range(BAND_SAMPLES):
-                    mixed = mix(mixed * np.uint64(31) + bands[:, :, i])
-                short = mix(drawn).astype(np.uint32).view(np.int32)
                 empty = pa.array((drawn == 0).all(axis=1))
-                lists = pa.FixedSizeListArray.from_arrays(mixed.view(np.int64).ravel(), BANDS).cast(pa.list_(pa.int64()))
-                drawn = pa.FixedSizeListArray.from_arrays(short.ravel(), SAMPLES).cast(pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("text_key"), empty, lists, drawn],
-                                                 ["id", "text_key", "empty", "bands", "samples"])
+                short = pa.FixedSizeListArray.from_arrays(mix(drawn).astype(np.uint8).view(np.int64).ravel(), SAMPLES // 8)
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("text_key"), empty, short.cast(pa.list_(pa.int64()))],
+                                                 ["id", "text_key", "empty", "samples"])
+
+    def place(batches):
+        for batch in batches:
+            buckets = _buckets(batch.column("samples").flatten().to_numpy().view(np.uint8).reshape(-1, SAMPLES))
+            number = np.repeat(batch.column("number").to_numpy(), buckets.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(buckets.ravel())], ["number", "bucket"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    drawn = checkpoint(rows.mapInArrow(sample, f"id {id_type}, text_key binary, empty boolean, bands array<bigint>, samples array<int>"))
-    texts = checkpoint(drawn.where("not empty").groupBy("text_key").agg(
-        F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("samples").alias("samples")))
+    drawn = checkpoint(rows.mapInArrow(sample, f"id {id_type}, text_key binary, empty boolean, samples array<bigint>"))
+    texts = drawn.where("not empty").groupBy("text_key").agg(F.min("id").alias("id"), F.first("samples").alias("samples"))
+    texts = checkpoint(texts.select(F.monotonically_increasing_id().alias("number"), "*"))
 
     # texts that share a bucket, and the texts themselves
-    member = texts.select("text_key", F.explode("bands").alias("bucket"))
-    leader = member.groupBy("bucket").agg(F.min("text_key").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    met = checkpoint(member.join(leader, "bucket").select("text_key", "bucket", "leader"))
-    chosen = texts.select("text_key", F.col("id").alias("chosen")).join(met.select("text_key").distinct(), "text_key")
-    found = checkpoint(rows.join(chosen, "text_key").where(F.col("id").eqNullSafe(F.col("chosen"))).select("text_key", "text"))
+    bucket = Window.partitionBy("bucket")
+    member = texts.select("number", "samples").mapInArrow(place, "number bigint, bucket bigint")
+    met = checkpoint(member.select("number", "bucket", F.min("number").over(bucket).alias("leader"), F.max("number").over(bucket).alias("last"))
+                     .where("leader < last").drop("last"))
+    chosen = texts.select("number", "text_key", F.col("id").alias("chosen")).join(met.select("number").distinct(), "number")
+    found = checkpoint(rows.join(chosen, "text_key").where(F.col("id").eqNullSafe(F.col("chosen"))).select("number", "text"))
+    samples = texts.select("number", "samples")
 
-    first = met.where("text_key <> leader").select(F.col("text_key").alias("a"), F.col("leader").alias("b")).distinct()
-    links = checkpoint(similar_pairs(found, first, rarity))
-    groups = connected_components(links)
+    def agreeing(pairs: DataFrame) -> DataFrame:
+        known = pairs.distinct().join(samples.select(F.col("number").alias("a"), F.col("samples").alias("x")), "a").join(
+            samples.select(F.col("number").alias("b"), F.col("samples").alias("y")), "b")
+        return known.where(_agreeing(F.col("x"), F.col("y")) >= LEAST_AGREEING).select("a", "b")
 
-    # Buckets in which unconnected texts are left: all pairs of a small one, and in each turn one
-    # more leader of a large one, until a turn connects nothing.
-    samples = texts.select("text_key", "samples")
+    first = met.where("number <> leader").select(F.col("number").alias("a"), F.col("leader").alias("b"))
+    groups = connected_components(similar_pairs(found, agreeing(first), rarity))
 
-    def agreeing(pairs: DataFrame) -> DataFrame:
-        known = pairs.distinct().join(samples.select(F.col("text_key").alias("a"), F.col("samples").alias("x")), "a").join(
-            samples.select(F.col("text_key").alias("b"), F.col("samples").alias("y")), "b")
-        same = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda equal: equal))
-        return known.where(same >= LEAST_AGREEING).select("a", "b")
+    def connected(more: DataFrame) -> DataFrame:
+        return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
+    # Buckets in which unconnected texts are left: all pairs of a small one, and in each turn one
+    # more leader of a large one, until a turn connects nothing or it's cheaper to compare the rest.
     turn, new = 0, True
     while new:
         turn += 1
-        placed = met.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-            "text_key", "bucket", F.coalesce("component", "text_key").alias("component"))
+        placed = met.join(groups.withColumnRenamed("node", "number"), "number", "left").select(
+            "number", "bucket", F.coalesce("component", "number").alias("component"))
         mixed = placed.groupBy("bucket").agg(
             F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"),
-            F.min(F.struct(F.xxhash64("text_key", F.lit(turn)).alias("order"), "text_key", "component")).alias("leader")).where("lo <> hi")
-        left = checkpoint(placed.join(mixed, "bucket").select("text_key", "component", "bucket", "n", "leader"))
-        if left.isEmpty():
+            F.min(F.struct(F.xxhash64("number", F.lit(turn)).alias("order"), "number", "component")).alias("leader")).where("lo <> hi")
+        left = checkpoint(placed.join(mixed, "bucket").select("number", "component", "bucket", "n", "leader"))
+        if left.isEmpty() or turn > TURNS:
             break
         led = left.where((F.col("n") > ALL_PAIRS) & (F.col("component") != F.col("leader.component"))).select(
-            F.greatest("text_key", "leader.text_key").alias("a"), F.least("text_key", "leader.text_key").alias("b"))
+            F.greatest("number", "leader.number").alias("a"), F.least("number", "leader.number").alias("b"))
         if turn == 1:
             small = left.where(F.col("n") <= ALL_PAIRS)
             led = led.unionByName(small.alias("l").join(small.alias("r"), "bucket").where("l.component < r.component").select(
-                F.greatest("l.text_key", "r.text_key").alias("a"), F.least("l.text_key", "r.text_key").alias("b")))
+                F.greatest("l.number", "r.number").alias("a"), F.least("l.number", "r.number").alias("b")))
         more = checkpoint(similar_pairs(found, agreeing(led), rarity))
         new = not more.isEmpty()
         if new:
-            links = links.unionByName(more)
-            groups = connected_components(links)
+            groups = connected(more)
 
-    large = left.where(F.col("n") > ALL_PAIRS).select("text_key", "component", "bucket")
+    large = left.where(F.col("n") > ALL_PAIRS).select("number", "component", "bucket")
     if not large.isEmpty():
-        more = checkpoint(similar_pairs(found, agreeing(pairs_apart(found, large, rarity)), rarity))
-        groups = connected_components(links.unionByName(more))
-    ids = drawn.select("id", "text_key")
-    return ids.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+        family = met.join(large.select("bucket").distinct(), "bucket").groupBy("number").agg(F.min("leader").alias("family"))
+        groups = connected(similar_in_blocks(found.join(family, "number"), checkpoint(agreeing(pairs_apart(found, large, rarity))), rarity))
+    named = texts.select("number", "text_key").join(groups, F.col("number") == F.col("node")).select(
+        "text_key", F.unhex(F.lpad(F.hex("component"), 16, "0")).alias("component"))
+    return drawn.select("id", "text_key").join(named, "text_key", "left").select(
         "id", "text_key", F.coalesce("component", "text_key").alias("group"))
 
 
@@ -294,9 +328,9 @@ def _rarest(column: pa.Array, rarity: np.ndarray, frequency: np.ndarray) -> tupl
 def pairs_apart(texts: DataFrame, members: DataFrame, rarity) -> DataFrame:
     """Pairs ``a``, ``b`` of texts that share a bucket, from different components that share one of their rarest shingles.
 
-    ``members`` has the ``text_key``, ``component`` and ``bucket`` of the texts. No similar pair is left out.
+    ``members`` has the ``number``, ``component`` and ``bucket`` of the texts. No similar pair is left out.
     """
-    placed = checkpoint(texts.join(members.select("text_key", "component").distinct(), "text_key").select("component", "text"))
+    placed = checkpoint(texts.join(members.select("number", "component").distinct(), "number").select("component", "text"))
     frequency = texts.sparkSession.sparkContext.broadcast(_frequencies(placed))
 
     def rarest(batches):
@@ -307,7 +341,7 @@ def pairs_apart(texts: DataFrame, members: DataFrame, rarity) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("component").take(pa.array(owner)), pa.array(shingle.view(np.int64)), pa.array(lighter)],
                                                  ["component", "shingle", "lighter"])
 
-    rare = placed.mapInArrow(rarest, "component binary, shingle bigint, lighter boolean").groupBy("shingle", "component").agg(
+    rare = placed.mapInArrow(rarest, "component bigint, shingle bigint, lighter boolean").groupBy("shingle", "component").agg(
         F.max("lighter").alias("lighter"))
     rare = checkpoint(rare)
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n"), F.max("lighter").alias("any")).where("n > 1 and any").select("shingle")
@@ -320,28 +354,80 @@ def pairs_apart(texts: DataFrame, members: DataFrame, rarity) -> DataFrame:
     # the smaller component first, so that a large one is only read where the two meet
     both = both.select(F.when(F.col("m") <= F.col("n"), F.col("c")).otherwise(F.col("d")).alias("component"),
                        F.when(F.col("m") <= F.col("n"), F.col("d")).otherwise(F.col("c")).alias("other"))
-    one = both.join(members, "component").select("bucket", F.col("other").alias("component"), F.col("text_key").alias("x"))
-    return one.join(members, ["bucket", "component"]).select(F.greatest("x", "text_key").alias("a"), F.least("x", "text_key").alias("b")).distinct()
+    one = both.join(members, "component").select("bucket", F.col("other").alias("component"), F.col("number").alias("x"))
+    return one.join(members, ["bucket", "component"]).select(F.greatest("x", "number").alias("a"), F.least("x", "number").alias("b")).distinct()
+
+
+class _Weights:
+    """The weights of some texts' shingles, and their sums."""
+
+    def __init__(self, column: pa.Array, rarity: np.ndarray):
+        self.shingle, level, owner = _weighted(column, rarity)
+        self.weight = np.exp((level + _LOWEST) / STEPS)
+        self.keys = (owner.astype(np.uint64) << np.uint64(48)) | self.shingle
+        self.total = np.bincount(owner, self.weight, len(column))
+        self.first = np.searchsorted(owner, np.arange(len(column) + 1))
+
+
+def _similar(one: _Weights, other: _Weights, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether text ``a[i]`` of ``one`` is similar to text ``b[i]`` of ``other``."""
+    sizes = np.diff(other.first)[b]
+    pair = np.repeat(np.arange(len(b)), sizes)
+    at = np.arange(len(pair)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + other.first[b][pair]
+    wanted = (a[pair].astype(np.uint64) << np.uint64(48)) | other.shingle[at]
+    place = np.minimum(np.searchsorted(one.keys, wanted), max(len(one.keys) - 1, 0))
+    both = np.flatnonzero(one.keys[place] == wanted) if len(one.keys) else np.zeros(0, np.int64)
+    shared = np.bincount(pair[both], np.minimum(one.weight[place[both]], other.weight[at[both]]), len(b))
+    return shared >= SIMILARITY * (one.total[a] + other.total[b] - shared)
+
+
+def similar_in_blocks(texts: DataFrame, pairs: DataFrame, rarity) -> DataFrame:
+    """As ``similar_pairs``, for texts of which many are in many pairs.
+
+    Texts are laid in blocks by their ``family``. Each two blocks are compared in one go, so a text is sent once per
+    block that it has pairs with, not once per pair.
+    """
+    laid = checkpoint(texts.repartitionByRange("family", "number").sortWithinPartitions("family", "number").select(
+        "number", "text", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")))
+    block = laid.select("number", "block")
+    placed = pairs.join(block.select(F.col("number").alias("a"), F.col("block").alias("p")), "a").join(
+        block.select(F.col("number").alias("b"), F.col("block").alias("q")), "b").select("p", "q", "a", "b")
+    used = placed.select("p", "q", F.col("a").alias("number")).unionByName(placed.select("p", "q", F.col("b").alias("number"))).distinct()
+    rows = placed.withColumn("text", F.lit(None).cast("string")).unionByName(
+        used.join(laid.select("number", "text"), "number").select("p", "q", F.col("number").alias("a"), F.lit(None).cast("bigint").alias("b"), "text"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        is_text = table.column("b").is_null()
+        own, asked = table.filter(is_text), table.filter(pc.invert(is_text)).select(["a", "b"]).combine_chunks()
+        number, at = np.unique(own.column("a").to_numpy(), return_index=True)
+        weights = _Weights(own.column("text").combine_chunks().take(pa.array(at)), rarity.value)
+        a, b = (np.searchsorted(number, asked.column(x).to_numpy()) for x in ("a", "b"))
+        ends = np.cumsum(np.diff(weights.first)[b])
+        cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, 1 << 20)))  # a million shingles at once
+        keep = [_similar(weights, weights, x, y) for x, y in zip(np.split(a, cuts), np.split(b, cuts), strict=True)]
+        return asked.filter(pa.array(np.concatenate(keep)))
+
+    return rows.groupBy("p", "q").applyInArrow(compare, "a bigint, b bigint")
 
 
 def similar_pairs(texts: DataFrame, pairs: DataFrame, rarity) -> DataFrame:
     """Those of the text pairs ``a``, ``b`` whose weighted Jaccard similarity reaches ``SIMILARITY``."""
 
+    def similar(x: pa.Array, y: pa.Array) -> np.ndarray:
+        one, other = _Weights(x, rarity.value), _Weights(y, rarity.value)
+        return _similar(one, other, np.arange(len(x)), np.arange(len(x)))
+
     def compare(batches):
         for batch in batches:
-            both = [batch.column("text_a"), batch.column("text_b")]
-            keep = np.zeros(len(batch), dtype=bool)
-            for i in range(len(batch)):
-                (sa, la, _), (sb, lb, _) = (_weighted(x.slice(i, 1), rarity.value) for x in both)
-                wa, wb = np.exp((la + _LOWEST) / STEPS), np.exp((lb + _LOWEST) / STEPS)
-                _, ia, ib = np.intersect1d(sa, sb, assume_unique=True, return_indices=True)
-                shared = np.minimum(wa[ia], wb[ib]).sum()
-                keep[i] = shared >= SIMILARITY * (wa.sum() + wb.sum() - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    left = pairs.join(texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
-    full = left.join(texts.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b")
-    return full.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary").distinct()
+            for lo, hi in chunks(batch.column("text_a")):
+                part = batch.slice(lo, hi - lo)
+                for i, j in chunks(part.column("text_b")):
+                    some = part.slice(i, j - i)
+                    yield some.select(["a", "b"]).filter(pa.array(similar(some.column("text_a"), some.column("text_b"))))
+
+    left = pairs.join(texts.select(F.col("number").alias("a"), F.col("text").alias("text_a")), "a")
+    full = left.join(texts.select(F.col("number").alias("b"), F.col("text").alias("text_b")), "b")
+    return full.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
