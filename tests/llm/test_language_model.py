@@ -75,3 +75,14 @@ def test_base_scores_by_hand_and_better_model_scores(spark, data_dir):
     better = [r.score > r.base_score for r in got if r.held_out and r.n_tokens > 20]
     assert sum(better) > 0.8 * len(better)
     assert language_model_scores(docs.limit(0)).count() == 0
+
+
+def test_looking_up_a_few_at_once_gives_the_same(monkeypatch):
+    rng = np.random.default_rng(2)
+    word, before, earlier = (rng.integers(0, 9, 500).astype(kind) for kind in (np.uint64, np.uint32, np.uint32))
+    times = rng.integers(0, 3, 500)
+    vocabulary = lm.Vocabulary(np.arange(3, dtype=np.uint64), np.array([60, 50, 40]), 1000, 9)
+    table = rng.integers(0, 9, vocabulary.pairs)
+    whole = lm.look_up(vocabulary, table, word, before, earlier, times)
+    monkeypatch.setattr(lm, "LOOK_UPS", 7)
+    assert all((a == b).all() for a, b in zip(whole, lm.look_up(vocabulary, table, word, before, earlier, times), strict=True))

@@ -41,6 +41,8 @@ COMMON, COMMONEST = 4096, 256
 PAIRS, WORDS = 0.02, 1000.0
 #: Training tokens per shard.
 SHARD_TOKENS = 2 << 20
+#: Trigrams that a shard looks up at once.
+LOOK_UPS = 1 << 18
 
 _PARTS = ("words", "sizes", "before", "earlier", "docs", "times")
 _TOTALS = ("docs", "known", "base", "score")
@@ -168,15 +170,32 @@ def look_up(v: Vocabulary, table: np.ndarray, word, before, earlier, times) -> t
     of_pair = quantised(np.stack([_numerator(v, 0, pair, count), _denominator(pair, count)], axis=1))
     of = np.searchsorted(at, trie.starts[2], side="right") - 1
     of_triple = quantised(_numerator(v, triples, pair[of], count[of]))
-
-    found, found_pair, found_triple = trie.find([word, before, earlier])
-    count, pair = everywhere(word, before, np.where(found >= 0, words[found], 0) if len(words) else np.zeros(len(word), np.int64), 0)
-    above, below = _numerator(v, 0, pair, count), _denominator(pair, count)
-    if len(seen):
-        above = np.where(found_pair >= 0, of_pair[found_pair, 0] / STEPS, above)
-        below = np.where(found_pair >= 0, of_pair[found_pair, 1] / STEPS, below)
-        above = np.where(found_triple >= 0, of_triple[found_triple] / STEPS, above)
-    return count, above - np.where(word == END, 0, below)
+    trie.starts = grams = at = of = word_of_pair = triples = pairs = None  # only building needs them
+
+    counts, values = np.empty(len(word), dtype=np.int64), np.empty(len(word))
+    for start in range(0, len(word), LOOK_UPS):
+        part = slice(start, start + LOOK_UPS)
+        own, own_before = word[part], before[part]
+        found, found_pair, found_triple = trie.find([own, own_before, earlier[part]])
+        count, pair = everywhere(own, own_before, np.where(found >= 0, words[found], 0) if len(words) else np.zeros(len(own), np.int64), 0)
+        above, below = _numerator(v, 0, pair, count), _denominator(pair, count)
+        if len(seen):
+            above = np.where(found_pair >= 0, of_pair[found_pair, 0] / STEPS, above)
+            below = np.where(found_pair >= 0, of_pair[found_pair, 1] / STEPS, below)
+            above = np.where(found_triple >= 0, of_triple[found_triple] / STEPS, above)
+        counts[part], values[part] = count, above - np.where(own == END, 0, below)
+    return counts, values
+
+
+def _values(column: pa.ChunkedArray, kind) -> np.ndarray:
+    """The numbers in a column of bytes, copied once."""
+    parts = []
+    for chunk in column.chunks:
+        _, offsets, data = chunk.buffers()
+        if len(chunk) and data is not None:
+            first, last = np.frombuffer(offsets, np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
+            parts.append(np.frombuffer(data, np.uint8)[first:last])
+    return np.concatenate(parts).view(kind) if parts else np.zeros(0, kind)
 
 
 def _answer(vocabulary, table, returned: pa.Schema):
@@ -186,7 +205,7 @@ def _answer(vocabulary, table, returned: pa.Schema):
         if sent.column("shard")[0].as_py() < 0:
             return pa.Table.from_pylist(sent.select(["chunk", "ids", "lengths"]).to_pylist(), returned)
         v = vocabulary.value
-        joined = lambda name, kind: np.frombuffer(b"".join(sent.column(name).to_pylist()), kind)
+        joined = lambda name, kind: _values(sent.column(name), kind)
         word = np.repeat(joined("words", np.uint64), joined("sizes", np.int32))
         before, earlier, docs, times = joined("before", np.uint32), joined("earlier", np.uint32), joined("docs", np.uint16), joined("times", np.uint8)
         number = (times >> 1).astype(np.int64)
@@ -194,7 +213,7 @@ def _answer(vocabulary, table, returned: pa.Schema):
         known, base = number * (count > 0), number * np.log10(count + 0.5)
         value *= number
         out, start = [], 0
-        for chunk, size in zip(sent.column("chunk").to_pylist(), (len(x) // docs.itemsize for x in sent.column("docs").to_pylist())):
+        for chunk, size in zip(sent.column("chunk").to_pylist(), (x // docs.itemsize for x in pc.binary_length(sent.column("docs")).to_pylist())):
             part, start = slice(start, start + size), start + size
             doc, place = np.unique(docs[part], return_inverse=True)
             total = lambda x, kind: np.bincount(place, x[part], len(doc)).astype(kind).tobytes()
