@@ -81,3 +81,13 @@ def test_arrivals_are_not_copied_for_each_level(spark):
     d, _, _ = made_up(spark)
     plan = arrival.recent_earlier_count(d, "user_id", 10**9, 8)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan
+
+
+def test_blocks_of_arrivals_of_a_crowded_key_are_counted_together(spark):
+    d, _, _ = made_up(spark)
+    span = 10**10
+    want = sorted(arrival.recent_earlier_count(d, "user_id", span, 8).collect())
+    for bits in (2, 5, 16):
+        assert sorted(arrival.recent_earlier_count(d, "user_id", span, 8, crowded=50, block_bits=bits).collect()) == want
+    plan = arrival.recent_earlier_count(d, "user_id", span, 8, crowded=50)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan
