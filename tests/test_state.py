@@ -94,3 +94,14 @@ def test_upsert_keeps_reviews_and_stamps_time(spark):
     got = {r.transaction_id: r for r in st.upsert_into(state, scores, now).collect()}
     assert (got["a"].risk_level, got["a"].analyst_action, got["a"].last_updated) == ("LOW", "REJECTED", now)
     assert got["b"].last_updated == T0 and got["c"].analyst_action is None and got["c"].final_score == 0.8
+
+
+def test_each_change_is_shuffled_once_for_the_change_history(spark):
+    sd = table(spark, "system_decisions", [
+        write(i, "a" if i % 3 else "b", "LOW", "APPROVED" if i % 2 else "QUARANTINED", T0 + (i // 2) * H) for i in range(1, 12)])
+    aa = table(spark, "analyst_actions", [review(i, "a", "REJECTED" if i % 2 else "APPROVED", T0 + i * H) for i in range(1, 5)])
+    one_sort = st.change_versions(sd, aa)
+    in_buckets = st.change_versions(sd, aa, crowded=0)
+    assert sorted(map(repr, one_sort.collect())) == sorted(map(repr, in_buckets.select(*one_sort.columns).collect()))
+    plan = one_sort._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Union") == 1   # the changes of both logs, not once more as questions about them
