@@ -5,6 +5,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from tests.helpers import stored as stored_rows
+from tests.helpers import txn
 from txnrisk.plans import queries as q
 from txnrisk.sources import ingest
 from txnrisk.sources.tables import Tables
@@ -40,3 +42,13 @@ def test_load_is_idempotent(spark, data_dir, scratch):
     os.replace(os.path.join(root, "transactions_raw.parquet"), os.path.join(scratch, "first.parquet"))
     os.replace(os.path.join(scratch, "feed"), os.path.join(root, "transactions_raw.parquet"))
     assert q.stored_transactions(Tables(spark, root)).count() == n + 1
+
+
+def test_only_ids_delivered_more_than_once_are_shuffled(spark):
+    rows = stored_rows(spark, [txn("a", seq=3, city="Oslo"), txn("b", seq=4), txn("a", seq=1), txn("a", seq=1), txn("c", seq=5), txn("b", seq=9)])
+    kept = ingest.first_arrivals(rows, rows)
+    assert sorted((r.transaction_id, r.ingest_seq, r.city) for r in kept.collect()) == [("a", 1, "Rome"), ("b", 4, "Rome"), ("c", 5, "Rome")]
+    once = rows.where("transaction_id = 'c'")
+    plan = ingest.first_arrivals(once, once)._jdf.queryExecution().executedPlan().toString()
+    delivered_once = plan.split("Union")[1].split("Aggregate(")[0]
+    assert "LeftAnti" in delivered_once and "Exchange hashpartitioning" not in delivered_once
