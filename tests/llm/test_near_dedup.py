@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from txnrisk.llm import near_dedup as nd
 from txnrisk.llm.components import connected_components
+from txnrisk.llm.text import free_memory
 
 
 def classes(pairs):
@@ -126,6 +127,12 @@ def test_blocks_give_the_same_pairs(spark):
     assert {tuple(r) for r in nd.similar_in_blocks(frame, pairs, rarity).collect()} == want and 100 < len(want) < pairs.count()
 
 
+def test_workers_keep_little_memory_for_other_operators():
+    assert nd._draw_table().nbytes <= 32 << 20
+    free_memory()
+    assert nd._draw_table.cache_info().currsize == 0
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame(

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.text import Words, checkpoint, chunks, grams, word_hashes
+from txnrisk.llm.text import SHORT_CHUNK_BYTES, Words, checkpoint, chunks, free_memory, grams, word_hashes
 
 #: Words in a window; shared runs at least this long are always found.
 WINDOW = 10
@@ -87,8 +87,9 @@ def _benchmark_fingerprints(items: DataFrame) -> DataFrame:
     """One row per fingerprint of each item: ``item_id``, then the fields of a hit."""
 
     def fingerprint(batches):
+        free_memory()
         for batch in batches:
-            for lo, hi in chunks(batch.column("text")):
+            for lo, hi in chunks(batch.column("text"), SHORT_CHUNK_BYTES):
                 part = batch.slice(lo, hi - lo)
                 words = word_hashes(part.column("text"))
                 lengths = np.diff(words.first)
@@ -122,9 +123,10 @@ def scan_documents(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id",
     table = docs.sparkSession.sparkContext.broadcast(np.packbits(present))
 
     def scan(batches):
+        free_memory()
         present = np.unpackbits(table.value).view(bool)
         for batch in batches:
-            for lo, hi in chunks(batch.column("text")):
+            for lo, hi in chunks(batch.column("text"), SHORT_CHUNK_BYTES):
                 part = batch.slice(lo, hi - lo)
                 words = word_hashes(part.column("text"))
                 found = []

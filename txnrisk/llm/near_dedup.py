@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.components import connected_components
-from txnrisk.llm.text import checkpoint, chunks, mix, shingles, word_hashes
+from txnrisk.llm.text import SHORT_CHUNK_BYTES, checkpoint, chunks, free_memory, keep_for_now, mix, shingles, word_hashes
 
 SIMILARITY = 0.8
 SAMPLES, BAND_SAMPLES = 64, 6
@@ -77,9 +77,14 @@ def _draw_table() -> np.ndarray:
     """
     rng = np.random.default_rng(20240229)
     r, c, b = rng.gamma(2, 1, _DRAWS), rng.gamma(2, 1, _DRAWS), rng.random(_DRAWS)
-    log_weight = (np.arange(_LEVELS)[:, None] + _LOWEST) / STEPS
-    value = np.log(c) - r * (np.floor(log_weight / r + b) - b) - r
-    return ((np.clip(value, -60, 60) + 60) * (0xFFFFFFFF / 120)).astype(np.uint64) << np.uint64(32)
+    table = np.empty((_LEVELS, _DRAWS), dtype=np.uint32)
+    for level in range(_LEVELS):  # one at a time, which needs little memory
+        value = np.log(c) - r * (np.floor((level + _LOWEST) / STEPS / r + b) - b) - r
+        table[level] = (np.clip(value, -60, 60) + 60) * (0xFFFFFFFF / 120)
+    return table
+
+
+keep_for_now(_draw_table.cache_clear)
 
 
 def _weighted(column: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,7 +114,7 @@ def _samples(column: pa.Array, rarity: np.ndarray) -> np.ndarray:
     name = mixed & np.uint64(0xFFFFFFFF)
     for k in range(SAMPLES):
         draw = (mixed * np.uint64(2 * (k + 1) * 0x5851F42D4C957F2D + 1 & 0xFFFFFFFFFFFFFFFF)) >> np.uint64(48)
-        out[owner[starts], k] = np.minimum.reduceat(table[row + draw.astype(np.int64)] | name, starts)
+        out[owner[starts], k] = np.minimum.reduceat(table[row + draw.astype(np.int64)].astype(np.uint64) << np.uint64(32) | name, starts)
     return out
 
 
@@ -142,9 +147,10 @@ def _summed(docs: DataFrame, entries) -> tuple[np.ndarray, int]:
     """A table that all texts add to, and the sum of their weights; ``entries`` gives slots, whole amounts and weights of a column of texts."""
 
     def add_up(batches):
+        free_memory()
         total, weight = np.zeros(FREQUENCY_SLOTS, dtype=np.int64), 0
         for batch in batches:
-            for lo, hi in chunks(batch.column("text")):
+            for lo, hi in chunks(batch.column("text"), SHORT_CHUNK_BYTES):
                 slots, amounts, weights = entries(batch.column("text").slice(lo, hi - lo))
                 total += np.bincount(slots, amounts, FREQUENCY_SLOTS).astype(np.int64)
                 weight += int(weights.sum())
@@ -235,7 +241,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
 
     def sample(batches):
         for batch in batches:
-            for lo, hi in chunks(batch.column("text")):
+            for lo, hi in chunks(batch.column("text"), SHORT_CHUNK_BYTES):
                 part = batch.slice(lo, hi - lo)
                 drawn = _samples(part.column("text"), rarity.value)
                 empty = pa.array((drawn == 0).all(axis=1))
@@ -335,7 +341,7 @@ def pairs_apart(texts: DataFrame, members: DataFrame, rarity) -> DataFrame:
 
     def rarest(batches):
         for batch in batches:
-            for lo, hi in chunks(batch.column("text")):
+            for lo, hi in chunks(batch.column("text"), SHORT_CHUNK_BYTES):
                 part = batch.slice(lo, hi - lo)
                 shingle, owner, lighter = _rarest(part.column("text"), rarity.value, frequency.value)
                 yield pa.RecordBatch.from_arrays([part.column("component").take(pa.array(owner)), pa.array(shingle.view(np.int64)), pa.array(lighter)],
