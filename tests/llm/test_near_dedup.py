@@ -127,6 +127,24 @@ def test_blocks_give_the_same_pairs(spark):
     assert {tuple(r) for r in nd.similar_in_blocks(frame, pairs, rarity).collect()} == want and 100 < len(want) < pairs.count()
 
 
+def test_a_family_of_near_copies_is_linked_without_a_row_per_pair(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_BITS", 6)
+    rng = random.Random(9)
+    bases = [[f"w{rng.randrange(10**4)}" for _ in range(80)] for _ in range(3)]
+    texts = [edited(bases[i % 3], rng, rng.choice([0.005, 0.01, 0.02, 0.04])) for i in range(300)]
+    frame = spark.createDataFrame([(i, text, i % 7, i) for i, text in enumerate(texts)], "number long, text string, family long, component long")
+    rarity = spark.sparkContext.broadcast(nd._rarity(frame))
+    weights = nd._Weights(pa.array(texts), rarity.value)
+    a, b = np.triu_indices(len(texts), 1)
+    similar = nd._similar(weights, weights, a, b)
+    pairs = spark.createDataFrame(list(zip(a[similar].tolist(), b[similar].tolist(), strict=True)), "a long, b long")
+    links = nd.links_apart(frame, rarity).distinct().collect()
+    assert {(min(r), max(r)) for r in links} <= set(zip(a[similar].tolist(), b[similar].tolist(), strict=True))
+    found = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in connected_components(pairs).collect()}
+    assert len(links) < similar.sum() / 4
+
+
 def test_workers_keep_little_memory_for_other_operators():
     assert nd._draw_table().nbytes <= 32 << 20
     free_memory()

@@ -18,8 +18,8 @@ similarity of their sets (sum of smaller weights over sum of larger ones) is at
    they are few. In a large bucket compare them with another leader, a few times as long as that
    connects any. So a group of n copies costs a multiple of n comparisons, not n squared.
 4. Components that large buckets still hold apart can only be linked by two texts that
-   share one of their rarest shingles. Compare all texts of such components that share a bucket,
-   in blocks, so that no text is sent once per comparison.
+   share one of their rarest shingles. Lay those texts in blocks and compare each two blocks in one
+   task, which returns a link for every two components that meet. So no row is made per pair of texts.
 
 Texts that are equal are one text throughout; null and empty texts, and texts without
 words, are each equal to their like only. Documents without an id form groups as others do.
@@ -59,7 +59,7 @@ _DRAWS = 1 << 16
 #: similarity 0.8 fewer agree less than once in ten million pairs.
 LEAST_AGREEING = SAMPLES // 2
 #: Texts in a bucket up to which all its unconnected pairs are compared.
-ALL_PAIRS = 32
+ALL_PAIRS = 8
 #: Turns in which large buckets get another leader; all that is still apart is compared after them.
 TURNS = 3
 _SUMS = 4096
@@ -280,6 +280,10 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     def connected(more: DataFrame) -> DataFrame:
         return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
+    def in_families(members: DataFrame) -> DataFrame:
+        family = met.join(members.select("bucket").distinct(), "bucket").groupBy("number").agg(F.min("leader").alias("family"))
+        return found.join(family, "number")
+
     # Buckets in which unconnected texts are left: all pairs of a small one, and in each turn one
     # more leader of a large one, until a turn connects nothing or it's cheaper to compare the rest.
     turn, new = 0, True
@@ -293,21 +297,23 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         left = checkpoint(placed.join(mixed, "bucket").select("number", "component", "bucket", "n", "leader"))
         if left.isEmpty() or turn > TURNS:
             break
-        led = left.where((F.col("n") > ALL_PAIRS) & (F.col("component") != F.col("leader.component"))).select(
+        large = left.where(F.col("n") > ALL_PAIRS)
+        led = large.where(F.col("component") != F.col("leader.component")).select(
             F.greatest("number", "leader.number").alias("a"), F.least("number", "leader.number").alias("b"))
+        more = similar_in_blocks(in_families(large), agreeing(led), rarity)
         if turn == 1:
-            small = left.where(F.col("n") <= ALL_PAIRS)
-            led = led.unionByName(small.alias("l").join(small.alias("r"), "bucket").where("l.component < r.component").select(
-                F.greatest("l.number", "r.number").alias("a"), F.least("l.number", "r.number").alias("b")))
-        more = checkpoint(similar_pairs(found, agreeing(led), rarity))
+            small = left.where((F.col("n") > 2) & (F.col("n") <= ALL_PAIRS))  # two texts have been compared
+            more = more.unionByName(similar_pairs(found, agreeing(
+                small.alias("l").join(small.alias("r"), "bucket").where("l.component < r.component").select(
+                    F.greatest("l.number", "r.number").alias("a"), F.least("l.number", "r.number").alias("b"))), rarity))
+        more = checkpoint(more)
         new = not more.isEmpty()
         if new:
             groups = connected(more)
 
-    large = left.where(F.col("n") > ALL_PAIRS).select("number", "component", "bucket")
+    large = left.where(F.col("n") > ALL_PAIRS)
     if not large.isEmpty():
-        family = met.join(large.select("bucket").distinct(), "bucket").groupBy("number").agg(F.min("leader").alias("family"))
-        groups = connected(similar_in_blocks(found.join(family, "number"), checkpoint(agreeing(pairs_apart(found, large, rarity))), rarity))
+        groups = connected(links_apart(in_families(large).join(large.select("number", "component").distinct(), "number"), rarity))
     named = texts.select("number", "text_key").join(groups, F.col("number") == F.col("node")).select(
         "text_key", F.unhex(F.lpad(F.hex("component"), 16, "0")).alias("component"))
     return drawn.select("id", "text_key").join(named, "text_key", "left").select(
@@ -331,39 +337,6 @@ def _rarest(column: pa.Array, rarity: np.ndarray, frequency: np.ndarray) -> tupl
     return shingle[needed], owner[needed], share[needed] <= 1 - 2 * SIMILARITY / (1 + SIMILARITY)
 
 
-def pairs_apart(texts: DataFrame, members: DataFrame, rarity) -> DataFrame:
-    """Pairs ``a``, ``b`` of texts that share a bucket, from different components that share one of their rarest shingles.
-
-    ``members`` has the ``number``, ``component`` and ``bucket`` of the texts. No similar pair is left out.
-    """
-    placed = checkpoint(texts.join(members.select("number", "component").distinct(), "number").select("component", "text"))
-    frequency = texts.sparkSession.sparkContext.broadcast(_frequencies(placed))
-
-    def rarest(batches):
-        for batch in batches:
-            for lo, hi in chunks(batch.column("text"), SHORT_CHUNK_BYTES):
-                part = batch.slice(lo, hi - lo)
-                shingle, owner, lighter = _rarest(part.column("text"), rarity.value, frequency.value)
-                yield pa.RecordBatch.from_arrays([part.column("component").take(pa.array(owner)), pa.array(shingle.view(np.int64)), pa.array(lighter)],
-                                                 ["component", "shingle", "lighter"])
-
-    rare = placed.mapInArrow(rarest, "component bigint, shingle bigint, lighter boolean").groupBy("shingle", "component").agg(
-        F.max("lighter").alias("lighter"))
-    rare = checkpoint(rare)
-    shared = rare.groupBy("shingle").agg(F.count("*").alias("n"), F.max("lighter").alias("any")).where("n > 1 and any").select("shingle")
-    rare = rare.join(shared, "shingle")
-    size = members.groupBy("component").agg(F.count("*").alias("size"))
-    both = rare.where("lighter").select("shingle", F.col("component").alias("c")).join(rare.select("shingle", F.col("component").alias("d")), "shingle")
-    both = both.where("c <> d").select(F.least("c", "d").alias("c"), F.greatest("c", "d").alias("d")).distinct()
-    both = both.join(size.select(F.col("component").alias("c"), F.col("size").alias("m")), "c").join(
-        size.select(F.col("component").alias("d"), F.col("size").alias("n")), "d")
-    # the smaller component first, so that a large one is only read where the two meet
-    both = both.select(F.when(F.col("m") <= F.col("n"), F.col("c")).otherwise(F.col("d")).alias("component"),
-                       F.when(F.col("m") <= F.col("n"), F.col("d")).otherwise(F.col("c")).alias("other"))
-    one = both.join(members, "component").select("bucket", F.col("other").alias("component"), F.col("number").alias("x"))
-    return one.join(members, ["bucket", "component"]).select(F.greatest("x", "number").alias("a"), F.least("x", "number").alias("b")).distinct()
-
-
 class _Weights:
     """The weights of some texts' shingles, and their sums."""
 
@@ -387,14 +360,77 @@ def _similar(one: _Weights, other: _Weights, a: np.ndarray, b: np.ndarray) -> np
     return shared >= SIMILARITY * (one.total[a] + other.total[b] - shared)
 
 
+def _component_links(weights: _Weights, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar texts that connect all components between which there is such a pair."""
+    _, name = np.unique(weights.shingle, return_inverse=True)
+    owner = np.repeat(np.arange(len(component)), np.diff(weights.first))
+    order = np.argsort(name, kind="stable")
+    begin = np.append(0, np.cumsum(np.bincount(name)))
+    component, links = component.copy(), [np.zeros((0, 2), np.int64)]
+    names, sizes = np.unique(component, return_counts=True)
+    for i in np.flatnonzero(component != names[sizes.argmax()]):  # one text of each pair is outside the largest
+        own = slice(weights.first[i], weights.first[i + 1])
+        low = begin[name[own]]
+        times = begin[name[own] + 1] - low
+        at = order[np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)]
+        shared = np.bincount(owner[at], np.minimum(np.repeat(weights.weight[own], times), weights.weight[at]), len(component))
+        similar = (shared >= SIMILARITY * (weights.total[i] + weights.total - shared)) & (component != component[i])
+        met, first = np.unique(component[similar], return_index=True)
+        if len(met):
+            others = np.flatnonzero(similar)[first]
+            links.append(np.column_stack([np.full(len(others), i), others]))
+            component[np.isin(component, met)] = component[i]
+    return tuple(np.concatenate(links).T)
+
+
+def _laid_in_blocks(texts: DataFrame) -> DataFrame:
+    """``texts`` with their ``block``; those of one ``family`` lie together."""
+    return checkpoint(texts.repartitionByRange("family", "number").sortWithinPartitions("family", "number").withColumn(
+        "block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)).drop("family"))
+
+
+def links_apart(texts: DataFrame, rarity) -> DataFrame:
+    """Similar pairs ``a``, ``b`` that connect the components of ``texts`` (``number``, ``text``, ``family``, ``component``).
+
+    Two components are connected, directly or through others, if any text of one is similar to any of the other.
+    """
+    laid = _laid_in_blocks(texts)
+    frequency = texts.sparkSession.sparkContext.broadcast(_frequencies(laid))
+
+    def rarest(batches):
+        for batch in batches:
+            for lo, hi in chunks(batch.column("text"), SHORT_CHUNK_BYTES):
+                part = batch.slice(lo, hi - lo)
+                shingle, owner, lighter = _rarest(part.column("text"), rarity.value, frequency.value)
+                rows = part.select(["number", "component", "block"]).take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(shingle.view(np.int64)), pa.array(lighter)],
+                                                 ["number", "component", "block", "shingle", "lighter"])
+
+    rare = checkpoint(laid.mapInArrow(rarest, "number bigint, component bigint, block bigint, shingle bigint, lighter boolean"))
+    shared = rare.groupBy("shingle").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.max("lighter").alias("any")).where("lo <> hi and any")
+    rare = rare.join(shared.select("shingle"), "shingle").select("shingle", "number", "block")
+    # a text goes where its block meets one in which a text has the same shingle
+    placed = rare.join(rare.select("shingle", F.col("block").alias("other")).distinct(), "shingle").select(
+        F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "number").distinct()
+
+    def compare(table: pa.Table) -> pa.Table:
+        number, component = (table.column(x).to_numpy() for x in ("number", "component"))
+        a = b = np.zeros(0, np.int64)
+        if (component != component[0]).any():
+            a, b = _component_links(_Weights(table.column("text").combine_chunks(), rarity.value), component)
+        return pa.table({"a": number[a], "b": number[b]})
+
+    return placed.join(laid.select("number", "component", "text"), "number").groupBy("p", "q").applyInArrow(compare, "a bigint, b bigint")
+
+
 def similar_in_blocks(texts: DataFrame, pairs: DataFrame, rarity) -> DataFrame:
     """As ``similar_pairs``, for texts of which many are in many pairs.
 
     Texts are laid in blocks by their ``family``. Each two blocks are compared in one go, so a text is sent once per
     block that it has pairs with, not once per pair.
     """
-    laid = checkpoint(texts.repartitionByRange("family", "number").sortWithinPartitions("family", "number").select(
-        "number", "text", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")))
+    laid = _laid_in_blocks(texts)
     block = laid.select("number", "block")
     placed = pairs.join(block.select(F.col("number").alias("a"), F.col("block").alias("p")), "a").join(
         block.select(F.col("number").alias("b"), F.col("block").alias("q")), "b").select("p", "q", "a", "b")
